@@ -184,13 +184,13 @@ def recorded_transports(recorded: TableSource) -> dict[str, Transport]:
 def fetch_report(store: TableSource) -> DataFrame:
     """One row per stored attempt, of any service, with the size of what it brought."""
     subjects = {
-        API: ("service", "request_key"),
-        PAGES: ("kind", "layer_url"),
-        DOWNLOADS: (F.lit("download"), "url"),
+        API: ("service", "request_key", "url"),
+        PAGES: ("kind", "layer_url", page_url(F.col("layer_url"), F.col("result_offset"))),
+        DOWNLOADS: (F.lit("download"), "url", "url"),
     }
     return union_all(
         store[log.table]
-        .select(*subject, "url", "status", F.octet_length(log.content_column), "failure")
+        .select(*subject, "status", F.octet_length(log.content_column), "failure")
         .toDF(*SUBJECT, "url", "status", "content_bytes", "failure")
         for log, subject in subjects.items()
     )
