@@ -20,6 +20,10 @@ AFFIRMATIVE_ANSWERS = ("yes", "true", "1")
 NAME_KEY_FUNCTION = "normalizar_texto"
 
 
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
 def _is_mark(character: str) -> bool:
     return unicodedata.category(character)[0] == "M"
 
@@ -45,7 +49,10 @@ def _accent_table() -> tuple[str, str]:
 
 def trim_spaces(text: Column | str) -> Column:
     """Text without leading and trailing Unicode space separators."""
-    return F.btrim(text, F.lit(SPACE_SEPARATORS))
+    text, spaces = _column(text), F.lit(SPACE_SEPARATORS)
+    # Looking at the two ends is several times cheaper than a trim that finds nothing to remove.
+    is_padded = spaces.contains(text.substr(1, 1)) | spaces.contains(text.substr(-1, 1))
+    return F.when(is_padded, F.btrim(text, spaces)).otherwise(text)
 
 
 def normalize_text(text: Column | str) -> Column:
@@ -53,7 +60,9 @@ def normalize_text(text: Column | str) -> Column:
 
     Inner spaces, punctuation and the ordinal signs ``ª`` and ``º`` stay, and null stays null.
     """
-    return F.lower(F.translate(trim_spaces(text), *_accent_table()))
+    is_ascii = F.octet_length(text) == F.length(text)
+    accent_free = F.translate(trim_spaces(text), *_accent_table())
+    return F.lower(F.when(is_ascii, F.trim(text)).otherwise(accent_free))
 
 
 def register_functions(spark: SparkSession) -> None:

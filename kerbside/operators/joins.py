@@ -15,9 +15,16 @@ ROWS_PER_SLICE = 2_000
 MOST_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Narrow rows that were counted, marked for broadcast if they are few and else left alone."""
-    return F.broadcast(rows) if row_count <= MOST_BROADCAST_ROWS else rows
+def lookup_or_none(rows: DataFrame) -> DataFrame | None:
+    """Narrow rows that are expected to be rare, ready for several joins, or None if there are none.
+
+    They are counted, and marked for broadcast only if the count shows that they are few.
+    """
+    row_count = rows.count()
+    if not row_count:
+        return None
+    stored = materialize(rows)
+    return F.broadcast(stored) if row_count <= MOST_BROADCAST_ROWS else stored
 
 
 def tiled_join(
@@ -37,25 +44,19 @@ def tiled_join(
     Finding the heavy keys takes one pass over the key columns. Without any, this is a plain join.
     """
     keys, how = list(keys), "left" if keep_unmatched else "inner"
-    heavy = materialize(_heavy_keys(left, right, keys, rows_per_slice))
-    heavy_count = heavy.count()
-    if not heavy_count:
+    heavy = lookup_or_none(_heavy_keys(left, right, keys, rows_per_slice))
+    if heavy is None:
         return left.join(right, keys, how)
-    heavy = broadcast_if_small(heavy, heavy_count)
 
     tile = [*keys, "left_slice", "right_slice"]
     on_both_sides = heavy.filter((F.col("left_slices") > 0) & (F.col("right_slices") > 0))
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_slice = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_slices"))
+        each_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1))
         return (
             rows.join(on_both_sides, keys)
-            .select(
-                *rows.columns,
-                F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_slices")).alias(f"{own}_slice"),
-                F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1)).alias(
-                    f"{other}_slice"
-                ),
-            )
+            .select(*rows.columns, own_slice.alias(f"{own}_slice"), each_other.alias(f"{other}_slice"))
             .repartition(parallelism(rows.sparkSession), *tile)
         )
 

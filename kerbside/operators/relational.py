@@ -116,9 +116,3 @@ def evaluate_once(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Rows dealt evenly over the cluster, ahead of a step that does much work for each."""
     return rows.repartition(parallelism(rows.sparkSession))
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """A file scan, spread only if it has fewer splits than there are cores, and so is small."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

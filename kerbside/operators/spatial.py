@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.geo import EARTH_RADIUS_M, cartesian, distance_m, is_usable
 from kerbside.operators.components import connected_components
-from kerbside.operators.joins import broadcast_if_small
+from kerbside.operators.joins import lookup_or_none
 from kerbside.operators.relational import spread, sum_by, union_all
 from kerbside.storage.scratch import materialize
 
@@ -132,13 +132,11 @@ def _search(
 
     found = []
     while True:
-        crowded = materialize(_crowded_cells(targets, cell, capacity, summaries))
-        crowded_count = crowded.count()
-        crowded = broadcast_if_small(crowded, crowded_count)
-        uncrowded = targets.join(crowded, cell, "anti") if crowded_count else targets
+        crowded = lookup_or_none(_crowded_cells(targets, cell, capacity, summaries))
+        uncrowded = targets if crowded is None else targets.join(crowded, cell, "anti")
         pairs = _pairs_in_reach(frontier.join(uncrowded, cell), radius_m)
         found.append(pairs.select(*place, *payload, "distance_m"))
-        if not crowded_count:
+        if crowded is None:
             break
 
         whole, undecided = triage(_boxes_in_reach(frontier.join(crowded, cell), reach))

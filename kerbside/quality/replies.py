@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.json_text import has_items, members
 from kerbside.functions.text import classify
-from kerbside.operators.relational import evaluate_once, join_null_safe, union_all, use_all_cores
+from kerbside.operators.relational import evaluate_once, join_null_safe, union_all
 from kerbside.sources.catalog import is_successful, resources_text
 from kerbside.sources.census import census_requests
 from kerbside.sources.geography import extract_geography
@@ -91,8 +91,7 @@ def open_requests(replies: DataFrame) -> DataFrame:
 
 def reply_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every recorded reply; the rejected ones are quarantined."""
-    replies = use_all_cores(Tables(spark, data_dir)["api_replies"])
-    return validate_replies(replies, Warehouse.scratch(spark))
+    return validate_replies(Tables(spark, data_dir)["api_replies"], Warehouse.scratch(spark))
 
 
 def refetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

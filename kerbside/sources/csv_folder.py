@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from kerbside import schemas
 from kerbside.functions.dates import to_local_timestamp
 from kerbside.functions.text import classify
-from kerbside.operators.relational import conform, use_all_cores
+from kerbside.operators.relational import conform
 from kerbside.sources.catalog import INCIDENT_FILE
 from kerbside.sources.replies import HTTP_OK, Extract
 from kerbside.sources.tabular import decode_files, read_tabular_files
@@ -26,7 +26,7 @@ def csv_downloads(downloads: DataFrame) -> DataFrame:
     """``(download_id, payload)`` of every attempt that delivered a CSV file."""
     delivered = (F.col("status") == HTTP_OK) & F.col("payload").isNotNull()
     files = downloads.filter(delivered & (F.col("media_type") == "text/csv"))
-    return use_all_cores(files.select("download_id", "payload"))
+    return files.select("download_id", "payload")
 
 
 def write_payloads(files: DataFrame, id_column: str, uri: str) -> None:

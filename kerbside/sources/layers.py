@@ -10,7 +10,7 @@ from kerbside.functions.json_text import is_complete, opens_object, parse
 from kerbside.functions.numbers import parse_as
 from kerbside.functions.text import classify
 from kerbside.operators.maps import widen_map
-from kerbside.operators.relational import last_per_key, union_all, use_all_cores
+from kerbside.operators.relational import last_per_key, union_all
 from kerbside.sources.endpoints import PAGE_SIZE
 from kerbside.sources.replies import Extract, status_problem
 from kerbside.storage.scratch import materialize
@@ -113,7 +113,7 @@ def extract_layers(pages: DataFrame, kind: str, page_size: int = PAGE_SIZE) -> E
     judged = judge_pages(pages, page_size)
     ends = materialize(scan_ends(judged, page_size))
     landed = judged.drop("outcome").join(ends, LAYER).filter(_is_landed(page_size))
-    features = flatten_features(use_all_cores(pages).join(landed, "page_id", "semi"))
+    features = flatten_features(pages.join(landed, "page_id", "semi"))
 
     last_pages = judged.drop("outcome").withColumnRenamed("result_offset", "stop_offset")
     discarded = ends.filter(F.col("outcome") != COMPLETE).join(

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import schemas
-from kerbside.operators.relational import conform, use_all_cores
+from kerbside.operators.relational import conform
 from kerbside.schemas import STATUS, TEXT
 from kerbside.session import run_together
 from kerbside.storage import files
@@ -59,7 +59,7 @@ class Bronze:
         """Overwrite the seven datasets that silver reads with tables that were landed elsewhere."""
 
         def copy(table: str) -> None:
-            rows = use_all_cores(tables[table]).withColumnsRenamed(schemas.MATERIAL_TAGS)
+            rows = tables[table].withColumnsRenamed(schemas.MATERIAL_TAGS)
             write_csv(rows, self.path(DATASET_OF_TABLE[table]))
 
         run_together(self.spark, *[partial(copy, table) for table in DATASET_OF_TABLE])

@@ -16,6 +16,13 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return file_system.exists(path)
 
 
+def file_size(spark: SparkSession, uri: str) -> int | None:
+    """The length of a file in bytes, or None for a folder."""
+    file_system, path = _resolve(spark, uri)
+    status = file_system.getFileStatus(path)
+    return status.getLen() if status.isFile() else None
+
+
 def touch(spark: SparkSession, uri: str) -> None:
     """Create an empty file, with its parent folders, unless it is there already."""
     file_system, path = _resolve(spark, uri)
@@ -24,5 +31,5 @@ def touch(spark: SparkSession, uri: str) -> None:
 
 def _resolve(spark: SparkSession, uri: str) -> tuple:
     """Hadoop's file system and path objects; PySpark has no public way to them."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -6,9 +6,15 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside import schemas
-from kerbside.storage.files import child
+from kerbside.storage.files import child, file_size
+
+# A small file is read by a single task. For these tables that task would have seconds of parsing
+# to do while the other cores idle, so its rows are dealt out first. Larger inputs never are.
+COSTLY_TO_PARSE = ("incidents", "weather_hours", "layer_pages", "downloads")
+SMALL_FILE_BYTES = range(2**19, 2**24)
 
 
 class TableSource(Protocol):
@@ -28,4 +34,12 @@ class Tables:
         return child(self.folder, f"{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        if name in COSTLY_TO_PARSE and self._is_one_small_file(name):
+            cores = self.spark.sparkContext.defaultParallelism
+            return rows.repartition(cores, F.col("_metadata.row_index")).select(rows.columns)
+        return rows
+
+    def _is_one_small_file(self, name: str) -> bool:
+        size = file_size(self.spark, self.path(name))
+        return size is not None and size in SMALL_FILE_BYTES
