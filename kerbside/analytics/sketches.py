@@ -85,7 +85,8 @@ def frequent_problems(landed: DataFrame, counters: int = FREQUENCY_COUNTERS) ->
         F.call_function("approx_top_k_accumulate", F.col("item"), size).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row, and not a sketch of nothing, if there are no complaints.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), size).alias("sketch"),
         F.sum("rows").alias("all_complaints"),
     )

@@ -23,6 +23,7 @@ from kerbside.storage.scratch import materialize
 
 WEEKEND, OUTCOME = "is_fim_de_semana", "complaints"
 PREDICTORS = (TEMPERATURE, RAIN, WEEKEND)
+VARIABLES = (*PREDICTORS, OUTCOME)
 
 SLOPES = ("per_degree", "per_mm", "weekend_effect")
 FEWEST_DAYS = 30
@@ -40,8 +41,10 @@ def fit_linear_models(series: DataFrame) -> DataFrame:
     One aggregate gives the means and covariances, and Cramer's rule solves each municipality's
     three equations as column expressions, so no group of days is ever gathered.
     """
-    days = series.dropna(subset=[TEMPERATURE, RAIN])
-    moments = days.groupBy(MUNICIPALITY).agg(F.count("*").alias("days_used"), *_moments())
+    # Other days are blanked and not dropped, so that a municipality without any keeps its row.
+    is_used = F.isnotnull(TEMPERATURE) & F.isnotnull(RAIN)
+    days = series.withColumns({name: F.when(is_used, F.col(name)) for name in VARIABLES})
+    moments = days.groupBy(MUNICIPALITY).agg(F.count(OUTCOME).alias("days_used"), *_moments())
     fits = (F.col("days_used") >= FEWEST_DAYS) & _has_unique_fit()
     determinant = F.when(fits, _determinant(PREDICTORS))
     slopes = {
@@ -110,13 +113,12 @@ def complaint_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _moments() -> list[Column]:
-    variables = sorted([*PREDICTORS, OUTCOME])
     return [
-        *[F.avg(name).alias(f"mean_{name}") for name in variables],
-        *[varies(F.col(name)).alias(f"varies_{name}") for name in variables],
+        *[F.avg(name).alias(f"mean_{name}") for name in VARIABLES],
+        *[varies(F.col(name)).alias(f"varies_{name}") for name in VARIABLES],
         *[
             F.covar_pop(a, b).alias(f"covariance_{a}_{b}")
-            for a, b in combinations_with_replacement(variables, 2)
+            for a, b in combinations_with_replacement(sorted(VARIABLES), 2)
         ],
     ]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,10 +88,11 @@ def _standardised_features(profiles: DataFrame) -> Column:
 def _best_clustering(points: DataFrame, k: int) -> KMeansModel:
     """Of a few seeded starts, the one that fills most clusters and then fits most tightly."""
 
-    def fit(seed: int) -> tuple[int, float, int, KMeansModel]:
-        k_means = KMeans(k=k, weightCol="weight", seed=seed, initSteps=k, maxIter=MOST_ITERATIONS)
-        model = k_means.fit(points)
+    def badness(model: KMeansModel) -> tuple[int, float]:
         filled = sum(size > 0 for size in model.summary.clusterSizes)
-        return -filled, float(f"{model.summary.trainingCost:.8g}"), seed, model
+        return -filled, np.float32(model.summary.trainingCost)
 
-    return min(run_together(points.sparkSession, *[partial(fit, seed) for seed in range(STARTS)]))[-1]
+    # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+    options = dict(k=k, weightCol="weight", initSteps=k, maxIter=MOST_ITERATIONS, solver="row")
+    starts = [partial(KMeans(seed=seed, **options).fit, points) for seed in range(STARTS)]
+    return min(run_together(points.sparkSession, *starts), key=badness)

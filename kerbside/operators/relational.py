@@ -45,7 +45,9 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Rows appended by column name. Repeats stay, and a column that a frame lacks is null there."""
-    return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)
+    first, *others = frames
+    # A frame straight from spark.range is typed and takes no further columns until it is selected.
+    return reduce(lambda top, below: top.unionByName(below, True), others, first.select("*"))
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

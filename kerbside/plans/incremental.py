@@ -20,13 +20,17 @@ from kerbside.storage.tables import Tables
 from kerbside.storage.warehouse import Warehouse, months_in
 
 HOURLY_WEATHER = "weather_by_hour"
+HOURLY_WEATHER_SCHEMA = (
+    "concelho_norm string, hour_start timestamp_ntz, temperatura_c double, chuva_mm double,"
+    " vento_kmh double, umidade_relativa bigint, loaded_on date"
+)
 REJECTED_WEATHER = "weather_quarantine"
 HOUR_KEY = ("concelho_norm", "hour_start")
 WEATHER_MEASURES = ("temperatura_c", "chuva_mm", "vento_kmh", "umidade_relativa")
 
 # A fact row remembers each load that raised it, with its total before that load. A fact that has
 # just been rebuilt lacks the column, which then reads as null.
-MERGED_LOADS = "merged_loads"
+MERGED_LOADS = "_merged_loads"
 MERGEABLE_FACT = f"{FACT_SCHEMA}, {MERGED_LOADS} map<string,bigint>"
 
 # The days on which a new load begins when a landed table is replayed.
@@ -104,7 +108,7 @@ def weather_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     for number, load in enumerate(split_into_loads(Tables(spark, data_dir)["weather_hours"]), 1):
         upsert_weather(warehouse, load, f"load-{number}")
-    return warehouse.read(HOURLY_WEATHER)
+    return warehouse.read(HOURLY_WEATHER, HOURLY_WEATHER_SCHEMA)
 
 
 def gold_late_incident_merge(

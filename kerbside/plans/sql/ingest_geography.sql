@@ -24,6 +24,8 @@ named AS (
     LEFT JOIN last_replies AS detail ON detail.service = 'municipality' AND detail.request_key = name
     WHERE name <> '' AND (reply.status <> 200 OR reply.doc IS NOT NULL)
 )
-SELECT codigoine, upper(district) AS distrito, upper(name) AS concelho,
+-- DuckDB maps case letter by letter, so the letter that becomes two is spelled out first.
+SELECT codigoine, upper(replace(district, 'ß', 'ss')) AS distrito,
+    upper(replace(name, 'ß', 'ss')) AS concelho,
     unnest(if(len(names) > 0, names, ['N/A'])) AS freguesia
 FROM named

@@ -2,56 +2,54 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
-from kerbside.operators.relational import column_named, union_all
+from kerbside.operators.relational import column_named, sum_by, union_all
 from kerbside.storage.bronze import DATASET_OF_TABLE
 from kerbside.storage.tables import Tables
 
+COLUMN = ("table_name", "column_name")
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, exact distinct values, and the longest value of a text column.
 
-    All columns are counted in one pass, as (column, value) pairs that each task totals before the
-    shuffle. A value stays in its own type, in the slot that is kept for that type.
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls, exact distinct values, and the longest text.
+
+    Every cell becomes a (column, value) pair, and each task totals its pairs before the one
+    shuffle that all columns share, so a value that fills a third of a table crosses it once a task.
     """
-    types = dict.fromkeys([StringType(), *[field.dataType for field in rows.schema]])
-    slots = {data_type: f"slot_{number}" for number, data_type in enumerate(types)}
-
-    def pair(field: StructField, value: Column, times: int) -> Column:
-        values = [
-            (value if data_type == field.dataType else F.lit(None)).cast(data_type).alias(slot)
-            for data_type, slot in slots.items()
-        ]
-        return F.struct(F.lit(field.name).alias("column_name"), *values, F.lit(times).alias("n"))
-
-    cells = rows.select(F.inline(F.array(*[pair(f, column_named(f.name), 1) for f in rows.schema])))
-    # A null that counts zero times keeps the columns of an empty table in the result.
-    blanks = F.inline(F.array(*[pair(field, F.lit(None), 0) for field in rows.schema]))
-    is_null = reduce(and_, map(F.isnull, slots.values()))
+    cells = union_all(
+        part.withColumn("table_name", F.lit(name))
+        for name, rows in tables.items()
+        for part in _cells_by_type(rows)
+    )
+    values = cells.drop(*COLUMN, "times").columns
+    is_null = F.least(*map(F.isnull, values), F.lit(True))
     return (
-        cells.union(rows.sparkSession.range(0, 1, numPartitions=1).select(blanks))
-        .groupBy("column_name", *slots.values())
-        .agg(F.sum("n").alias("n"))
-        .groupBy("column_name")
+        sum_by(cells, [*COLUMN, *values], ["times"])
+        .groupBy(*COLUMN)
         .agg(
-            F.sum("n").alias("row_count"),
-            F.sum(F.when(is_null, F.col("n"))).alias("null_count"),
+            F.sum("times").alias("row_count"),
+            F.sum(F.when(is_null, F.col("times"))).alias("null_count"),
             F.count_if(~is_null).alias("distinct_count"),
-            F.max(F.length(slots[StringType()])).alias("max_length"),
+            F.max(F.length("string")).alias("max_length"),
         )
     )
 
 
+def _cells_by_type(rows: DataFrame) -> Iterator[DataFrame]:
+    """A table's cells. Each value keeps its type, in a column that is named after that type."""
+    for data_type in dict.fromkeys(dict(rows.dtypes).values()):
+        columns = [column_named(name) for name, own in rows.dtypes if own == data_type]
+        yield rows.unpivot(F.lit(1).alias("times"), columns, "column_name", data_type)
+    # A null that counts zero times keeps the columns of an empty table in the profile.
+    names = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")
+    yield names.withColumns({"times": F.lit(0), "string": F.lit(None).cast("string")})
+
+
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of every column of the seven tables that the silver layer reads."""
     tables = Tables(spark, data_dir)
-    return union_all(
-        profile_columns(tables[name]).select(F.lit(name).alias("table_name"), "*")
-        for name in DATASET_OF_TABLE
-    )
+    return profile_columns({name: tables[name] for name in DATASET_OF_TABLE})

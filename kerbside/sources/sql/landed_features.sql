@@ -11,6 +11,7 @@ members AS (
         arg_max_null(member.value ->> '$', part = 'geometry') AS text
     FROM features, unnest(['attributes', 'geometry']) AS parts (part),
         json_each(feature -> part) AS member
+    WHERE member.key IS NOT NULL
     GROUP BY ALL
 )
 SELECT layer_url, kind, map(list(name ORDER BY name), list(text ORDER BY name)) AS fields

@@ -71,8 +71,9 @@ class Bronze:
     def __getitem__(self, table: str) -> DataFrame:
         """A dataset in the declared schema of the table that it stands for."""
         tag_columns = {tag: column for column, tag in schemas.MATERIAL_TAGS.items()}
-        landed = self.read(DATASET_OF_TABLE[table]).withColumnsRenamed(tag_columns)
-        return conform(landed, schemas.TABLES[table])
+        # A free-form tag may be spelled like a material column; only the real tag may fill that.
+        landed = self.read(DATASET_OF_TABLE[table]).drop(*schemas.MATERIAL_TAGS)
+        return conform(landed.withColumnsRenamed(tag_columns), schemas.TABLES[table])
 
     def record_errors(self, source: str, errors: DataFrame) -> None:
         """Replace one source's rows in the error table."""

@@ -19,6 +19,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Left to its default, the reader takes NUL for an escape and drops it from quoted values.
+READING = {**DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
 
 
 def write_csv(rows: DataFrame, uri: str, bom: bool = True) -> None:
@@ -35,7 +37,7 @@ def write_csv(rows: DataFrame, uri: str, bom: bool = True) -> None:
 
 def read_csv_text(spark: SparkSession, uri: str) -> DataFrame:
     """A CSV file, or a folder of files with one header, with every column as text."""
-    return spark.read.options(**DIALECT, multiLine=True).csv(uri)
+    return spark.read.options(**READING).csv(uri)
 
 
 def read_csv(spark: SparkSession, uri: str, schema: StructType | None = None) -> DataFrame:
@@ -45,5 +47,5 @@ def read_csv(spark: SparkSession, uri: str, schema: StructType | None = None) ->
     and keeps the leading zeros of codes, which inference would take for numbers.
     """
     if schema is None:
-        return spark.read.options(**DIALECT, multiLine=True, inferSchema=True).csv(uri)
+        return spark.read.options(**READING, inferSchema=True).csv(uri)
     return conform(read_csv_text(spark, uri), schema)

@@ -15,15 +15,16 @@ from pyspark.sql.types import StructType
 from kerbside.operators.relational import literal_rows
 from kerbside.session import run_together
 from kerbside.storage import files
-from kerbside.storage.scratch import materialize, scratch_folder
+from kerbside.storage.scratch import scratch_folder
 
 # The partition column of monthly tables, as yyyymm. Readers of a table never see it.
 MONTH = "stored_month"
+STAGING = "staging"
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under one file-system URI. Each stored table is also a view of the same name."""
+    """The tables under one file-system URI. A replaced table is also a view of the same name."""
 
     spark: SparkSession
     root: str
@@ -40,8 +41,13 @@ class Warehouse:
         return files.exists(self.spark, self.path(name))
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A stored table. Giving its schema saves a look at the files, and suits an empty table."""
-        return self._scan(name, schema).drop(MONTH)
+        """A stored table, without the bookkeeping columns whose names start with an underscore.
+
+        Giving the schema saves a look at the files. A monthly table without rows has no files, so
+        it needs one.
+        """
+        stored = self._scan(name, schema)
+        return stored.drop(MONTH, *[column for column in stored.columns if column.startswith("_")])
 
     def replace(self, name: str, rows: DataFrame, monthly_by: Column | None = None) -> DataFrame:
         """Replace a table and return it as stored. ``monthly_by`` is a date to partition it by."""
@@ -58,7 +64,10 @@ class Warehouse:
 
     def months_of(self, name: str, schema: StructType | str, months: Sequence[int]) -> DataFrame:
         """Some months of a monthly table; the other months' files are not opened."""
-        return self._scan(name, schema).filter(F.col(MONTH).isin(list(months))).drop(MONTH)
+        stored = self._scan(name, schema)
+        if MONTH not in stored.columns:
+            return stored
+        return stored.filter(F.col(MONTH).isin(list(months))).drop(MONTH)
 
     def replace_months(self, name: str, rows: DataFrame, day: Column) -> None:
         """Replace the months that the rows fall in, and leave the others alone.
@@ -67,7 +76,8 @@ class Warehouse:
         the table itself, and a lost executor can still recompute its share.
         """
         self._write_months(name, rows, day, "dynamic")
-        self._publish(name, rows.schema)
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
 
     def merge(
         self,
@@ -78,9 +88,13 @@ class Warehouse:
     ) -> list[int]:
         """Rewrite the months that the changes touch as ``combine(stored rows, changes)``.
 
-        The table is created if it is missing. Returns the months that were rewritten.
+        The table is created if it is missing. Returns the months that were rewritten. The changes
+        are written out first, over those of the merge before, so they are computed only once and
+        a stream that merges for ever leaves nothing behind.
         """
-        changes = materialize(changes)
+        staged = files.child(STAGING, name)
+        changes.write.mode("overwrite").parquet(self.path(staged))
+        changes = self.read(staged, changes.schema)
         months = months_in(changes, day)
         if not self.exists(name):
             self.replace_months(name, combine(changes.limit(0), changes), day)

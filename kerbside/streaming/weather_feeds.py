@@ -73,7 +73,7 @@ def start_weather_feed(runner: Runner, replies: DataFrame) -> list[StreamingQuer
         runner.warehouse.merge(NEWEST_READINGS, changes, to_day(F.col("datetime")), newest)
 
     return [
-        runner.update(NEWEST_READINGS, flatten_hourly(parsed), store),
+        runner.update(NEWEST_READINGS, flatten_hourly(parsed).dropna(subset=key), store),
         runner.append(UNUSABLE_REPLIES, rejected(parsed).drop("series")),
     ]
 

@@ -1,0 +1,22 @@
+"""Finding the library's ready-made queries."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+import kerbside
+
+
+def all_queries() -> dict[str, Callable]:
+    """Every public function that takes a session and a folder of tables, by name."""
+    modules = pkgutil.walk_packages(kerbside.__path__, "kerbside.")
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(importlib.import_module(module.name)).items()
+        if inspect.isfunction(function) and not name.startswith("_")
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
