@@ -84,7 +84,8 @@ def standardize(points: DataFrame) -> DataFrame:
     parsed = points.withColumns(
         {"street_words": words("top_mod_1"), "spot": F.array_join(words("prsl_local"), " ")}
     )
-    parsed = evaluate_once(parsed).withColumn("street_type", spell_out(F.get(street, 0), STREET_TYPES))
+    street_type = spell_out(F.get(street, 0), STREET_TYPES)
+    parsed = evaluate_once(parsed).withColumn("street_type", street_type)
 
     name_words = F.filter(
         street,
@@ -113,7 +114,7 @@ def standardize(points: DataFrame) -> DataFrame:
 
 
 def standardize_point_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard address of every point, in the current layer (null ``edition``) and earlier ones."""
+    """The standard address of every point in every ``edition``; null is the current layer."""
     tables = Tables(spark, data_dir)
     points = union_all([tables["point_editions"], tables["council_points"]])
     return standardize(points.select("edition", "objectid", "cod_sig", "top_mod_1", "prsl_local"))

@@ -49,7 +49,7 @@ def monthly_incidents(incidents: DataFrame) -> DataFrame:
 
 
 def roll_up(geography: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Monthly complaints per parish, municipality, district and in all, counted as the fact does."""
+    """Monthly complaints per parish, municipality, district and in all, as the fact counts."""
     places = ["distrito", "concelho", "freguesia"]
     measures = ["total_queixas", "queixas_recolha", "queixas_pragas"]
     coarser = zip(places, ("all", "district", "municipality"))
@@ -84,7 +84,7 @@ def rank_pressure(geography: DataFrame, incidents: DataFrame, capacity: DataFram
     pressure = ratio(1000 * complaints, litres)
     parish_months = materialize(
         monthly_incidents(incidents)
-        .join(silver.parish_keys(geography), PARISH, "semi")
+        .join(silver.parish_keys(geography), PARISH)
         .join(capacity, PARISH, "left")
         .select(
             "month_start",

@@ -45,7 +45,8 @@ def city_blocks(landed_incidents: DataFrame) -> DataFrame:
     spelled = located(spelled.toDF(*PLACE, "freguesia").dropna())
     spellings = count_by(spelled, spelled.columns, "rows")
     votes = sum_by(spellings, [*PLACE, normalize_text("freguesia").alias(PARISH)], ["rows"])
-    return votes.groupBy(*PLACE).agg(F.min_by(PARISH, F.struct(-F.col("rows"), PARISH)).alias(PARISH))
+    winner = F.min_by(PARISH, F.struct(-F.col("rows"), PARISH))
+    return votes.groupBy(*PLACE).agg(winner.alias(PARISH))
 
 
 def assign_parishes(nodes: DataFrame, landed_incidents: DataFrame) -> DataFrame:

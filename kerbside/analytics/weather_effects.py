@@ -44,7 +44,7 @@ def daily_series(views: Silver, period: Period = REPORTING_PERIOD) -> DataFrame:
     days = spine(silver.municipality_keys(views.geography), period, DAY)
     days = zero_fill(days.join(complaints, [DAY, MUNICIPALITY], "left"), counts)
     weekend = is_weekend(DAY).alias("is_fim_de_semana")
-    return gold.attach_weather(days, gold.daily_weather(views.weather)).select(
+    return days.join(gold.daily_weather(views.weather), [DAY, MUNICIPALITY], "left").select(
         MUNICIPALITY, DAY, weekend, *counts, TEMPERATURE, "temp_max", RAIN
     )
 
@@ -55,7 +55,7 @@ def rain_effects(views: Silver, period: Period = REPORTING_PERIOD) -> DataFrame:
     measured = materialize(
         gold.daily_weather(views.weather)
         .filter(period.holds(F.col(DAY)) & F.isnotnull(RAIN))
-        .join(silver.municipality_keys(views.geography), MUNICIPALITY, "semi")
+        .join(silver.municipality_keys(views.geography), MUNICIPALITY)
         .select(MUNICIPALITY, DAY, is_wet.alias("wet"), (1 - is_wet).alias("other"))
     )
     # How often a parish key's complaints of a day count as wet and as other: once per municipality.
@@ -110,20 +110,18 @@ def find_heat_waves(series: DataFrame) -> DataFrame:
 def lagged_correlations(series: DataFrame) -> DataFrame:
     """Per municipality, measure and lag, the correlation of complaints with earlier weather."""
     in_time = Window.partitionBy(MUNICIPALITY).orderBy(DAY)
-    cases = {
-        f"{measure}_{lag}": (measure, lag)
-        for measure in (TEMPERATURE, RAIN)
-        for lag in range(LONGEST_LAG_DAYS + 1)
-    }
-    lagged = series.withColumns({name: F.lag(*case).over(in_time) for name, case in cases.items()})
-    pairs = [
+    lagged = [
         F.struct(
-            F.lit(measure).alias("measure"), F.lit(lag).alias("lag_days"), F.col(name).alias("value")
+            F.lit(measure).alias("measure"),
+            F.lit(lag).alias("lag_days"),
+            F.lag(measure, lag).over(in_time).alias("value"),
         )
-        for name, (measure, lag) in cases.items()
+        for measure in (TEMPERATURE, RAIN)
+        for lag in range(LONGEST_LAG_DAYS + 1)
     ]
     return (
-        lagged.select(MUNICIPALITY, "complaints", F.inline(F.array(*pairs)))
+        series.withColumn("lagged", F.array(*lagged))
+        .select(MUNICIPALITY, "complaints", F.inline("lagged"))
         .groupBy(MUNICIPALITY, "measure", "lag_days")
         .agg(
             F.count("value").alias("pairs"),
@@ -148,5 +146,5 @@ def heat_wave_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_complaint_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How daily complaints correlate with the temperature and rain of that day and the last three."""
+    """How daily complaints correlate with the weather of that day and the three before."""
     return lagged_correlations(municipal_daily_series(spark, data_dir))

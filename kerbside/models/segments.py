@@ -39,7 +39,7 @@ def parish_profiles(geography: DataFrame, incidents: DataFrame) -> DataFrame:
             F.avg("is_pragas").alias("share_pragas"),
         )
         .filter(F.col("complaints") >= FEWEST_COMPLAINTS)
-        .join(silver.parish_keys(geography), PARISH, "semi")
+        .join(silver.parish_keys(geography), PARISH)
         .withColumnRenamed(PARISH, "freguesia_norm")
     )
 

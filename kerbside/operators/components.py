@@ -52,7 +52,7 @@ def _simplify(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
     ends = ("source", "target")
     proper = edges.filter(F.col("source") != F.col("target"))
-    return proper.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+    return proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:

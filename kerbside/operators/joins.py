@@ -56,7 +56,9 @@ def tiled_join(
         each_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1))
         return (
             rows.join(on_both_sides, keys)
-            .select(*rows.columns, own_slice.alias(f"{own}_slice"), each_other.alias(f"{other}_slice"))
+            .withColumn(f"{own}_slice", own_slice)
+            .withColumn(f"{other}_slice", each_other)
+            .drop("left_slices", "right_slices")
             .repartition(parallelism(rows.sparkSession), *tile)
         )
 

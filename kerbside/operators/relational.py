@@ -79,9 +79,9 @@ def split_valid(
     rows: DataFrame, checks: Sequence[tuple[Column, str]]
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that trip no check, and the others with the first one tripped as ``reason``."""
-    judged = rows.withColumn("reason", classify(checks))
+    checked = rows.withColumn("reason", classify(checks))
     is_valid = F.col("reason").isNull()
-    return judged.filter(is_valid).drop("reason"), judged.filter(~is_valid)
+    return checked.filter(is_valid).drop("reason"), checked.filter(~is_valid)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -91,6 +91,16 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def without_keys(totals: DataFrame, keys: DataFrame) -> DataFrame:
+    """The aggregated rows whose key is not among the distinct ``keys``.
+
+    Spark may move an anti join below the aggregate, which would shuffle every row of a hot key to
+    one task. It leaves an outer join where it is.
+    """
+    marked = totals.join(keys.withColumn("_is_listed", F.lit(True)), keys.columns, "left")
+    return marked.filter(F.isnull("_is_listed")).select(totals.columns)
+
+
 def fill_from_lookup(
     rows: DataFrame, lookup: DataFrame, on: str, column: str, default: str | None = None
 ) -> DataFrame:

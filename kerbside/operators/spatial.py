@@ -5,16 +5,17 @@ ask, *targets* the places that are found, and a radius includes its end. Rows at
 reduced to one before the search.
 
 Targets are put in cubes two radii wide, so a probe is joined with at most eight cubes. It is
-compared one by one only with the targets of cells that hold few. A crowded cell is judged by its
+compared one by one only with the targets of cells that hold few. A crowded cell is tested by its
 bounding box instead: skipped if it is out of reach, taken whole from its summary if it is wholly
-in reach, and otherwise cut into smaller cells that are judged the same way. A dense town centre
+in reach, and otherwise cut into smaller cells that are tested the same way. A dense town centre
 therefore costs a probe the cells along the rim of its circle, not all the points inside.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 from operator import add
@@ -25,18 +26,21 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import EARTH_RADIUS_M, cartesian, distance_m, is_usable
 from kerbside.operators.components import connected_components
 from kerbside.operators.joins import lookup_or_none
-from kerbside.operators.relational import spread, sum_by, union_all
+from kerbside.operators.relational import count_by, spread, sum_by, union_all
 from kerbside.storage.scratch import materialize
 
 PLACE = ("latitude", "longitude")
 AXES = ("x", "y", "z")
+BOX = ("low_x", "low_y", "low_z", "high_x", "high_y", "high_z")
 
+# A cube with more targets than this is crowded, and is cut until its cells are small.
 CELL_CAPACITY = 400
+SMALL_CELL = 48
 CUTS_PER_AXIS = 4
 # Box tests leave this margin for floating-point error; what falls inside it is measured exactly.
 SLACK_M = 1e-7
 
-# Splits the crowded cells in a probe's reach into those to take whole and those to look into.
+# Splits the cells in a probe's reach into those to take whole and those to look into.
 Triage = Callable[[DataFrame], tuple[DataFrame | None, DataFrame]]
 
 
@@ -58,15 +62,15 @@ def totals_within(
     With ``scope``, a probe only sees the targets that equal it in those columns.
     """
     place = [*scope, *PLACE]
-    found = _search(
-        probes,
-        sum_by(targets, place, measures),
+    enclosed = _is_enclosed(radius_m)
+    search = _Search(
         radius_m,
-        scope,
         capacity,
+        triage=lambda cells: (cells.filter(enclosed), cells.filter(~enclosed)),
         summaries=[F.sum(name).alias(name) for name in measures],
-        triage=_take_enclosed(radius_m),
+        scope=scope,
     )
+    found = search.run(probes.select(place), sum_by(targets, place, measures))
     return sum_by(found, place, measures)
 
 
@@ -81,8 +85,14 @@ def nearest_within(
 
     Of equally near targets, the one with the least label wins.
     """
+
+    def unbeaten(cells: DataFrame) -> tuple[None, DataFrame]:
+        """Look only into the cells that no other cell is sure to beat."""
+        sure_within = F.min("far").over(Window.partitionBy(*PLACE)) + SLACK_M
+        return None, cells.withColumn("bound", sure_within).filter(F.col("near") <= F.col("bound"))
+
     places = targets.groupBy(*PLACE).agg(F.min(label).alias(label))
-    found = _search(probes, places, radius_m, (), capacity, summaries=[], triage=_follow_closest)
+    found = _Search(radius_m, capacity, unbeaten).run(probes.select(*PLACE), places)
     nearest = F.min(F.struct("distance_m", label)).alias("nearest")
     return found.groupBy(*PLACE).agg(nearest).select(*PLACE, "nearest.*")
 
@@ -94,75 +104,103 @@ def chain_within(points: DataFrame, radius_m: float, capacity: int = CELL_CAPACI
     vertex per such cube, and a bounded number of edges at each, however dense the points are.
     """
     side = (_chord(radius_m) - SLACK_M) / math.sqrt(3)
-    cube = F.concat_ws(":", *[F.floor(axis / side) for axis in _position()])
-    places = points.select(*PLACE).distinct().withColumn("cubes", F.array(cube))
-    found = _search(
-        points,
-        places,
-        radius_m,
-        (),
-        capacity,
-        summaries=[F.collect_set(F.col("cubes")[0]).alias("cubes")],
-        triage=_take_enclosed(radius_m),
+    vertex = F.concat_ws(":", *[F.floor(axis / side) for axis in _position()])
+    enclosed = _is_enclosed(radius_m)
+
+    def edges(found: DataFrame) -> DataFrame:
+        return found.select(F.col("vertex").alias("source"), F.explode("vertices").alias("target"))
+
+    def still_unlinked(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """One link between two cubes is enough, so look only into cells that could add one."""
+        whole = cells.filter(enclosed)
+        links = edges(whole).groupBy("source").agg(F.collect_set("target")).toDF("vertex", "linked")
+        adds_none = F.forall("vertices", lambda other: F.array_contains("linked", other))
+        on_the_rim = cells.filter(~enclosed).join(links, "vertex", "left")
+        return whole, on_the_rim.filter(~adds_none.eqNullSafe(True))
+
+    in_cubes = points.withColumn("vertex", vertex)
+    places = in_cubes.select(*PLACE, "vertex").distinct()
+    summary = F.collect_set(F.col("vertices")[0]).alias("vertices")
+    found = _Search(radius_m, capacity, still_unlinked, [summary]).run(
+        places, places.select(*PLACE, F.array("vertex").alias("vertices"))
     )
-    edges = found.select(cube.alias("source"), F.explode("cubes").alias("target"))
-    labelled = points.withColumn("vertex", cube).join(connected_components(edges), "vertex", "left")
+    labelled = in_cubes.join(connected_components(edges(found)), "vertex", "left")
     return labelled.select(*points.columns, F.coalesce("component", "vertex").alias("chain"))
 
 
-def _search(
-    probes: DataFrame,
-    targets: DataFrame,
-    radius_m: float,
-    scope: Sequence[str],
-    capacity: int,
-    summaries: Sequence[Column],
-    triage: Triage,
-) -> DataFrame:
-    """Pair each probe place with single targets in reach, and with crowded cells taken whole.
-
-    No target is reported twice for a probe. A single target comes with its own columns and
-    ``distance_m``, a cell with its ``summaries`` under the same names.
-    """
-    reach = _chord(radius_m) + SLACK_M
-    cell, place = [*scope, "cell"], [*scope, *PLACE]
-    payload = targets.drop(*place).columns
-    targets = materialize(_targets_by_cube(targets, 2 * reach))
-    frontier = _probes_by_cube(spread(probes.select(place).distinct()), reach)
-
-    found = []
-    while True:
-        crowded = lookup_or_none(_crowded_cells(targets, cell, capacity, summaries))
-        uncrowded = targets if crowded is None else targets.join(crowded, cell, "anti")
-        pairs = _pairs_in_reach(frontier.join(uncrowded, cell), radius_m)
-        found.append(pairs.select(*place, *payload, "distance_m"))
-        if crowded is None:
-            break
-
-        whole, undecided = triage(_boxes_in_reach(frontier.join(crowded, cell), reach))
-        if whole is not None:
-            found.append(whole.select(*place, *payload))
-        undecided = materialize(undecided.select(frontier.columns))
-        if undecided.isEmpty():
-            break
-
-        in_boxes = targets.join(crowded.drop(*payload), cell)
-        cut = materialize(in_boxes.select(*targets.columns, _part_of_box().alias("part")))
-        frontier = _descend(undecided.join(cut.select(*cell, "part").distinct(), cell))
-        targets = _descend(cut)
-    return union_all(found)
-
-
-def _take_enclosed(radius_m: float) -> Triage:
-    """Take the cells that lie wholly in reach, and look into those on the rim."""
-    enclosed = F.col("far") <= _chord(radius_m) - SLACK_M
-    return lambda cells: (cells.filter(enclosed), cells.filter(~enclosed))
-
-
-def _follow_closest(cells: DataFrame) -> tuple[None, DataFrame]:
-    """Look only into the cells that no other cell is sure to beat."""
-    sure_within = F.min("far").over(Window.partitionBy(*PLACE)) + SLACK_M
-    return None, cells.withColumn("bound", sure_within).filter(F.col("near") <= F.col("bound"))
+@dataclass(frozen=True)
+class _Search:
+    """One radius search. ``summaries`` aggregate a cell's targets under their own column names."""
+
+    radius_m: float
+    capacity: int
+    triage: Triage
+    summaries: Sequence[Column] = ()
+    scope: Sequence[str] = ()
+
+    @property
+    def cell(self) -> list[str]:
+        return [*self.scope, "cell"]
+
+    @property
+    def reach(self) -> float:
+        return _chord(self.radius_m) + SLACK_M
+
+    def run(self, probes: DataFrame, targets: DataFrame) -> DataFrame:
+        """Each distinct probe with single targets in reach, and with cells that are taken whole.
+
+        No target is reported twice for a probe. Only single targets have a ``distance_m``.
+        """
+        wanted = [*probes.columns, *targets.drop(*self.scope, *PLACE).columns, "distance_m"]
+        targets = materialize(_targets_by_cube(targets, 2 * self.reach))
+        frontier = _probes_by_cube(spread(probes.distinct()), self.reach)
+
+        sizes = count_by(targets, self.cell, "members")
+        crowded = lookup_or_none(sizes.filter(F.col("members") > self.capacity))
+        found = []
+        if crowded is not None:
+            found += self._descend(frontier, targets.join(crowded, self.cell, "semi"))
+            targets = targets.join(crowded, self.cell, "anti")
+        return union_all([self._compare(frontier, targets), *found]).select(wanted)
+
+    def _descend(self, frontier: DataFrame, targets: DataFrame) -> Iterator[DataFrame]:
+        """Sort out cells by their boxes, and cut the undecided ones until they are small."""
+        description = [F.count("*").alias("members"), *_box(), *self.summaries]
+        is_small = (F.col("members") <= min(self.capacity, SMALL_CELL)) | (_box_width() == 0)
+        while True:
+            cells = materialize(targets.groupBy(self.cell).agg(*description))
+            in_reach = _boxes_in_reach(frontier.join(cells, self.cell), self.reach)
+            whole, undecided = self.triage(in_reach)
+            if whole is not None:
+                yield whole
+            undecided = undecided.select(*frontier.columns, is_small.alias("is_small"))
+            undecided = materialize(spread(undecided))
+            yield self._compare(undecided.filter("is_small"), targets)
+
+            to_cut = undecided.filter(~F.col("is_small")).drop("is_small")
+            if to_cut.isEmpty():
+                return
+            boxes = cells.filter(~is_small).select(*self.cell, *BOX)
+            part = _part_of_box().alias("part")
+            cut = materialize(targets.join(boxes, self.cell).select(*targets.columns, part))
+            parts = materialize(cut.select(*self.cell, "part").distinct())
+            frontier, targets = _into_parts(to_cut.join(parts, self.cell)), _into_parts(cut)
+
+    def _compare(self, frontier: DataFrame, targets: DataFrame) -> DataFrame:
+        """Probes with the targets in their cells and in reach. Few pairs need the trigonometry."""
+        straight = _length([F.col(axis) - F.col(f"target_{axis}") for axis in AXES])
+        ends = [F.col(prefix + name) for prefix in ("", "target_") for name in PLACE]
+        surely = straight <= _chord(self.radius_m) - SLACK_M
+        return (
+            frontier.join(targets, self.cell)
+            .filter(straight <= self.reach)
+            .withColumn("distance_m", distance_m(*ends))
+            .filter(surely | (F.col("distance_m") <= self.radius_m))
+        )
+
+
+def _is_enclosed(radius_m: float) -> Column:
+    return F.col("far") <= _chord(radius_m) - SLACK_M
 
 
 def _chord(radius_m: float) -> float:
@@ -187,19 +225,15 @@ def _targets_by_cube(targets: DataFrame, side: float) -> DataFrame:
 
 
 def _probes_by_cube(probes: DataFrame, reach: float) -> DataFrame:
-    ends = [[F.floor((F.col(axis) + step) / (2 * reach)) for step in (-reach, reach)] for axis in AXES]
+    side = 2 * reach
+    ends = [[F.floor((F.col(axis) + step) / side) for step in (-reach, reach)] for axis in AXES]
     cubes = F.array_distinct(F.array(*[F.xxhash64(*corner) for corner in product(*ends)]))
     return probes.withColumns(dict(zip(AXES, _position()))).withColumn("cell", F.explode(cubes))
 
 
-def _crowded_cells(
-    targets: DataFrame, cell: Sequence[str], capacity: int, summaries: Sequence[Column]
-) -> DataFrame:
-    """The cells over capacity that can still be cut, with their boxes and summaries."""
-    box = [F.min(f"target_{axis}").alias(f"low_{axis}") for axis in AXES]
-    box += [F.max(f"target_{axis}").alias(f"high_{axis}") for axis in AXES]
-    cells = targets.groupBy(*cell).agg(F.count("*").alias("members"), *box, *summaries)
-    return cells.filter((F.col("members") > capacity) & (_box_width() > 0)).drop("members")
+def _box() -> list[Column]:
+    bounds = [bound(f"target_{axis}") for bound in (F.min, F.max) for axis in AXES]
+    return [bound.alias(name) for bound, name in zip(bounds, BOX)]
 
 
 def _box_width() -> Column:
@@ -213,7 +247,7 @@ def _part_of_box() -> Column:
     return F.xxhash64("cell", *steps)
 
 
-def _descend(rows: DataFrame) -> DataFrame:
+def _into_parts(rows: DataFrame) -> DataFrame:
     return rows.drop("cell").withColumnRenamed("part", "cell")
 
 
@@ -223,14 +257,3 @@ def _boxes_in_reach(cells: DataFrame, reach: float) -> DataFrame:
     near = _length([F.greatest(below, above, F.lit(0.0)) for below, above in outside])
     far = _length([F.least(below, above) for below, above in outside])
     return cells.withColumns({"near": near, "far": far}).filter(F.col("near") <= reach)
-
-
-def _pairs_in_reach(pairs: DataFrame, radius_m: float) -> DataFrame:
-    """A cheap straight-line test spares most pairs the trigonometry that decides."""
-    straight = _length([F.col(axis) - F.col(f"target_{axis}") for axis in AXES])
-    ends = [F.col(prefix + name) for prefix in ("", "target_") for name in PLACE]
-    return (
-        pairs.filter(straight <= _chord(radius_m) + SLACK_M)
-        .withColumn("distance_m", distance_m(*ends))
-        .filter((straight <= _chord(radius_m) - SLACK_M) | (F.col("distance_m") <= radius_m))
-    )

@@ -1,14 +1,24 @@
-"""Dense time axes: one row per day, or per entity and day."""
+"""Dense time axes: one row per day, or per entity and day.
+
+:func:`spine` is the plain way. Where the dense table is the bulk of a job, join at the grain of a
+month instead: :func:`month_spine` and :func:`pack_by_month` give thirty times fewer rows to
+shuffle, and :func:`unpack_days` makes the days last, in the tasks that write them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.dates import month_start
 from kerbside.operators.relational import spread
+from kerbside.session import parallelism
+
+MONTH = "month_start"
 
 
 @dataclass(frozen=True)
@@ -22,6 +32,12 @@ class Period:
     def days(self) -> int:
         return max((self.end - self.start).days, 0)
 
+    @property
+    def months(self) -> int:
+        """The number of calendar months that have a day in the period."""
+        last = self.end - timedelta(days=1)
+        return self.days and (last.year - self.start.year) * 12 + last.month - self.start.month + 1
+
     def holds(self, day: Column) -> Column:
         """Whether a date lies in the period."""
         return (day >= F.lit(self.start)) & (day < F.lit(self.end))
@@ -39,7 +55,44 @@ def spine(entities: DataFrame, period: Period, name: str) -> DataFrame:
     The days are generated beside each entity, so there is no join. The entities are spread first,
     because a table that fits one task grows by the length of the period here.
     """
-    day = F.date_add(F.lit(period.start), "_day_no")
-    day_numbers = F.slice(F.sequence(F.lit(0), F.lit(period.days)), 1, period.days)
-    numbered = spread(entities).withColumn("_day_no", F.explode(day_numbers))
-    return numbered.withColumn(name, day).drop("_day_no")
+    numbered = spread(entities).withColumn(name, _each_below(period.days))
+    return numbered.withColumn(name, F.date_add(F.lit(period.start), name))
+
+
+def month_spine(entities: DataFrame, period: Period) -> DataFrame:
+    """Each entity once for every month of the period, which ``month_start`` names."""
+    numbered = entities.withColumn(MONTH, _each_below(period.months))
+    return numbered.withColumn(MONTH, F.add_months(F.lit(period.start.replace(day=1)), MONTH))
+
+
+def pack_by_month(daily: DataFrame, key: str, day: str, name: str) -> DataFrame:
+    """One row per key and month, with a map from each day to a struct of its other columns.
+
+    ``daily`` has at most one row per key and day, so no map has more than 31 entries.
+    """
+    entry = F.struct(day, F.struct(*daily.drop(key, day).columns))
+    months = daily.dropna(subset=[key, day]).groupBy(key, month_start(day).alias(MONTH))
+    return months.agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+
+
+def unpack_days(months: DataFrame, period: Period, entity: Sequence[str], name: str) -> DataFrame:
+    """Each row of a month spine once for every day of its month that lies in the period.
+
+    Every task gets an equal share of the rows, from as few months as possible. The result can
+    therefore be stored by month as it is, without another shuffle and without small files.
+    """
+    tasks, month = parallelism(months.sparkSession), F.col(MONTH)
+    month_no = F.months_between(month, F.lit(period.start.replace(day=1)))
+    slot = month_no * tasks + F.pmod(F.xxhash64(*entity), tasks)
+    first = F.greatest(month, F.lit(period.start))
+    last = F.least(F.last_day(month), F.date_sub(F.lit(period.end), 1))
+    return (
+        months.repartitionById(tasks, (slot / max(period.months, 1)).cast("int"))
+        .withColumn(name, F.explode(F.sequence(F.unix_date(first), F.unix_date(last))))
+        .withColumn(name, F.date_from_unix_date(name))
+    )
+
+
+def _each_below(count: int) -> Column:
+    """A generator of 0, 1, ... up to ``count``, which is left out and may be 0."""
+    return F.explode(F.slice(F.sequence(F.lit(0), F.lit(count)), 1, count))

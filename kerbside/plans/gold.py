@@ -16,7 +16,14 @@ from kerbside.functions.dates import date_parts
 from kerbside.functions.numbers import safe_ratio, to_int
 from kerbside.functions.text import normalize_text
 from kerbside.operators.relational import count_by, evaluate_once, sum_by, zero_fill
-from kerbside.operators.spine import Period, date_range, spine
+from kerbside.operators.spine import (
+    MONTH,
+    Period,
+    date_range,
+    month_spine,
+    pack_by_month,
+    unpack_days,
+)
 from kerbside.plans import silver
 from kerbside.plans.silver import Silver
 from kerbside.session import run_together
@@ -144,16 +151,17 @@ def attach_capacity(parishes: DataFrame, capacity: DataFrame) -> DataFrame:
     return joined.withColumn("ratio_hab_por_ecoponto", per_point)
 
 
-def attach_incidents(parish_days: DataFrame, complaints: DataFrame) -> DataFrame:
-    """Add each parish-day's complaint counts, 0 where there are none."""
-    names = {"data_ref": DAY, "freguesia_join_key": "freguesia_norm", **COMPLAINT_MEASURES}
-    joined = parish_days.join(complaints.withColumnsRenamed(names), [DAY, "freguesia_norm"], "left")
-    return zero_fill(joined, list(COMPLAINT_MEASURES.values()))
+def attach_incidents(parish_months: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add ``complaints``, a map from the days that have any to the parish's counts."""
+    keyed = daily.withColumnRenamed("freguesia_join_key", "freguesia_norm")
+    packed = pack_by_month(keyed, "freguesia_norm", "data_ref", "complaints")
+    return parish_months.join(packed, ["freguesia_norm", MONTH], "left")
 
 
-def attach_weather(place_days: DataFrame, weather: DataFrame) -> DataFrame:
-    """Add the municipality's weather of the day, null where there is none."""
-    return place_days.join(weather, [DAY, "concelho_norm"], "left")
+def attach_weather(parish_months: DataFrame, daily: DataFrame) -> DataFrame:
+    """Add ``weather``, a map from the days that have readings to the municipality's weather."""
+    packed = pack_by_month(daily.drop("temp_max"), "concelho_norm", DAY, "weather")
+    return parish_months.join(packed, ["concelho_norm", MONTH], "left")
 
 
 def daily_analysis(
@@ -165,15 +173,20 @@ def daily_analysis(
 ) -> DataFrame:
     """The fact: complaints against capacity, population and weather, for every day and parish.
 
-    What does not change with the day is attached before the parishes are multiplied by the days.
-    Complaints and readings are totalled per day before they are joined, and the day is part of
-    both join keys, so even the busiest parish brings one row per day to a join.
+    Complaints and readings are totalled per day in the tasks that read them, so the busiest parish
+    weighs no more in a join than any other. All joins are made per parish or per parish and month.
+    The dense rows, most of which are zeros, come into being after the last shuffle.
     """
     parishes = attach_capacity(geography, capacity)
-    days = spine(parishes.withColumn("concelho_norm", normalize_text("concelho")), period, DAY)
-    days = attach_incidents(days, daily_incidents(incidents))
-    days = attach_weather(days, daily_weather(weather))
-    return days.withColumns(date_parts(DAY)).select(*FACT_COLUMNS)
+    months = month_spine(parishes.withColumn("concelho_norm", normalize_text("concelho")), period)
+    months = attach_incidents(months, daily_incidents(incidents))
+    months = attach_weather(months, daily_weather(weather))
+
+    filed, measured = F.col("complaints")[F.col(DAY)], F.col("weather")[F.col(DAY)]
+    counts = {new: F.coalesce(filed[old], F.lit(0)) for old, new in COMPLAINT_MEASURES.items()}
+    climate = {name: measured[name] for name in ("temp_media", "precipitacao_total_mm")}
+    days = unpack_days(months, period, ["codigoine", "freguesia"], DAY)
+    return days.withColumns({**date_parts(DAY), **counts, **climate}).select(*FACT_COLUMNS)
 
 
 def landed_daily_analysis(landed: TableSource, period: Period = REPORTING_PERIOD) -> DataFrame:

@@ -15,7 +15,6 @@ from kerbside.plans import gold, silver
 from kerbside.plans.gold import COMPLAINT_MEASURES, DAY, FACT, FACT_COLUMNS, FACT_SCHEMA
 from kerbside.plans.silver import Silver
 from kerbside.session import run_together
-from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Tables
 from kerbside.storage.warehouse import Warehouse, months_in
 
@@ -79,7 +78,7 @@ def merge_incidents(warehouse: Warehouse, load: DataFrame, load_id: str) -> Data
     alone. That also completes a merge that stopped half-way.
     """
     counts = gold.daily_incidents(silver.incidents(load)).withColumnRenamed("data_ref", DAY)
-    counts = materialize(counts.dropna())
+    counts = warehouse.stage(FACT, counts.dropna())
     months = months_in(counts, F.col(DAY))
 
     loads = F.coalesce(MERGED_LOADS, F.create_map())

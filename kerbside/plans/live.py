@@ -158,7 +158,7 @@ class Crawl:
         log.from_answers(answers).write.mode("append").parquet(self.store.path(log.table))
 
     def _scan_ends(self, page_size: int) -> DataFrame:
-        return layers.scan_ends(layers.judge_pages(self.store[PAGES.table], page_size), page_size)
+        return layers.scan_ends(layers.check_pages(self.store[PAGES.table], page_size), page_size)
 
     def _has(self, log: ReplyLog) -> bool:
         return files.exists(self.store.spark, self.store.path(log.table))

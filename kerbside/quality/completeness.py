@@ -54,11 +54,11 @@ def reconcile_incidents(
         to_day(F.col("dt_registo")).alias("day"),
         "freguesia",
     )
-    judged = evaluate_once(dated).withColumn("loss", classify(losses))
+    checked = evaluate_once(dated).withColumn("loss", classify(losses))
     fate = classify([(loss.isNotNull(), loss), (copies.isNull(), "unmatched_parish")], "counted")
     in_fact = F.when(fate == "counted", F.col("row_count") * copies).otherwise(0)
     fates = (
-        count_by(judged, ["load_month", "loss", "freguesia"], "row_count")
+        count_by(checked, ["load_month", "loss", "freguesia"], "row_count")
         .withColumn("freguesia_norm", normalize_text("freguesia"))
         .join(count_by(geography, ["freguesia_norm"], "copies"), "freguesia_norm", "left")
         .withColumns({"fate": fate, "fact_complaints": in_fact})
@@ -75,7 +75,7 @@ def find_weather_gaps(
     end = F.lit(period.days * HOURS_PER_DAY)
     spans = (
         _covered_spans(readings, period)
-        .join(municipalities, "concelho_norm", "semi")
+        .join(municipalities, "concelho_norm")
         .unionByName(municipalities.withColumns({"first": end, "last": end}))
     )
     in_time = Window.partitionBy("concelho_norm").orderBy("first")

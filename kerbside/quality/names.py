@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.text import classify, normalize_text, register_functions
 from kerbside.operators.joins import tiled_join
-from kerbside.operators.relational import count_by, evaluate_once, sum_by, union_all, zero_fill
+from kerbside.operators.relational import (
+    count_by,
+    evaluate_once,
+    sum_by,
+    union_all,
+    without_keys,
+    zero_fill,
+)
 from kerbside.operators.spine import Period
 from kerbside.plans import silver
 from kerbside.plans.gold import REPORTING_PERIOD, filing_day
@@ -60,8 +67,7 @@ def find_unmatched(landed: TableSource) -> DataFrame:
     listed = _official_keys(landed["parishes"]).toDF("name_key").withColumn("listed", F.lit(True))
     reasons = [(F.isnull("name_key"), "no_name"), (F.col("listed"), "no_population")]
     return (
-        sum_by(keyed, ["source_table", "name_key"], ["row_count"])
-        .join(in_dimension, "name_key", "anti")
+        without_keys(sum_by(keyed, ["source_table", "name_key"], ["row_count"]), in_dimension)
         .join(listed, "name_key", "left")
         .withColumn("reason", classify(reasons, "unknown_name"))
         .select("source_table", "name_key", "reason", "row_count")
@@ -71,7 +77,7 @@ def find_unmatched(landed: TableSource) -> DataFrame:
 def find_ambiguous(
     geography: DataFrame, incidents: DataFrame, period: Period = REPORTING_PERIOD
 ) -> DataFrame:
-    """The name keys on several dimension rows, and the complaints that the fact repeats for them."""
+    """The name keys on several dimension rows, and the complaints that the fact repeats."""
     shared = (
         geography.dropna(subset="freguesia_norm")
         .groupBy("freguesia_norm")
@@ -97,7 +103,7 @@ def resolve_aliases(landed: TableSource) -> DataFrame:
     official = _official_keys(landed["parishes"])
     spellings = count_spellings(landed, ["incidents", "council_points"]).dropna()
     used = sum_by(spellings, [_spelling_key().alias("alias_key")], ["row_count"])
-    aliases = materialize(used.join(official.toDF("alias_key"), "alias_key", "anti"))
+    aliases = materialize(without_keys(used, official.toDF("alias_key")))
 
     # Each step skips to the next wanted letter and never gives any back, so matching is linear.
     in_order = F.concat(F.lit("^"), F.regexp_replace(_letters("alias_key"), ".", "[^$0]*+$0"))
@@ -117,7 +123,8 @@ def sql_parish_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a parish name with its key, found by the function that SQL users call."""
     tables = Tables(spark, data_dir)
     register_functions(spark)
-    return spark.sql(KEYED_SPELLINGS, spellings=count_spellings(tables), parishes=tables["parishes"])
+    spellings = count_spellings(tables)
+    return spark.sql(KEYED_SPELLINGS, spellings=spellings, parishes=tables["parishes"])
 
 
 def unmatched_parish_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ CONTENT_MEMBERS = {"district": "municipios", "map": "elements", "weather": "hour
 SELF_STANDING_SERVICES = ("district", "municipality", "parishes", "map", "catalog")
 
 
-def judge_replies(replies: DataFrame) -> DataFrame:
+def check_replies(replies: DataFrame) -> DataFrame:
     """Add a ``verdict`` to every attempt: ``ok``, or the first thing that is wrong with it."""
     service, body, top = F.col("service"), F.col("body"), F.col("top")
     contents = [(service == name, top[member]) for name, member in CONTENT_MEMBERS.items()]
@@ -45,7 +45,7 @@ def judge_replies(replies: DataFrame) -> DataFrame:
             "series": hourly_series(F.when(service == "weather", sound_body())),
         }
     )
-    judged = reject(
+    checked = reject(
         evaluate_once(opened),
         (F.map_contains_key(top, "error"), "unsuccessful"),
         ((service == "catalog") & ~is_successful(body), "unsuccessful"),
@@ -53,14 +53,14 @@ def judge_replies(replies: DataFrame) -> DataFrame:
         ((service == "geocode") & ~is_located(*first_hit(body)), "bad_coordinates"),
         ((service == "weather") & ~is_even(F.col("series")), "bad_series"),
     )
-    return judged.select(*replies.columns, F.coalesce("reason", F.lit("ok")).alias("verdict"))
+    return checked.select(*replies.columns, F.coalesce("reason", F.lit("ok")).alias("verdict"))
 
 
 def validate_replies(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Return each attempt's verdict, and store the rejected ones whole in the quarantine table."""
     is_rejected = F.col("verdict") != "ok"
     kept_body = F.when(is_rejected, F.col("body"))
-    verdicts = materialize(judge_replies(replies).withColumn("body", kept_body))
+    verdicts = materialize(check_replies(replies).withColumn("body", kept_body))
     warehouse.replace(QUARANTINE, verdicts.filter(is_rejected))
     return verdicts.select("reply_id", "service", "request_key", "verdict")
 

@@ -46,7 +46,7 @@ def read_csv_folder(spark: SparkSession, uri: str, schema: StructType) -> Extrac
 
 
 def infer_columns(files: DataFrame) -> DataFrame:
-    """Per CSV file and header field, its filled values and the narrowest type that fits them all."""
+    """Per CSV file and header field, its filled values and the narrowest type that fits."""
     identity = files.drop("payload").columns
     records = decode_files(files.withColumn("is_workbook", F.lit(False)))
     cells = records.select(*identity, "row_no", F.posexplode("cells").alias("position", "cell"))

@@ -25,11 +25,11 @@ MISSING_PAGE = "missing_page"
 FEATURES = "features array<struct<attributes map<string,string>, geometry map<string,string>>>"
 
 
-def judge_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def check_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The last attempt at each page, with its number of ``features`` in place of its body.
 
     ``outcome`` says how a scan that reaches the page ends there; it is null for a full page.
-    Bodies are judged where they are read, so only these few columns are shuffled.
+    Bodies are checked where they are read, so only these few columns are shuffled.
     """
     body, features = F.col("body"), F.col("features")
     listed = parse(body, "features array<struct<>>")["features"]
@@ -41,29 +41,29 @@ def judge_pages(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
             (features < page_size, COMPLETE),
         ]
     )
-    judged = pages.withColumn("features", F.coalesce(F.array_size(listed), F.lit(0))).select(
+    checked = pages.withColumn("features", F.coalesce(F.array_size(listed), F.lit(0))).select(
         *PAGE, "page_id", "status", "failure", features, outcome.alias("outcome")
     )
-    return materialize(last_per_key(judged, PAGE, ["page_id"]))
+    return materialize(last_per_key(checked, PAGE, ["page_id"]))
 
 
-def scan_ends(judged: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def scan_ends(checked: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Per layer, the ``stop_offset`` and ``outcome`` of walking its pages from offset 0.
 
     Nothing is walked in fact. A scan can end at a page that is not full, or at the first page or
     the one after a full page if that is missing; the least such offset is where it does.
     """
     offset, outcome = F.col("result_offset"), F.col("outcome")
-    on_the_way = judged.filter(_is_on_the_way(page_size))
+    on_the_way = checked.filter(_is_on_the_way(page_size))
     expected = union_all(
         [
-            judged.select(*LAYER, F.lit(0).cast("bigint").alias("result_offset")).distinct(),
+            checked.select(*LAYER, F.lit(0).cast("bigint").alias("result_offset")).distinct(),
             on_the_way.filter(outcome.isNull()).select(
                 *LAYER, (offset + page_size).alias("result_offset")
             ),
         ]
     )
-    missing = expected.join(judged, PAGE, "anti").withColumn("outcome", F.lit(MISSING_PAGE))
+    missing = expected.join(checked, PAGE, "anti").withColumn("outcome", F.lit(MISSING_PAGE))
     ends = missing.unionByName(on_the_way.filter(outcome.isNotNull()).select(*PAGE, outcome))
     return ends.groupBy(LAYER).agg(
         F.min_by(outcome, offset).alias("outcome"), F.min(offset).alias("stop_offset")
@@ -72,11 +72,11 @@ def scan_ends(judged: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def audit_layers(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """How each layer's scan ended, the features that it lands and the pages beyond its end."""
-    judged = judge_pages(pages, page_size)
+    checked = check_pages(pages, page_size)
     landed = F.when(_is_landed(page_size), F.col("features")).otherwise(0)
     return (
-        judged.drop("outcome")
-        .join(scan_ends(judged, page_size), LAYER)
+        checked.drop("outcome")
+        .join(scan_ends(checked, page_size), LAYER)
         .groupBy(*LAYER, "outcome", "stop_offset")
         .agg(
             F.sum(landed).alias("features_landed"),
@@ -110,12 +110,12 @@ def flatten_features(pages: DataFrame) -> DataFrame:
 def extract_layers(pages: DataFrame, kind: str, page_size: int = PAGE_SIZE) -> Extract:
     """The features of all layers of a kind. A layer with any bad page is left out whole."""
     pages = pages.filter(F.col("kind") == kind)
-    judged = judge_pages(pages, page_size)
-    ends = materialize(scan_ends(judged, page_size))
-    landed = judged.drop("outcome").join(ends, LAYER).filter(_is_landed(page_size))
+    checked = check_pages(pages, page_size)
+    ends = materialize(scan_ends(checked, page_size))
+    landed = checked.drop("outcome").join(ends, LAYER).filter(_is_landed(page_size))
     features = flatten_features(pages.join(landed, "page_id", "semi"))
 
-    last_pages = judged.drop("outcome").withColumnRenamed("result_offset", "stop_offset")
+    last_pages = checked.drop("outcome").withColumnRenamed("result_offset", "stop_offset")
     discarded = ends.filter(F.col("outcome") != COMPLETE).join(
         last_pages, [*LAYER, "stop_offset"], "left"
     )

@@ -76,7 +76,7 @@ def node_tags(nodes: DataFrame) -> DataFrame:
 
 
 def summarise_tags(tags: DataFrame) -> DataFrame:
-    """Per tag key: its nodes and values, its commonest value, and whether case alone sets it apart."""
+    """Per tag key: its nodes and values, its commonest value, and any clash of case."""
     tags = materialize(tags)
     keys = tags.groupBy("tag_key").agg(F.count_distinct("osm_id").alias("nodes"))
     values = (

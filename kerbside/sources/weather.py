@@ -27,7 +27,7 @@ from kerbside.sources.replies import (
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Tables
 
-# The years of history to ask for, and the variables, as the archive's `hourly` parameter lists them.
+# The years of history to ask for, and the variables as the archive names them.
 FIRST_YEAR, LAST_YEAR = 2023, 2025
 HOURLY_VARIABLES = "temperature_2m,relative_humidity_2m,rain,wind_speed_10m"
 
@@ -54,7 +54,7 @@ def is_located(latitude: Column, longitude: Column) -> Column:
 
 
 def parse_geocode(replies: DataFrame) -> DataFrame:
-    """Replace each body by the first hit's coordinates, both or neither, and judge them."""
+    """Replace each body by the first hit's coordinates, both or neither; reject useless ones."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
     found = replies.withColumns(dict(zip(("latitude", "longitude"), first_hit(sound_body()))))
     both = latitude.isNotNull() & longitude.isNotNull()

@@ -12,8 +12,9 @@ from kerbside import schemas
 from kerbside.storage.files import child, file_size
 
 # A small file is read by a single task. For these tables that task would have seconds of parsing
-# to do while the other cores idle, so its rows are dealt out first. Larger inputs never are.
-COSTLY_TO_PARSE = ("incidents", "weather_hours", "layer_pages", "downloads")
+# to do while the other cores idle, so their rows are first dealt out, this many at a time. Larger
+# inputs have enough splits of their own and are never shuffled for this.
+ROWS_PER_DEAL = {"incidents": 4096, "weather_hours": 4096, "layer_pages": 1, "downloads": 1}
 SMALL_FILE_BYTES = range(2**19, 2**24)
 
 
@@ -35,9 +36,10 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
-        if name in COSTLY_TO_PARSE and self._is_one_small_file(name):
+        if name in ROWS_PER_DEAL and self._is_one_small_file(name):
             cores = self.spark.sparkContext.defaultParallelism
-            return rows.repartition(cores, F.col("_metadata.row_index")).select(rows.columns)
+            deal = (F.col("_metadata.row_index") / ROWS_PER_DEAL[name]).cast("int")
+            return rows.repartitionById(cores, deal).select(rows.columns)
         return rows
 
     def _is_one_small_file(self, name: str) -> bool:

@@ -50,11 +50,15 @@ class Warehouse:
         return stored.drop(MONTH, *[column for column in stored.columns if column.startswith("_")])
 
     def replace(self, name: str, rows: DataFrame, monthly_by: Column | None = None) -> DataFrame:
-        """Replace a table and return it as stored. ``monthly_by`` is a date to partition it by."""
+        """Replace a table and return it as stored.
+
+        ``monthly_by`` is a date to partition it by. The rows are written as they lie, so each task
+        should hold few months.
+        """
         if monthly_by is None:
             rows.write.mode("overwrite").parquet(self.path(name))
         else:
-            self._write_months(name, rows, monthly_by, "static")
+            self._write_months(name, _with_month(rows, monthly_by), "static")
         return self._publish(name, rows.schema)
 
     def replace_part(self, name: str, column: str, value: str | int, rows: DataFrame) -> None:
@@ -75,10 +79,21 @@ class Warehouse:
         Spark stages the new files and swaps them in at the end. The rows may therefore come from
         the table itself, and a lost executor can still recompute its share.
         """
-        self._write_months(name, rows, day, "dynamic")
+        # Rebalancing gives each month few, full files, and splits a month too large for one task.
+        self._write_months(name, _with_month(rows, day).hint("rebalance", MONTH), "dynamic")
         if self.spark.catalog.tableExists(name):
             self.spark.catalog.refreshTable(name)
 
+    def stage(self, name: str, changes: DataFrame) -> DataFrame:
+        """Write out the changes to a table, over the ones before, and return them as stored.
+
+        They are then computed only once, Spark knows their true size when it plans a join, and a
+        stream that merges for ever leaves nothing behind.
+        """
+        staged = files.child(STAGING, name)
+        changes.write.mode("overwrite").parquet(self.path(staged))
+        return self.read(staged, changes.schema)
+
     def merge(
         self,
         name: str,
@@ -88,13 +103,9 @@ class Warehouse:
     ) -> list[int]:
         """Rewrite the months that the changes touch as ``combine(stored rows, changes)``.
 
-        The table is created if it is missing. Returns the months that were rewritten. The changes
-        are written out first, over those of the merge before, so they are computed only once and
-        a stream that merges for ever leaves nothing behind.
+        The table is created if it is missing. Returns the months that were rewritten.
         """
-        staged = files.child(STAGING, name)
-        changes.write.mode("overwrite").parquet(self.path(staged))
-        changes = self.read(staged, changes.schema)
+        changes = self.stage(name, changes)
         months = months_in(changes, day)
         if not self.exists(name):
             self.replace_months(name, combine(changes.limit(0), changes), day)
@@ -120,10 +131,8 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
-    def _write_months(self, name: str, rows: DataFrame, day: Column, overwrite: str) -> None:
-        # Rebalancing gives each month few, full files, and splits a month too large for one task.
-        by_month = rows.withColumn(MONTH, _month(day)).hint("rebalance", MONTH)
-        writer = by_month.write.partitionBy(MONTH).option("partitionOverwriteMode", overwrite)
+    def _write_months(self, name: str, rows: DataFrame, overwrite: str) -> None:
+        writer = rows.write.partitionBy(MONTH).option("partitionOverwriteMode", overwrite)
         writer.parquet(self.path(name), "overwrite")
 
     def _publish(self, name: str, schema: StructType) -> DataFrame:
@@ -134,7 +143,7 @@ class Warehouse:
 
 def months_in(rows: DataFrame, day: Column) -> list[int]:
     """The partitions of a monthly table that the rows belong to."""
-    return [row[0] for row in rows.select(_month(day)).distinct().collect()]
+    return [row[0] for row in _with_month(rows, day).select(MONTH).distinct().collect()]
 
 
 def overwrite_by(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -142,5 +151,5 @@ def overwrite_by(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFr
     return lambda stored, changes: changes.unionByName(stored.join(changes, list(keys), "anti"))
 
 
-def _month(day: Column) -> Column:
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+def _with_month(rows: DataFrame, day: Column) -> DataFrame:
+    return rows.withColumn(MONTH, F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)))

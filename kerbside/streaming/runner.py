@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,6 +30,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def read_feed(inbox: Tables, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,11 +46,13 @@ class Runner:
     """Starts streams that keep their tables and their progress in one warehouse.
 
     With ``every``, such as ``"5 minutes"``, they keep running. Without it they process what has
-    arrived and stop, and the next start goes on from there.
+    arrived and stop, and the next start goes on from there. The first start fixes the number of
+    ``state_partitions`` for good; by default it is the session's number of shuffle partitions.
     """
 
     warehouse: Warehouse
     every: str | None = None
+    state_partitions: int | None = None
 
     def update(
         self, name: str, rows: DataFrame, apply: Callable[[DataFrame], object]
@@ -65,8 +69,11 @@ class Runner:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         progress = files.child(self.warehouse.path(PROGRESS), name)
+        settings = dict(STATE_SETTINGS)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A stream copies the session's settings when it starts.
-        with temporary_settings(self.warehouse.spark, STATE_SETTINGS):
+        with _STARTING, temporary_settings(self.warehouse.spark, settings):
             return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
@@ -90,7 +97,9 @@ def backfill(
     ``start`` takes a :class:`Runner` and one feed per table. After each load the job stops, and
     for the next it restarts from its saved progress.
     """
-    runner, inbox = Runner(Warehouse.scratch(spark)), Tables(spark, scratch_folder(spark, "inbox"))
+    cores = spark.sparkContext.defaultParallelism
+    runner = Runner(Warehouse.scratch(spark), state_partitions=cores)
+    inbox = Tables(spark, scratch_folder(spark, "inbox"))
     for arrival in zip(*loads.values(), strict=True):
         for table, load in zip(loads, arrival):
             load.write.mode("append").parquet(inbox.path(table))

@@ -62,8 +62,8 @@ def start_weather_feed(runner: Runner, replies: DataFrame) -> list[StreamingQuer
     arrives late cannot displace a newer one.
     """
     key = ["concelho", "datetime"]
-    judged = replies.filter(F.col("service") == "weather").withColumn("reason", reply_problem())
-    parsed = parse_hourly(judged)
+    checked = replies.filter(F.col("service") == "weather").withColumn("reason", reply_problem())
+    parsed = parse_hourly(checked)
 
     def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return last_per_key(stored.unionByName(changes), key, ["reply_id"])

@@ -1,4 +1,4 @@
-"""Edge cases for every input table. All values, the broken replies too, are made up for the tests."""
+"""Edge cases for every input table. All of them, broken replies too, are made up for tests."""
 
 from __future__ import annotations
 
@@ -27,6 +27,7 @@ RULES = [
     *("6ªfeira a 2ª", "2ª a 4ª a 6ª", "SÁBADO À domingo", "3ª a 3ª", "2ª-feira a 6ª", "12ª e 7ª"),
     *("2ª a todos os dias", "domingoa3ª", " 4ª\u00a0feira  a  5ª ", "2ª até 6ª", "nunca", "", None),
 ]
+SPOTS = ['"', '""', "a,b", "a\r\nb", "a\rb", "\n", "\\", '\\"', " x ", "#", "\ufeff", ""]
 START_TIMES = ["0:00", "6:05", "06:05", "23:59", "24:00", "6:5", "6:05 ", "6:05:00", "", None]
 SITE_CODES = ["0042", "42", "42.0", "7", "", None]
 LITRES = [0.5, 1.5, 2.5, -3.5, 0.0, 140.0, 2147483647.4, 2147483647.5, 1e12, None]
@@ -153,7 +154,7 @@ def _council_points(chance: random.Random) -> list[dict]:
         60,
         cod_sig=SITE_CODES,
         fre_ab=PARISH_SPELLINGS,
-        prsl_local=['"', '""', "a,b", "a\r\nb", "a\rb", "\n", "\\", '\\"', " x ", "#", "\ufeff", ""],
+        prsl_local=SPOTS,
         place=_places(chance, 25),
     )
     return [{**row, **mercator(*row["place"])} for row in points]
@@ -228,8 +229,9 @@ def _other_replies() -> list[dict]:
     nodes = [
         {"id": 1, "lat": 1.5, "lon": 2, "tags": tags},
         {"id": 2, "lat": 1.5, "tags": {"Amenity": "recycling", "lon": "3.5", "note": "Á"}},
-        {"id": 3, "tags": {"amenity": "Recycling", "note": "Z", "`": "", "": "", "search_area": ""}},
+        {"id": 3, "tags": {"amenity": "Recycling", "note": "Z"}},
         {"id": 4, "tags": None},
+        {"id": 5, "tags": {"`": "", "": "", "search_area": ""}},
     ]
     resources = [{"format": " csv"}, {"format": None}, {}, {"format": "Csv"}, {"format": "EXCEL"}]
     bodies = ["", "{", "{'a':1}", '{"a":1}}', "[1] [2]", "7", '"text"', "{ }", "[[]]", None]

@@ -60,7 +60,7 @@ def sheet_table(payload: bytes) -> list[list[str]]:
     table = []
     for row in find(r"<row[^>]*>(.*?)</row>", sheet):
         table.append([""] * 26)
-        for letter, kind, inner in re.findall(r'<c r="([A-Z])\d+"([^>]*)>(.*?)</c>', row, re.DOTALL):
+        for letter, kind, inner in re.findall(r'<c r="([A-Z])\d+"([^>]*)>(.*?)</c>', row, re.S):
             value = re.sub(r"<[^>]+>", "", inner)
             if 't="s"' in kind:
                 value = strings[int(value)]
@@ -79,6 +79,6 @@ def incident_rows(table: list[list[str]]) -> list[tuple]:
             return float(text) if re.fullmatch(r"-?[\d.]+", text or "") else None
         return text
 
-    names = "dt_registo area tipo subseccao latitude_subseccao longitude_subseccao freguesia".split()
+    names = "dt_registo area tipo subseccao latitude_subseccao longitude_subseccao freguesia"
     records = [dict(zip(map(str.lower, table[0]), record)) for record in table[1:]]
-    return [tuple(value(record, name) for name in names) for record in records]
+    return [tuple(value(record, name) for name in names.split()) for record in records]

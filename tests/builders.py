@@ -83,7 +83,7 @@ def page(layer: str, offset: int, body: object, status: int | None = 200, kind="
     """A recorded layer page. A number as body stands for that many features."""
     if isinstance(body, int):
         body = {"features": [{"attributes": {"OBJECTID": offset + n}} for n in range(body)]}
-    return {**reply("", "", body, status), "layer_url": layer, "kind": kind, "result_offset": offset}
+    return reply("", "", body, status, layer_url=layer, kind=kind, result_offset=offset)
 
 
 def workbook(sheet: str, strings: str = "", properties: str = "") -> bytes:

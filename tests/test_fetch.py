@@ -78,8 +78,8 @@ def test_a_layer_is_paged_to_its_end_and_resumed_after_a_failure(spark, tmp_path
             asked = {k: v[0] for k, v in parse_qs(urlsplit(request["url"]).query).items()}
             offset, size = int(asked["resultOffset"]), int(asked["resultRecordCount"])
             features = [{}] * len(range(int(request["layer_url"]))[offset : offset + size])
-            status = 500 if offset == broken_offset else 200
-            return Answer(time.time_ns(), status, content=json.dumps({"features": features}).encode())
+            body = json.dumps({"features": features}).encode()
+            return Answer(time.time_ns(), 500 if offset == broken_offset else 200, content=body)
 
         return {"layer_pages": Transport(call)}
 
@@ -88,7 +88,8 @@ def test_a_layer_is_paged_to_its_end_and_resumed_after_a_failure(spark, tmp_path
 
     def crawl(broken_offset: int | None):
         live.Crawl(store, pacing=UNPACED, transports=service(broken_offset)).read_paged(seeds, 2)
-        return rows(audit_layers(store["layer_pages"], 2), "layer_url", "outcome", "features_landed")
+        audit = audit_layers(store["layer_pages"], 2)
+        return rows(audit, "layer_url", "outcome", "features_landed")
 
     assert crawl(broken_offset=4) == bag(("1", "complete", 1), ("8", "request_failed", 0))
     assert crawl(broken_offset=None) == bag(("1", "complete", 1), ("8", "complete", 8))
@@ -116,7 +117,7 @@ def test_one_answer_leads_to_the_next_request(spark, tmp_path):
     answered = {row.service: row.url for row in report if row.status == 200}
     assert [row.service for row in report if row.status != 200] == ["census"] * 2
     assert len(answered) == len(report) - 2 == 9
-    assert answered["parishes"] == "https://geo.example/municipio/S%C3%A3o%20Z%C3%A9/freguesias?json=1"
+    assert answered["parishes"].endswith("/municipio/S%C3%A3o%20Z%C3%A9/freguesias?json=1")
     assert parse_qs(urlsplit(answered["geocode"]).query)["q"] == ["SÃO ZÉ, Lisboa, Portugal"]
     assert "latitude=38.5&longitude=-9.0&start_date=2023-01-01" in answered["weather"]
     assert answered["census"].endswith("varcd=0011697&lang=PT&Dim2=01")

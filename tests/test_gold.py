@@ -32,7 +32,9 @@ EXAMPLE = {
         ("01", "1", "H", "T", "T", 400),
         ("02", "X", "HM", "T", "T", 50),
     ),
-    "council_points": records("cod_sig fre_ab", ("10", "Belém"), ("11", "BELEM"), ("12", "S.Vicente")),
+    "council_points": records(
+        "cod_sig fre_ab", ("10", "Belém"), ("11", "BELEM"), ("12", "S.Vicente")
+    ),
     "route_containers": records("cod_sig contentor_total_litros", ("10", 140.0), ("10", 240.0)),
     "incidents": records(
         "dt_registo tipo freguesia",

@@ -54,8 +54,9 @@ def test_linear_models_equal_least_squares(spark, medium_dir, series):
         if len(days) >= 30:
             design = np.column_stack([np.ones(len(days)), days[[TEMPERATURE, RAIN, WEEKEND]]])
             fit, [residual], *_ = np.linalg.lstsq(design, days.complaints)
-            r_squared = 1 - residual / (days.complaints.var(ddof=0) * len(days))
-            expected = pytest.approx([*fit, r_squared], rel=1e-7)
+            total = days.complaints.var(ddof=0) * len(days)
+            expected = [pytest.approx(value, rel=1e-7) for value in fit]
+            expected.append(pytest.approx(1 - residual / total, rel=1e-7) if total else None)
         assert (days_used, results) == (len(days), expected)
 
 
@@ -63,7 +64,7 @@ def test_linear_models_without_a_unique_fit(spark):
     cases = [
         invented_series("short", days=29),
         invented_series("dry", **{RAIN: 0.1}),
-        invented_series("collinear", **{RAIN: lambda days: 0.3 * days[TEMPERATURE] - days[WEEKEND]}),
+        invented_series("collinear", **{RAIN: lambda day: 0.3 * day[TEMPERATURE] - day[WEEKEND]}),
         invented_series("steady", complaints=4),
     ]
     fits = regression.fit_linear_models(spark.createDataFrame(pd.concat(cases))).collect()
@@ -95,7 +96,7 @@ def test_the_rate_model_without_a_finite_fit(spark, columns):
     assert rows(terms, "coefficient", "rate_ratio") == {(None, None): 4}
 
 
-def test_the_forecast_beats_last_month_without_seeing_december(spark, medium_dir, series, warehouse):
+def test_forecast_beats_last_month_without_seeing_december(spark, medium_dir, series, warehouse):
     result = forecast.complaint_forecast(spark, medium_dir)
     found = result.toPandas()
     november = series[series.data_referencia.between(date(2025, 11, 1), date(2025, 11, 30))]
@@ -104,7 +105,8 @@ def test_the_forecast_beats_last_month_without_seeing_december(spark, medium_dir
     assert np.isfinite(found.predicted).all() and (found.predicted >= 0).all()
     assert (found.predicted - found.actual).abs().mean() < (baseline - found.actual).abs().mean()
 
-    blind = forecast.backtest(without_complaints_from(spark, medium_dir, date(2025, 12, 1)), warehouse)
+    before_december = without_complaints_from(spark, medium_dir, date(2025, 12, 1))
+    blind = forecast.backtest(before_december, warehouse)
     assert rows(blind.drop("actual")) == rows(result.drop("actual"))
 
 

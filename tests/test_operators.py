@@ -16,7 +16,7 @@ from kerbside.operators.components import connected_components
 from kerbside.operators.joins import tiled_join
 from kerbside.operators.maps import widen_map
 from kerbside.operators.ranking import standings
-from kerbside.operators.spine import Period, date_range, spine
+from kerbside.operators.spine import Period, date_range, month_spine, spine, unpack_days
 from kerbside.session import temporary_settings
 from tests.brute_force import groups_of, linked_groups
 from tests.builders import bag, rows
@@ -69,24 +69,32 @@ def test_periods_exclude_their_end(spark, last_day, days):
     )
 
 
+@pytest.mark.parametrize("end", [date(2023, 12, 30), date(2024, 1, 1), date(2024, 3, 2)])
+def test_a_month_spine_unpacks_to_the_plain_spine(spark, end):
+    period, entities = Period(date(2023, 12, 30), end), spark.range(3)
+    days = unpack_days(month_spine(entities, period), period, ["id"], "day")
+    assert rows(days, "id", "day") == rows(spine(entities, period, "day"))
+
+
 @pytest.mark.parametrize("keep_unmatched", [False, True])
 def test_tiled_join_equals_a_plain_join(spark, keep_unmatched):
     left_keys = ["both"] * 20 + ["left"] * 9 + ["only left"] * 9 + ["right", "few", None] * 2
     right_keys = ["both"] * 15 + ["right"] * 9 + ["only right"] * 9 + ["left", "few"] + [None] * 9
-    left = spark.createDataFrame([(k, n // 2) for n, k in enumerate(left_keys)], "k string, a int")
-    right = spark.createDataFrame([(k, n // 5) for n, k in enumerate(right_keys)], "k string, b int")
+    left = spark.createDataFrame([(k, n // 2) for n, k in enumerate(left_keys)], ["k", "a"])
+    right = spark.createDataFrame([(k, n // 5) for n, k in enumerate(right_keys)], ["k", "b"])
     plain = left.join(right, "k", "left" if keep_unmatched else "inner")
     assert rows(tiled_join(left, right, ["k"], keep_unmatched, rows_per_slice=4)) == rows(plain)
 
 
 def test_standings_across_many_ranges(spark):
     chance = random.Random(1)
-    values = [(chance.choice(["big", "big", "small", None]), chance.randrange(80)) for _ in range(400)]
+    groups = chance.choices(["big", "big", "small", None], k=400)
+    values = [(group, chance.randrange(80)) for group in groups]
     with temporary_settings(spark, MANY_TASKS):
         found = rows(standings(spark.createDataFrame(values, "g string, v int"), ["g"], ["v"]))
     assert found == Counter(
-        (group, value, sum(g == group and v < value for g, v in values), values.count((group, value)))
-        for group, value in values
+        (*row, sum(g == row[0] and v < row[1] for g, v in values), values.count(row))
+        for row in values
     )
 
 

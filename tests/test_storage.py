@@ -9,7 +9,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -35,13 +35,12 @@ def test_every_mix_of_special_characters_survives_csv(spark):
     assert_survives_csv(spark, [("".join(text), 0.1) for text in product(specials, repeat=3)])
 
 
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(
-    st.lists(
-        st.tuples(st.none() | st.text(), st.none() | st.floats(allow_nan=False, allow_infinity=False)),
-        min_size=30,
-    )
-)
+FINITE = st.floats(allow_nan=False, allow_infinity=False)
+TOO_SLOW = HealthCheck.too_slow
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[TOO_SLOW])
+@given(st.lists(st.tuples(st.none() | st.text(), st.none() | FINITE), min_size=30))
 def test_any_text_and_number_survives_csv(spark, values):
     assert_survives_csv(spark, values)
 

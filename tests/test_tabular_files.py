@@ -31,7 +31,8 @@ def test_workbook_cells():
 
 
 def test_workbook_dates_from_1904():
-    payload = workbook('<row><c s="1"><v>1.5</v></c></row>', properties='<workbookPr date1904="1"/>')
+    from_1904 = '<workbookPr date1904="1"/>'
+    payload = workbook('<row><c s="1"><v>1.5</v></c></row>', properties=from_1904)
     assert list(Workbook(payload).first_sheet()) == [["1904-01-02 12:00:00"]]
 
 
@@ -73,8 +74,8 @@ def test_types_are_inferred_from_all_values(spark):
     }
     lines = [columns, *zip(*[values for values, _, _ in columns.values()])]
     payload = "\n".join(map(",".join, lines)).encode("utf-8-sig")
-    found = csv_folder.infer_columns(spark.createDataFrame([(7, payload)], "id int, payload binary"))
-    assert rows(found) == Counter(
+    files = spark.createDataFrame([(7, payload)], "id int, payload binary")
+    assert rows(csv_folder.infer_columns(files)) == Counter(
         (7, number, name, *column[1:]) for number, (name, column) in enumerate(columns.items(), 1)
     )
 

@@ -9,7 +9,8 @@ from tests.builders import bag, records, rows, table
 
 
 def test_a_late_old_load_does_not_undo_a_revision(spark, warehouse):
-    columns, july, august = "datetime concelho temperatura_c loaded_on", date(2025, 7, 2), date(2025, 8, 2)
+    columns = "datetime concelho temperatura_c loaded_on"
+    july, august = date(2025, 7, 2), date(2025, 8, 2)
     loads = {
         "old": records(
             columns,
@@ -18,7 +19,9 @@ def test_a_late_old_load_does_not_undo_a_revision(spark, warehouse):
             ("2025-06-01 00:00:00", "SERTA", -1.0, july),
             ("soon", "Sertã", 1.0, july),
         ),
-        "new": records(columns, ("2025-07-01T00:00", "sertã", None, august), ("x", None, 1.0, august)),
+        "new": records(
+            columns, ("2025-07-01T00:00", "sertã", None, august), ("x", None, 1.0, august)
+        ),
     }
     for name in ("new", "old", "old"):
         incremental.upsert_weather(warehouse, table(spark, "weather_hours", *loads[name]), name)
@@ -27,8 +30,8 @@ def test_a_late_old_load_does_not_undo_a_revision(spark, warehouse):
     assert rows(stored, "concelho_norm", "hour_start", "temperatura_c", "loaded_on") == bag(
         ("serta", datetime(2025, 7, 1), None, august), ("serta", datetime(2025, 6, 1), -1.0, july)
     )
-    quarantine = warehouse.read(incremental.REJECTED_WEATHER)
-    assert rows(quarantine, "load_id", "reason") == bag(("old", "bad_time"), ("new", "no_municipality"))
+    quarantine = rows(warehouse.read(incremental.REJECTED_WEATHER), "load_id", "reason")
+    assert quarantine == bag(("old", "bad_time"), ("new", "no_municipality"))
 
 
 def test_syncing_a_layer_again_changes_nothing(spark, warehouse):
