@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions.geo import distance_m, mercator_to_degrees
 from kerbside.functions.text import classify
 from kerbside.operators.ranking import number_runs
 from kerbside.operators.relational import last_per_key
+from kerbside.operators.spatial import PLACE, located
 from kerbside.storage.tables import Tables
 from kerbside.storage.warehouse import Warehouse
 
@@ -53,6 +55,24 @@ def site_history(editions: DataFrame) -> DataFrame:
     )
 
 
+def relocations(history: DataFrame) -> DataFrame:
+    """Each version of a site that stands elsewhere than its last version with a known place."""
+    degrees = mercator_to_degrees(F.col("x"), F.col("y"))
+    in_time = Window.partitionBy("cod_sig").orderBy("version_no")
+    moved = distance_m(*[F.lag(name).over(in_time) for name in PLACE], *map(F.col, PLACE))
+    return (
+        located(history.withColumns(dict(zip(PLACE, degrees))))
+        .select(
+            "cod_sig",
+            F.col("valid_from").alias("moved_by"),
+            F.lag("top_mod_1").over(in_time).alias("from_street"),
+            F.col("top_mod_1").alias("to_street"),
+            moved.alias("distance_m"),
+        )
+        .filter(F.col("distance_m") > 0)
+    )
+
+
 def site_changes(stored: DataFrame, layer: DataFrame) -> DataFrame:
     """Per site code, the ``change_kind`` that turns the stored sites into those of a layer."""
     old, new = F.col("old"), F.col("new")
@@ -84,6 +104,11 @@ def council_point_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).replace(SITE_HISTORY, history)
 
 
+def site_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recycling sites that moved between two editions, and how far."""
+    return relocations(site_history(Tables(spark, data_dir)["point_editions"]))
+
+
 def council_layer_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the last edition's sites, sync them with the current layer and report each action."""
     tables, warehouse = Tables(spark, data_dir), Warehouse.scratch(spark)

@@ -18,6 +18,7 @@ from kerbside.sources.weather import FIRST_YEAR, LAST_YEAR
 from kerbside.storage.tables import Tables
 
 WEATHER_PERIOD = Period(date(FIRST_YEAR, 1, 1), date(LAST_YEAR + 1, 1, 1))
+DELAY_DAYS = (1, 7, 30)
 HOURS_PER_DAY = 24
 WHOLE_DAY = 2**HOURS_PER_DAY - 1
 
@@ -66,6 +67,19 @@ def reconcile_incidents(
     return sum_by(fates, ["load_month", "fate"], ["row_count", "fact_complaints"])
 
 
+def landing_delays(landed: DataFrame) -> DataFrame:
+    """Per month of filing, the share of complaints that had landed within 1, 7 and 30 days."""
+    filed = landed.dropna(subset="tipo").select(to_day(F.col("dt_registo")), "loaded_on")
+    delay = F.datediff("loaded_on", "day")
+    shares = [F.avg((delay <= days).cast("int")).alias(f"within_{days}") for days in DELAY_DAYS]
+    return (
+        evaluate_once(filed.toDF("day", "loaded_on"))
+        .dropna()
+        .groupBy(month_start("day").alias("month_start"))
+        .agg(F.count("*").alias("complaints"), *shares, F.max(delay).alias("longest_delay_days"))
+    )
+
+
 def find_weather_gaps(
     parishes: DataFrame, readings: DataFrame, period: Period = WEATHER_PERIOD
 ) -> DataFrame:
@@ -158,6 +172,11 @@ def incident_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_incidents(tables["incidents"], Silver(tables).geography)
 
 
+def complaint_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late complaints arrive, and so for how long a day's count is still provisional."""
+    return landing_delays(Tables(spark, data_dir)["incidents"])
+
+
 def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours to fetch again for each municipality."""
     tables = Tables(spark, data_dir)

@@ -119,6 +119,17 @@ def resolve_aliases(landed: TableSource) -> DataFrame:
     return zero_fill(aliases.join(proposals, "alias_key", "left"), ["candidates"])
 
 
+def recoverable_rows(landed: TableSource) -> DataFrame:
+    """Per official key and source, the unmatched rows whose alias has no other candidate."""
+    certain = resolve_aliases(landed).filter(F.col("candidates") == 1)
+    return (
+        find_unmatched(landed)
+        .join(certain.select(F.col("alias_key").alias("name_key"), "official_key"), "name_key")
+        .groupBy("official_key", "source_table")
+        .agg(F.count("*").alias("aliases"), F.sum("row_count").alias("recoverable_rows"))
+    )
+
+
 def sql_parish_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a parish name with its key, found by the function that SQL users call."""
     tables = Tables(spark, data_dir)
@@ -143,6 +154,11 @@ def parish_alias_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_aliases(Tables(spark, data_dir))
 
 
+def alias_recoverable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complaints and points that each parish would gain if its sure aliases were accepted."""
+    return recoverable_rows(Tables(spark, data_dir))
+
+
 def _spelling_key() -> Column:
     return normalize_text("spelling")
 

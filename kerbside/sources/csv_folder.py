@@ -30,9 +30,9 @@ def csv_downloads(downloads: DataFrame) -> DataFrame:
 
 
 def write_payloads(files: DataFrame, id_column: str, uri: str) -> None:
-    """Store each text ``payload``, byte for byte plus a line end, under ``<id_column>=<id>/``."""
+    """Fill a new folder with each ``payload``, plus a line end, under ``<id_column>=<id>/``."""
     as_text = files.select(id_column, F.col("payload").cast("string"))
-    as_text.write.mode("overwrite").partitionBy(id_column).text(uri)
+    as_text.write.partitionBy(id_column).text(uri)
 
 
 def read_csv_folder(spark: SparkSession, uri: str, schema: StructType) -> Extract:
