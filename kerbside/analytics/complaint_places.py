@@ -14,10 +14,9 @@ from kerbside.operators.relational import count_by, evaluate_once, union_all, ze
 from kerbside.operators.spatial import PLACE, chain_within, located, nearest_within, totals_within
 from kerbside.plans.gold import point_capacity
 from kerbside.plans.silver import Silver
+from kerbside.schemas import PARISH
 from kerbside.session import run_together
-from kerbside.storage.scratch import materialize
-
-PARISH = "freguesia_join_key"
+from kerbside.storage.scratch import materialize, write_out
 
 WALKING_DISTANCE_M = 300
 HOTSPOT_RADIUS_M = 250
@@ -93,7 +92,7 @@ def propose_points(
 
     proposals = []
     for pick_no in range(1, picks + 1):
-        unserved = materialize(unserved)
+        unserved = write_out(unserved)
         reach = totals_within(unserved, unserved, radius_m, gains, scope=[PARISH])
         best = F.min_by(F.struct(*PLACE, *gains), best_first).alias("pick")
         picked = materialize(reach.groupBy(PARISH).agg(best))

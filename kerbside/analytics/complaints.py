@@ -16,11 +16,10 @@ from kerbside.operators.ranking import number_runs, standings, top_per_group
 from kerbside.operators.relational import count_by, evaluate_once, sum_by
 from kerbside.plans import gold, silver
 from kerbside.plans.silver import Silver
+from kerbside.schemas import PARISH
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Tables
 
-PARISH = "freguesia_join_key"
-
 # A spike has this many complaints or more, and over this multiple of the mean of the days before,
 # of which enough must have had complaints for the mean to say something.
 BASELINE_DAYS = 28

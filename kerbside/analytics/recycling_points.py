@@ -10,12 +10,11 @@ from kerbside.functions.text import normalize_text
 from kerbside.operators.relational import count_by, sum_by, zero_fill
 from kerbside.operators.spatial import PLACE, chain_within, located, nearest_within
 from kerbside.plans.silver import community_points
+from kerbside.schemas import PARISH
 from kerbside.session import run_together
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Tables, TableSource
 
-PARISH = "freguesia_join_key"
-
 SAME_POINT_M = 50
 SAME_SITE_M = 25
 SAME_PARISH_M = 1_000

@@ -13,10 +13,11 @@ from kerbside.operators.relational import count_by, evaluate_once, zero_fill
 from kerbside.plans import silver
 from kerbside.plans.gold import filing_day
 from kerbside.plans.silver import Silver
+from kerbside.schemas import PARISH
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Tables
 
-ROUTE, PARISH = "id_circuito", "freguesia_join_key"
+ROUTE = "id_circuito"
 
 
 def describe_containers(containers: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from kerbside.functions.dates import month_start, to_day
 from kerbside.functions.text import normalize_text
 from kerbside.operators.relational import evaluate_once
-from kerbside.plans.gold import DAY
 from kerbside.plans.silver import Silver
+from kerbside.schemas import DAY
 from kerbside.storage.tables import Tables
 
 # Theta sketches keep 2^14 hashes: exact up to that many values, and about 0.8% off beyond.

@@ -12,11 +12,11 @@ from kerbside.operators.ranking import number_runs
 from kerbside.operators.relational import count_by, evaluate_once, sum_by, zero_fill
 from kerbside.operators.spine import Period, spine
 from kerbside.plans import gold, silver
-from kerbside.plans.gold import DAY, REPORTING_PERIOD
+from kerbside.plans.gold import REPORTING_PERIOD
 from kerbside.plans.silver import Silver
+from kerbside.schemas import DAY, MUNICIPALITY, PARISH
 from kerbside.storage.scratch import materialize
 
-MUNICIPALITY, PARISH = "concelho_norm", "freguesia_join_key"
 TEMPERATURE, RAIN = "temp_media", "precipitacao_total_mm"
 
 HEAVY_RAIN_MM = 10

@@ -9,11 +9,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.catalogue import all_queries
+from kerbside.functions.text import register_functions
 from kerbside.operators.spine import Period
 from kerbside.plans import gold, landing, live, refresh, silver
 from kerbside.session import build_session, object_store_settings
 from kerbside.sources.fetch import Pacing
 from kerbside.storage.tables import Tables
+from kerbside.storage.warehouse import Warehouse
 
 MOST_ROWS_SHOWN = 50
 
@@ -27,6 +30,10 @@ OPTIONS = {
     "allow-failures": dict(action="store_true", help="land what there is if requests failed"),
     "min-pause": dict(type=float, default=Pacing.min_pause, help="seconds between two calls"),
     "connections": dict(type=int, default=Pacing.connections, help="tasks that call at once"),
+    "statement": dict(required=True, help="one SQL statement"),
+    "name": dict(required=True, help="name of the query, as listed in the README"),
+    "tables": dict(required=True, help="folder of the input tables"),
+    "output": dict(help="new folder to write the whole result to, as Parquet"),
 }
 
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -78,6 +85,28 @@ def _daily(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return refresh.output_summary(warehouse)
 
 
+def _sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Run SQL on the silver and gold tables, with normalizar_texto at hand."""
+    register_functions(spark)
+    Warehouse(spark, given.warehouse).create_views(refresh.OUTPUTS)
+    return _saved(spark.sql(given.statement), given.output)
+
+
+def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Run one of the ready-made queries."""
+    queries = all_queries()
+    if given.name not in queries:
+        raise SystemExit(f"no query {given.name!r}; choose from {', '.join(sorted(queries))}")
+    return _saved(queries[given.name](spark, given.tables), given.output)
+
+
+def _saved(result: DataFrame, uri: str | None) -> DataFrame:
+    if uri is None:
+        return result
+    result.write.parquet(uri)
+    return result.sparkSession.read.parquet(uri)
+
+
 COMMANDS: dict[str, tuple[Job, str]] = {
     "fetch": (_fetch, "replies min-pause connections"),
     "land": (_land, "replies bronze allow-failures"),
@@ -85,6 +114,8 @@ COMMANDS: dict[str, tuple[Job, str]] = {
     "gold": (_gold, "warehouse start end"),
     "refresh": (_refresh, "bronze warehouse start end run-id"),
     "daily": (_daily, "replies bronze warehouse start end run-id allow-failures"),
+    "sql": (_sql, "warehouse statement output"),
+    "query": (_query, "name tables output"),
 }
 
 

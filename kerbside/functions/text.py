@@ -104,6 +104,11 @@ def truthy(*answers: Column | str) -> Column:
     return F.lower(F.coalesce(*answers, F.lit(""))).isin(*AFFIRMATIVE_ANSWERS)
 
 
+def to_key(code: Column | str) -> Column:
+    """A code as the exact text that it is joined by, even if it was read as a number."""
+    return _column(code).cast("string")
+
+
 def empty_as_null(text: Column | str) -> Column:
     """The text, or null if it is empty."""
     return F.nullif(text, F.lit(""))

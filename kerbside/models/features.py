@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.analytics.weather_effects import RAIN, TEMPERATURE
 from kerbside.functions.dates import weekday_no
 from kerbside.operators.spine import Period
-from kerbside.plans.gold import DAY
+from kerbside.schemas import DAY
 
 HELD_OUT = Period(date(2025, 12, 1), date(2025, 12, 31))
 

@@ -7,11 +7,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.analytics.weather_effects import MUNICIPALITY, daily_series
+from kerbside.analytics.weather_effects import daily_series
 from kerbside.models.features import DECIMALS, HELD_OUT, day_features, days_before
 from kerbside.operators.spine import Period
-from kerbside.plans.gold import DAY
 from kerbside.plans.silver import Silver
+from kerbside.schemas import DAY, MUNICIPALITY
 from kerbside.storage.scratch import materialize
 from kerbside.storage.warehouse import Warehouse
 

@@ -7,13 +7,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.analytics.weather_effects import MUNICIPALITY, PARISH, RAIN, TEMPERATURE
+from kerbside.analytics.weather_effects import RAIN, TEMPERATURE
 from kerbside.models.features import DECIMALS, HELD_OUT, day_features, days_before
 from kerbside.operators.relational import zero_fill
 from kerbside.operators.spine import Period, spine
 from kerbside.plans import gold, silver
-from kerbside.plans.gold import DAY
 from kerbside.plans.silver import Silver
+from kerbside.schemas import DAY, MUNICIPALITY, PARISH
 from kerbside.storage.scratch import materialize
 from kerbside.storage.warehouse import Warehouse
 

@@ -11,14 +11,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.analytics.weather_effects import (
-    MUNICIPALITY,
-    RAIN,
-    TEMPERATURE,
-    municipal_daily_series,
-)
+from kerbside.analytics.weather_effects import RAIN, TEMPERATURE, municipal_daily_series
 from kerbside.functions.statistics import varies
 from kerbside.operators.relational import literal_rows
+from kerbside.schemas import MUNICIPALITY
 from kerbside.storage.scratch import materialize
 
 WEEKEND, OUTCOME = "is_fim_de_semana", "complaints"

@@ -14,10 +14,10 @@ from kerbside.functions.statistics import varies
 from kerbside.operators.relational import count_by, evaluate_once
 from kerbside.plans import silver
 from kerbside.plans.silver import Silver
+from kerbside.schemas import PARISH
 from kerbside.session import run_together
 from kerbside.storage.scratch import materialize
 
-PARISH = "freguesia_join_key"
 PROFILE = ["complaints", "share_recolha", "share_pragas"]
 
 SEGMENTS = 4

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.session import ship_to_executors
-from kerbside.storage.scratch import materialize
+from kerbside.storage.scratch import materialize, write_out
 
 ship_to_executors(__name__)
 
@@ -31,11 +31,11 @@ def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDE
     ``edges`` has the non-null columns ``source`` and ``target``, both numbers or both text;
     direction and repeats don't matter. A component is named by an arbitrary one of its vertices.
     """
-    edges = materialize(_simplify(edges))
+    edges = write_out(_simplify(edges))
     merges = []
     for seed in count():
         merges.append(materialize(_choose_representatives(edges, seed)))
-        edges = materialize(_simplify(_contract(edges, merges[-1])))
+        edges = write_out(_simplify(_contract(edges, merges[-1])))
         remaining = edges.count()
         if remaining <= small_remainder:
             break

@@ -27,7 +27,7 @@ from kerbside.functions.geo import EARTH_RADIUS_M, cartesian, distance_m, is_usa
 from kerbside.operators.components import connected_components
 from kerbside.operators.joins import lookup_or_none
 from kerbside.operators.relational import count_by, spread, sum_by, union_all
-from kerbside.storage.scratch import materialize
+from kerbside.storage.scratch import materialize, write_out
 
 PLACE = ("latitude", "longitude")
 AXES = ("x", "y", "z")
@@ -174,7 +174,7 @@ class _Search:
             if whole is not None:
                 yield whole
             undecided = undecided.select(*frontier.columns, is_small.alias("is_small"))
-            undecided = materialize(spread(undecided))
+            undecided = write_out(spread(undecided))
             yield self._compare(undecided.filter("is_small"), targets)
 
             to_cut = undecided.filter(~F.col("is_small")).drop("is_small")
@@ -182,8 +182,8 @@ class _Search:
                 return
             boxes = cells.filter(~is_small).select(*self.cell, *BOX)
             part = _part_of_box().alias("part")
-            cut = materialize(targets.join(boxes, self.cell).select(*targets.columns, part))
-            parts = materialize(cut.select(*self.cell, "part").distinct())
+            cut = write_out(targets.join(boxes, self.cell).select(*targets.columns, part))
+            parts = cut.select(*self.cell, "part").distinct()
             frontier, targets = _into_parts(to_cut.join(parts, self.cell)), _into_parts(cut)
 
     def _compare(self, frontier: DataFrame, targets: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from kerbside.operators.spine import (
 )
 from kerbside.plans import silver
 from kerbside.plans.silver import Silver
+from kerbside.schemas import DAY
 from kerbside.session import run_together
 from kerbside.storage.tables import Tables, TableSource
 from kerbside.storage.warehouse import Warehouse
@@ -34,8 +35,6 @@ CALENDAR = "gold_dim_calendario"
 FACT = "gold_fact_analise_diaria"
 EXPORT = "export"
 
-DAY = "data_referencia"
-
 # The days that reports cover. The end is excluded, so the last one is 30 December 2025.
 REPORTING_PERIOD = Period(date(2023, 1, 1), date(2025, 12, 31))
 
@@ -225,13 +224,10 @@ def store_gold(warehouse: Warehouse, period: Period = REPORTING_PERIOD) -> None:
     spark = warehouse.spark
 
     def publish_fact() -> None:
-        fact = daily_analysis(
-            warehouse.read(silver.GEOGRAPHY),
-            warehouse.read(silver.INCIDENTS),
-            capacity_by_parish(warehouse.read(silver.COUNCIL_POINTS)),
-            warehouse.read(silver.WEATHER),
-            period,
+        geography, incidents, points, weather = warehouse.read_all(
+            [silver.GEOGRAPHY, silver.INCIDENTS, silver.COUNCIL_POINTS, silver.WEATHER]
         )
+        fact = daily_analysis(geography, incidents, capacity_by_parish(points), weather, period)
         export_parquet(store_fact(warehouse, fact), warehouse.path(EXPORT))
 
     run_together(spark, publish_fact, lambda: warehouse.replace(CALENDAR, calendar(spark, period)))

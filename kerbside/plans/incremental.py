@@ -12,8 +12,9 @@ from kerbside.functions.dates import to_local_timestamp
 from kerbside.functions.text import normalize_text
 from kerbside.operators.relational import last_per_key, split_valid
 from kerbside.plans import gold, silver
-from kerbside.plans.gold import COMPLAINT_MEASURES, DAY, FACT, FACT_COLUMNS, FACT_SCHEMA
+from kerbside.plans.gold import COMPLAINT_MEASURES, FACT, FACT_COLUMNS, FACT_SCHEMA
 from kerbside.plans.silver import Silver
+from kerbside.schemas import DAY
 from kerbside.session import run_together
 from kerbside.storage.tables import Tables
 from kerbside.storage.warehouse import Warehouse, months_in

@@ -20,6 +20,7 @@ from kerbside.functions.text import (
     keyword_flag,
     normalize_text,
     register_functions,
+    to_key,
     trim_spaces,
     truthy,
 )
@@ -81,13 +82,17 @@ def population_by_area(census: DataFrame) -> DataFrame:
     return census_totals(census).groupBy("geocod").agg(total.alias("populacao_total"))
 
 
+def attach_population(parishes: DataFrame, population: DataFrame) -> DataFrame:
+    """The parishes whose municipality is a census area, with that area's ``populacao_total``."""
+    return parishes.join(population, to_key("codigoine") == to_key("geocod"))
+
+
 def geography(parishes: DataFrame, census: DataFrame) -> DataFrame:
     """The parishes whose municipality has a census total, each with its name key.
 
     ``populacao_residente_distrito`` is, despite its name, the population of the municipality.
     """
-    population = population_by_area(census).withColumnRenamed("geocod", "codigoine")
-    return parishes.join(population, "codigoine").select(
+    return attach_population(parishes, population_by_area(census)).select(
         "codigoine",
         "distrito",
         "concelho",
@@ -130,11 +135,12 @@ def incidents(landed: DataFrame) -> DataFrame:
 def attach_containers(points: DataFrame, containers: DataFrame) -> DataFrame:
     """Each point once per container row with its site code, or once with nulls if it has none."""
     at_site = containers.select(
-        "cod_sig",
+        to_key("cod_sig").alias("cod_sig"),
         F.col("objectid").alias("container_id"),
         "contentor_total_litros",
         "contentor_residuo",
     )
+    points = points.withColumn("cod_sig", to_key("cod_sig"))
     return tiled_join(points, at_site, ["cod_sig"], keep_unmatched=True)
 
 

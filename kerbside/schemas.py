@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 TEXT, WHOLE, REAL = T.StringType(), T.LongType(), T.DoubleType()
-DAY, LOCAL_TIME, STATUS = T.DateType(), T.TimestampNTZType(), T.IntegerType()
+DATE, LOCAL_TIME, STATUS = T.DateType(), T.TimestampNTZType(), T.IntegerType()
+
+# The keys that conformed tables are joined by: the day, and the name keys of the two places.
+DAY, MUNICIPALITY, PARISH = "data_referencia", "concelho_norm", "freguesia_join_key"
 
 
 def schema(**columns: T.DataType) -> T.StructType:
@@ -41,7 +44,7 @@ INCIDENTS = schema(
     latitude_subseccao=REAL,
     longitude_subseccao=REAL,
     freguesia=TEXT,
-    loaded_on=DAY,
+    loaded_on=DATE,
 )
 
 WEATHER_HOURS = schema(
@@ -51,7 +54,7 @@ WEATHER_HOURS = schema(
     vento_kmh=REAL,
     umidade_relativa=WHOLE,
     concelho=TEXT,
-    loaded_on=DAY,
+    loaded_on=DATE,
 )
 
 COUNCIL_POINTS = schema(
@@ -70,7 +73,7 @@ COUNCIL_POINTS = schema(
 )
 
 POINT_EDITIONS = schema(
-    edition=DAY,
+    edition=DATE,
     objectid=WHOLE,
     cod_sig=TEXT,
     tprs_desc=TEXT,

@@ -23,7 +23,7 @@ from kerbside import __version__, schemas
 from kerbside.operators.ranking import top_per_group
 from kerbside.operators.relational import conform, join_null_safe
 from kerbside.schemas import LOCAL_TIME, STATUS, TEXT, WHOLE
-from kerbside.session import parallelism, ship_to_executors
+from kerbside.session import ship_to_executors
 from kerbside.sources.replies import REQUEST
 from kerbside.storage.tables import Tables
 from kerbside.storage.warehouse import Warehouse
@@ -132,7 +132,7 @@ def fetch(
     schema = StructType([*requests.schema, *FETCHED])
     briefed = transport.brief(requests) if transport.brief else requests
     caller = _Caller(transport.call, {**HEADERS, **(headers or {})}, pacing)
-    tasks = pacing.connections or parallelism(requests.sparkSession)
+    tasks = pacing.connections or requests.sparkSession.sparkContext.defaultParallelism
     work = partial(caller.answer_batches, schema=to_arrow_schema(schema))
     return briefed.repartition(tasks).mapInArrow(work, schema)
 

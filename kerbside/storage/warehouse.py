@@ -49,6 +49,16 @@ class Warehouse:
         stored = self._scan(name, schema)
         return stored.drop(MONTH, *[column for column in stored.columns if column.startswith("_")])
 
+    def read_all(self, names: Sequence[str]) -> list[DataFrame]:
+        """Several stored tables, whose files are listed side by side."""
+        return run_together(self.spark, *[partial(self.read, name) for name in names])
+
+    def create_views(self, names: Sequence[str]) -> None:
+        """Let SQL in this session query those of the tables that an earlier one has stored."""
+        stored = [name for name in names if self.exists(name)]
+        for name, rows in zip(stored, self.read_all(stored)):
+            rows.createOrReplaceTempView(name)
+
     def replace(self, name: str, rows: DataFrame, monthly_by: Column | None = None) -> DataFrame:
         """Replace a table and return it as stored.
 

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions.text import normalize_text
 from kerbside.operators.relational import evaluate_once, union_all
 from kerbside.plans import silver
-from kerbside.plans.gold import DAY, filing_day
+from kerbside.plans.gold import filing_day
 from kerbside.plans.incremental import split_into_loads
 from kerbside.plans.silver import Silver
+from kerbside.schemas import DAY
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Tables
 from kerbside.storage.warehouse import overwrite_by

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions.dates import to_day
 from kerbside.functions.text import normalize_text
 from kerbside.operators.relational import evaluate_once, last_per_key
-from kerbside.plans.gold import DAY, daily_weather_measures
+from kerbside.plans.gold import daily_weather_measures
 from kerbside.plans.incremental import WEATHER_MEASURES, split_into_loads
+from kerbside.schemas import DAY
 from kerbside.sources.replies import rejected, reply_problem
 from kerbside.sources.weather import flatten_hourly, parse_hourly
 from kerbside.storage.tables import Tables

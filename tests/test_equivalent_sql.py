@@ -7,8 +7,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from kerbside.catalogue import all_queries
 from kerbside.equivalent_sql import equivalent_sql, statements
-from tests.catalogue import all_queries
 from tests.comparison import assert_same_rows, run_sql
 
 STATEMENTS = statements()

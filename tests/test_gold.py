@@ -92,6 +92,17 @@ def test_the_command_line_runs_a_refresh(example, bronze, warehouse, capsys):
     assert exported(warehouse) == EXAMPLE_FACT
     assert gold.FACT in capsys.readouterr().out
 
+    warehouse.spark.catalog.dropTempView(gold.FACT)
+    busiest = f"SELECT max_by(normalizar_texto(freguesia), total_queixas_diarias) FROM {gold.FACT}"
+    cli.main(["sql", "--warehouse", warehouse.root, "--statement", busiest])
+    assert "belem" in capsys.readouterr().out
+
+
+def test_the_command_line_saves_a_query(spark, example, tmp_path):
+    output = str(tmp_path / "capacity")
+    cli.main(["query", "--name", "parish_capacity", "--tables", example.folder, "--output", output])
+    assert rows(spark.read.parquet(output)) == bag(("belem", 3, 380), ("s.vicente", 1, 0))
+
 
 def test_a_failed_task_is_retried_once_and_a_restart_skips_finished_ones(warehouse):
     calls, failures_left = [], {"first": 1, "second": 2, "third": 0}

@@ -6,7 +6,7 @@ from collections import Counter
 
 from kerbside import schemas
 from kerbside.sources import csv_folder
-from kerbside.sources.tabular import read_tabular_files
+from kerbside.sources.tabular import RECORDS_PER_CHUNK, read_tabular_files
 from kerbside.sources.workbook import Workbook
 from tests.brute_force import csv_table, incident_rows
 from tests.builders import bag, read_records, rows, workbook
@@ -61,6 +61,15 @@ def test_each_file_is_bound_by_its_own_header(spark):
     assert rows(unreadable, "file") == bag(("latin",), ("cut",), ("bad xml",), ("absent",))
 
 
+def test_a_long_file_is_numbered_through_and_void_if_its_end_is_damaged(spark):
+    count = 2 * RECORDS_PER_CHUNK + 1
+    payload = "\n".join(["lat", *map(str, range(1, count + 1))]).encode()
+    files = [("whole", payload, False), ("damaged", payload + b"\xe9", False)]
+    frame = spark.createDataFrame(files, "file string, payload binary, is_workbook boolean")
+    found = rows(read_tabular_files(frame, COLUMNS).rows, "file", "row_no", "lat")
+    assert found == Counter(("whole", number, number) for number in range(1, count + 1))
+
+
 def test_types_are_inferred_from_all_values(spark):
     columns = {
         "Whole": (["-1", "0", ""], 2, "bigint"),
