@@ -115,14 +115,16 @@ def fill_from_lookup(
     return rows.join(answers, on, "left").withColumn(column, filled).select(rows.columns)
 
 
-def evaluate_once(rows: DataFrame) -> DataFrame:
-    """The same rows, with their columns computed before any later filter.
+def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with the given columns (by default all) computed before any later filter.
 
     Spark moves a filter below a projection by copying the projected expression into it, also for
     the null checks it derives from joins. That would parse each date or JSON body several times.
     A one-row generator costs next to nothing, and filters do not pass through it.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    columns = columns or rows.columns
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
 
 
 def spread(rows: DataFrame) -> DataFrame:

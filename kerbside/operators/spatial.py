@@ -152,7 +152,7 @@ class _Search:
         No target is reported twice for a probe. Only single targets have a ``distance_m``.
         """
         wanted = [*probes.columns, *targets.drop(*self.scope, *PLACE).columns, "distance_m"]
-        targets = materialize(_targets_by_cube(targets, 2 * self.reach))
+        targets = materialize(_targets_by_cube(targets, self.reach))
         frontier = _probes_by_cube(spread(probes.distinct()), self.reach)
 
         sizes = count_by(targets, self.cell, "members")
@@ -216,17 +216,21 @@ def _length(offsets: Sequence[Column]) -> Column:
     return F.sqrt(reduce(add, (offset * offset for offset in offsets)))
 
 
-def _targets_by_cube(targets: DataFrame, side: float) -> DataFrame:
+def _cube_no(coordinate: Column, reach: float) -> Column:
+    """Cubes are a little over two reaches wide, so no reach spans three of them along an axis."""
+    return F.floor(coordinate / (2 * (reach + SLACK_M)))
+
+
+def _targets_by_cube(targets: DataFrame, reach: float) -> DataFrame:
     """Cells are hashes. If two cubes share one, the cell grows but every result stays exact."""
     placed = targets.withColumns(dict(zip(AXES, _position())))
-    cube = F.xxhash64(*[F.floor(F.col(axis) / side) for axis in AXES])
+    cube = F.xxhash64(*[_cube_no(F.col(axis), reach) for axis in AXES])
     renamed = {name: f"target_{name}" for name in (*PLACE, *AXES)}
     return placed.withColumn("cell", cube).withColumnsRenamed(renamed)
 
 
 def _probes_by_cube(probes: DataFrame, reach: float) -> DataFrame:
-    side = 2 * reach
-    ends = [[F.floor((F.col(axis) + step) / side) for step in (-reach, reach)] for axis in AXES]
+    ends = [[_cube_no(F.col(axis) + step, reach) for step in (-reach, reach)] for axis in AXES]
     cubes = F.array_distinct(F.array(*[F.xxhash64(*corner) for corner in product(*ends)]))
     return probes.withColumns(dict(zip(AXES, _position()))).withColumn("cell", F.explode(cubes))
 

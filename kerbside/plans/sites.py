@@ -91,10 +91,11 @@ def sync_sites(warehouse: Warehouse, layer: DataFrame) -> DataFrame:
 
     The actions are stored first and then applied, so they remain as the record of this sync.
     """
-    stored = warehouse.read(SITES) if warehouse.exists(SITES) else layer.limit(0)
+    is_new, kind = not warehouse.exists(SITES), F.col("change_kind")
+    stored = layer.limit(0) if is_new else warehouse.read(SITES)
     changes = warehouse.replace(SITE_CHANGES, site_changes(stored, layer))
-    remaining = changes.filter(F.col("change_kind") != "delete").drop("change_kind")
-    warehouse.replace(SITES, remaining)
+    if is_new or not changes.filter(kind != "keep").isEmpty():
+        warehouse.replace(SITES, changes.filter(kind != "delete").drop(kind))
     return changes
 
 

@@ -12,6 +12,7 @@ from kerbside.operators.joins import tiled_join
 from kerbside.operators.relational import (
     count_by,
     evaluate_once,
+    spread,
     sum_by,
     union_all,
     without_keys,
@@ -21,7 +22,7 @@ from kerbside.operators.spine import Period
 from kerbside.plans import silver
 from kerbside.plans.gold import REPORTING_PERIOD, filing_day
 from kerbside.plans.silver import Silver
-from kerbside.storage.scratch import materialize
+from kerbside.storage.scratch import write_out
 from kerbside.storage.tables import Tables, TableSource
 
 # The column that names the parish in each landed table.
@@ -97,28 +98,72 @@ def resolve_aliases(landed: TableSource) -> DataFrame:
     """For each name key that is not official, the shortest official key it may abbreviate.
 
     An official key is a candidate if it has the alias's first letter and last five letters, and
-    all the alias's letters in order. The first two conditions are the key of an equi-join, so an
-    alias is only ever compared with names that start and end like it.
+    all the alias's letters in order. Only the letters a to z count.
     """
     official = _official_keys(landed["parishes"])
     spellings = count_spellings(landed, ["incidents", "council_points"]).dropna()
     used = sum_by(spellings, [_spelling_key().alias("alias_key")], ["row_count"])
-    aliases = materialize(without_keys(used, official.toDF("alias_key")))
+    aliases = write_out(without_keys(used, official.toDF("alias_key")))
 
-    # Each step skips to the next wanted letter and never gives any back, so matching is linear.
-    in_order = F.concat(F.lit("^"), F.regexp_replace(_letters("alias_key"), ".", "[^$0]*+$0"))
-    short = _with_ends(aliases.select("alias_key", in_order.alias("pattern")), "alias_key")
-    full = _with_ends(official.withColumn("letters", _letters("official_key")), "official_key")
     shortest = F.min_by("official_key", F.struct(F.length("letters"), "official_key"))
     proposals = (
-        tiled_join(short, full, ["ends"])
-        .filter(F.rlike("letters", "pattern"))
+        _candidates(aliases.select("alias_key"), official)
         .groupBy("alias_key")
         .agg(F.count("*").alias("candidates"), shortest.alias("official_key"))
     )
     return zero_fill(aliases.join(proposals, "alias_key", "left"), ["candidates"])
 
 
+def _candidates(aliases: DataFrame, official: DataFrame) -> DataFrame:
+    """Each alias with the official keys, and their ``letters``, that it may abbreviate.
+
+    Many names can start and end alike, so that alone is too weak a join key. But any two letters
+    of an alias must also come in that order in a candidate. Names are therefore indexed by their
+    ends and each such pair, and an alias looks up only the pair that the fewest names have.
+    """
+    entry = ["ends", "pair"]
+    index = write_out(_index_entries(official, "official_key"))
+    rarest = F.min_by("pair", F.struct(F.coalesce("names", F.lit(0)), "pair")).alias("pair")
+    # Each step skips to the next wanted letter and never gives any back, so matching is linear.
+    in_order = F.concat(F.lit("^"), F.regexp_replace("letters", ".", "[^$0]*+$0"))
+    lookups = write_out(
+        _index_entries(aliases, "alias_key")
+        .join(count_by(index, entry, "names"), entry, "left")
+        .groupBy("alias_key", "letters", "alphabet", "ends")
+        .agg(rarest)
+        .select("alias_key", *entry, F.col("alphabet").alias("needed"), in_order.alias("pattern"))
+    )
+    has_letters = F.col("alphabet").bitwiseAND(F.col("needed")) == F.col("needed")
+    return tiled_join(lookups, index, entry).filter(has_letters & F.rlike("letters", "pattern"))
+
+
+def _index_entries(names: DataFrame, key: str) -> DataFrame:
+    """Each long enough name once per ordered ``pair`` of its ``letters``.
+
+    ``ends`` is its first and its last letters, and ``alphabet`` has one bit for each letter in it.
+    """
+    letters = F.col("letters")
+
+    def distinct_in(text: Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(text, F.lit("."), 0))
+
+    def pairs_from(first: Column) -> Column:
+        after = F.substr(letters, F.position(first, letters) + 1)
+        return F.transform(distinct_in(after), lambda second: F.concat(first, second))
+
+    def add_bit(bits: Column, letter: Column) -> Column:
+        return bits + F.pow(2, F.ascii(letter) - ord("a")).cast("int")
+
+    return (
+        spread(names)
+        .withColumn("letters", F.regexp_replace(key, "[^a-z]", ""))
+        .filter(F.length(letters) >= KEPT_ENDING)
+        .withColumn("ends", F.concat(letters.substr(1, 1), F.right(letters, F.lit(KEPT_ENDING))))
+        .withColumn("alphabet", F.aggregate(distinct_in(letters), F.lit(0), add_bit))
+        .withColumn("pair", F.explode(F.flatten(F.transform(distinct_in(letters), pairs_from))))
+    )
+
+
 def recoverable_rows(landed: TableSource) -> DataFrame:
     """Per official key and source, the unmatched rows whose alias has no other candidate."""
     certain = resolve_aliases(landed).filter(F.col("candidates") == 1)
@@ -166,13 +211,3 @@ def _spelling_key() -> Column:
 def _official_keys(parishes: DataFrame) -> DataFrame:
     named = parishes.dropna(subset="freguesia")
     return named.select(normalize_text("freguesia").alias("official_key")).distinct()
-
-
-def _letters(key: str) -> Column:
-    return F.regexp_replace(key, "[^a-z]", "")
-
-
-def _with_ends(names: DataFrame, key: str) -> DataFrame:
-    letters = _letters(key)
-    ends = F.concat(F.left(letters, F.lit(1)), F.right(letters, F.lit(KEPT_ENDING)))
-    return names.filter(F.length(letters) >= KEPT_ENDING).withColumn("ends", ends)

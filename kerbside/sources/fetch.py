@@ -115,7 +115,7 @@ def replay(attempts: DataFrame, keys: Sequence[str], most_calls: int = 2) -> Tra
     attempts = conform(attempts, StructType([*attempts.select(*keys).schema, *ANSWER]))
     first = top_per_group(attempts, keys, ["reply_id"], most_calls, "call_no")
     in_order = F.array_sort(F.collect_list(F.struct(*ANSWER.names)))
-    recorded = first.groupBy(*keys).agg(in_order.alias("context"))
+    recorded = first.groupBy(*keys).agg(in_order.alias("context")).hint("merge")
     return Transport(_next_recorded, lambda asked: join_null_safe(asked, recorded, keys, "left"))
 
 

@@ -13,7 +13,7 @@ from kerbside.operators.maps import widen_map
 from kerbside.operators.relational import last_per_key, union_all
 from kerbside.sources.endpoints import PAGE_SIZE
 from kerbside.sources.replies import Extract, status_problem
-from kerbside.storage.scratch import materialize
+from kerbside.storage.scratch import materialize, write_out
 from kerbside.storage.tables import Tables
 
 LAYER = ["layer_url", "kind"]
@@ -111,9 +111,10 @@ def extract_layers(pages: DataFrame, kind: str, page_size: int = PAGE_SIZE) -> E
     """The features of all layers of a kind. A layer with any bad page is left out whole."""
     pages = pages.filter(F.col("kind") == kind)
     checked = check_pages(pages, page_size)
-    ends = materialize(scan_ends(checked, page_size))
+    ends = scan_ends(checked, page_size)
     landed = checked.drop("outcome").join(ends, LAYER).filter(_is_landed(page_size))
-    features = flatten_features(pages.join(landed, "page_id", "semi"))
+    # Knowing the true size of the ids, Spark can send them to the bodies while they are few.
+    features = flatten_features(pages.join(write_out(landed.select("page_id")), "page_id", "semi"))
 
     last_pages = checked.drop("outcome").withColumnRenamed("result_offset", "stop_offset")
     discarded = ends.filter(F.col("outcome") != COMPLETE).join(

@@ -49,8 +49,10 @@ def latest_replies(replies: DataFrame, *services: str, keys: Sequence[str] = SUB
     """
     attempts = replies.filter(F.col("service").isin(*services))
     attempts = attempts.select(*keys, "reply_id", "status", "body", "failure")
-    latest = last_per_key(attempts, keys, ["reply_id"])
-    return evaluate_once(latest.withColumn("reason", reply_problem()))
+    # Spark drops a constant from the keys of a later join, which would then shuffle again.
+    varying = [key for key in keys if key != "service" or len(services) > 1]
+    latest = last_per_key(attempts, varying, ["reply_id"])
+    return evaluate_once(latest.withColumn("reason", reply_problem()), "reason")
 
 
 def requests_to(service: str, subjects: DataFrame, key: str) -> DataFrame:
@@ -62,7 +64,9 @@ def requests_to(service: str, subjects: DataFrame, key: str) -> DataFrame:
 def answers_to(wanted: DataFrame, latest: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
     """Each wanted request with its latest reply, or with the reason ``never_tried``."""
     reason = F.when(F.col("reply_id").isNull(), "never_tried").otherwise(F.col("reason"))
-    return wanted.join(latest, list(keys), "left").withColumn("reason", reason)
+    # Bodies compress so well that Spark would take them for small enough to broadcast. They are
+    # already partitioned by these keys, so a merge join does not move them again.
+    return wanted.join(latest.hint("merge"), list(keys), "left").withColumn("reason", reason)
 
 
 def reject(outcomes: DataFrame, *checks: tuple[Column, str]) -> DataFrame:

@@ -103,8 +103,8 @@ def is_even(series: Column) -> Column:
 
 def parse_hourly(replies: DataFrame) -> DataFrame:
     """Replace each body by its ``series``, and reject those whose arrays do not line up."""
-    parsed = evaluate_once(replies.withColumn("series", hourly_series(sound_body())).drop("body"))
-    return reject(parsed, (~is_even(F.col("series")), "bad_series"))
+    parsed = replies.withColumn("series", hourly_series(sound_body())).drop("body")
+    return reject(evaluate_once(parsed), (~is_even(F.col("series")), "bad_series"))
 
 
 def flatten_hourly(parsed: DataFrame) -> DataFrame:

@@ -42,10 +42,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_out(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, through a written table, for the state that a loop carries on.
+    """Like :func:`materialize`, but through a written table, whose true size Spark then knows.
 
-    A checkpoint inherits Spark's size estimate. That is multiplied at every join, and after some
-    ten steps it has so many digits that planning stalls. A table starts again from its true size.
+    A checkpoint inherits Spark's size estimate, which is multiplied at every join. That rules out
+    cheap joins, and in a loop the estimate soon has so many digits that planning stalls.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")

@@ -123,6 +123,12 @@ def test_pest_risk_ranks_well_without_seeing_the_day(spark, medium_dir, warehous
     assert rows(up_to_then[0].drop("had_pests")) == rows(up_to_then[1].drop("had_pests"))
 
 
+def test_models_without_any_complaints_predict_none(spark, small_dir, warehouse):
+    silent = without_complaints_from(spark, small_dir, date(1900, 1, 1))
+    assert set(rows(forecast.backtest(silent, warehouse), "predicted")) == {(0.0,)}
+    assert set(rows(pest_risk.backtest(silent, warehouse), "risk")) == {(0.0,)}
+
+
 def test_segments_are_tight_settled_and_repeatable(spark, medium_dir):
     result = segments.parish_segments(spark, medium_dir)
     found = result.toPandas()
