@@ -152,7 +152,8 @@ class _Search:
         No target is reported twice for a probe. Only single targets have a ``distance_m``.
         """
         wanted = [*probes.columns, *targets.drop(*self.scope, *PLACE).columns, "distance_m"]
-        targets = materialize(_targets_by_cube(targets, self.reach))
+        # Pairs outnumber either side, so both are spread, whichever one Spark ends up streaming.
+        targets = materialize(_targets_by_cube(spread(targets), self.reach))
         frontier = _probes_by_cube(spread(probes.distinct()), self.reach)
 
         sizes = count_by(targets, self.cell, "members")

@@ -34,8 +34,9 @@ def site_history(editions: DataFrame) -> DataFrame:
     ``valid_to`` is the first edition that no longer does, and null for a current version.
     """
     # One row per publication day: the calendar bounds this table, however many sites there are.
-    dates = editions.select("edition").distinct()
-    successors = dates.withColumn("next_edition", F.lead("edition").over(Window.orderBy("edition")))
+    dates = editions.agg(F.array_sort(F.collect_set("edition")).alias("edition"))
+    shifted = dates.withColumn("next_edition", F.slice("edition", 2, F.size("edition")))
+    successors = shifted.select(F.inline(F.arrays_zip("edition", "next_edition")))
     listings = one_row_per_site(editions, ["edition"]).join(F.broadcast(successors), "edition")
     versions = number_runs(
         listings.withColumn("values", F.struct(*SITE_VALUES)),
