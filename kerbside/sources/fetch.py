@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 from http.client import HTTPException
+from string import punctuation
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -56,7 +57,7 @@ class Answer(NamedTuple):
 
 
 # Takes a request row, the number of calls already made for it and the headers. It runs in a task,
-# and returns None if it has nothing further to say.
+# and returns None if it has nothing further to say. A network error that it raises becomes a row.
 Call = Callable[[Mapping[str, Any], int, Mapping[str, str]], Answer | None]
 
 
@@ -87,20 +88,17 @@ UNPACED = Pacing(min_pause=0.0, connections=None)
 
 def http_get(request: Mapping[str, Any], _calls: int, headers: Mapping[str, str]) -> Answer:
     """GET the request's ``url``. The reply id is the time of the call, so later means higher."""
-    reply_id = time.time_ns()
+    # Catalogues choose the URLs of downloads, and must not be able to name local files.
+    if urlsplit(request["url"]).scheme not in ("http", "https"):
+        raise ValueError("only http and https URLs are fetched")
+    url = quote(request["url"], safe=punctuation)
     try:
-        # Catalogues choose the URLs of downloads, and must not be able to name local files.
-        if urlsplit(request["url"]).scheme not in ("http", "https"):
-            raise ValueError("only http and https URLs are fetched")
-        try:
-            response = urlopen(Request(request["url"], headers=headers), timeout=TIMEOUT_SECONDS)
-        except HTTPError as refusal:
-            response = refusal
-        with response:
-            media_type = response.headers.get_content_type()
-            return Answer(reply_id, response.status, media_type, response.read())
-    except (OSError, HTTPException, ValueError) as error:
-        return Answer(reply_id, failure=f"{type(error).__name__}: {error}")
+        response = urlopen(Request(url, headers=headers), timeout=TIMEOUT_SECONDS)
+    except HTTPError as refusal:
+        response = refusal
+    with response:
+        media_type = response.headers.get_content_type()
+        return Answer(time.time_ns(), response.status, media_type, response.read())
 
 
 HTTP = Transport(http_get)
@@ -182,7 +180,10 @@ class _Caller:
         while calls <= self.pacing.retries and last.is_transient:
             pause = self.pacing.min_pause * self.pacing.backoff**calls
             time.sleep(max(self.last_call + pause - time.monotonic(), 0))
-            answer = self.call(request, calls, self.headers)
+            try:
+                answer = self.call(request, calls, self.headers)
+            except (OSError, HTTPException, ValueError) as error:
+                answer = Answer(time.time_ns(), failure=f"{type(error).__name__}: {error}")
             if answer is None:
                 break
             calls, last, self.last_call = calls + 1, answer, time.monotonic()

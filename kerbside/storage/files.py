@@ -29,6 +29,13 @@ def touch(spark: SparkSession, uri: str) -> None:
     file_system.createNewFile(path)
 
 
+def rename(spark: SparkSession, uri: str, new_uri: str) -> None:
+    """Give a file another name, in one step."""
+    file_system, path = _resolve(spark, uri)
+    if not file_system.rename(path, _resolve(spark, new_uri)[1]):
+        raise OSError(f"could not rename {uri} to {new_uri}")
+
+
 def _resolve(spark: SparkSession, uri: str) -> tuple:
     """Hadoop's file system and path objects; PySpark has no public way to them."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)

@@ -20,6 +20,7 @@ from kerbside.storage.scratch import scratch_folder
 # The partition column of monthly tables, as yyyymm. Readers of a table never see it.
 MONTH = "stored_month"
 STAGING = "staging"
+PENDING, SETTLED = "_PENDING", "_SETTLED"
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,7 @@ class Warehouse:
         if monthly_by is None:
             rows.write.mode("overwrite").parquet(self.path(name))
         else:
+            self._finish_swap(name)
             self._write_months(name, _with_month(rows, monthly_by), "static")
         return self._publish(name, rows.schema)
 
@@ -77,32 +79,36 @@ class Warehouse:
         labelled.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), "overwrite")
 
     def months_of(self, name: str, schema: StructType | str, months: Sequence[int]) -> DataFrame:
-        """Some months of a monthly table; the other months' files are not opened."""
+        """The months that an update starts from; the other months' files are not opened."""
+        self._finish_swap(name)
         stored = self._scan(name, schema)
         if MONTH not in stored.columns:
             return stored
         return stored.filter(F.col(MONTH).isin(list(months))).drop(MONTH)
 
     def replace_months(self, name: str, rows: DataFrame, day: Column) -> None:
-        """Replace the months that the rows fall in, and leave the others alone.
+        """Replace the months that the rows fall in. The rows may come from the table itself.
 
-        Spark stages the new files and swaps them in at the end. The rows may therefore come from
-        the table itself, and a lost executor can still recompute its share.
+        Spark swaps a month in by a delete and a rename, and a stop between the two would lose it.
+        So the new rows are first kept beside the table and marked as pending. If the job stops, the
+        next update finds the mark and completes the swap before it reads anything.
         """
+        self._finish_swap(name)
         # Rebalancing gives each month few, full files, and splits a month too large for one task.
-        self._write_months(name, _with_month(rows, day).hint("rebalance", MONTH), "dynamic")
-        if self.spark.catalog.tableExists(name):
-            self.spark.catalog.refreshTable(name)
+        by_month = _with_month(rows, day).hint("rebalance", MONTH)
+        by_month.write.mode("overwrite").parquet(self._staging(name, "months"))
+        files.touch(self.spark, self._staging(name, "months", PENDING))
+        self._finish_swap(name, by_month.schema)
 
     def stage(self, name: str, changes: DataFrame) -> DataFrame:
         """Write out the changes to a table, over the ones before, and return them as stored.
 
         They are then computed only once, Spark knows their true size when it plans a join, and a
-        stream that merges for ever leaves nothing behind.
+        stream that merges for ever does not fill the disk.
         """
-        staged = files.child(STAGING, name)
-        changes.write.mode("overwrite").parquet(self.path(staged))
-        return self.read(staged, changes.schema)
+        folder = self._staging(name, "changes")
+        changes.write.mode("overwrite").parquet(folder)
+        return self.spark.read.schema(changes.schema).parquet(folder)
 
     def merge(
         self,
@@ -115,6 +121,7 @@ class Warehouse:
 
         The table is created if it is missing. Returns the months that were rewritten.
         """
+        self._finish_swap(name)
         changes = self.stage(name, changes)
         months = months_in(changes, day)
         if not self.exists(name):
@@ -141,6 +148,19 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
+    def _staging(self, name: str, *parts: str) -> str:
+        return files.child(self.root, STAGING, name, *parts)
+
+    def _finish_swap(self, name: str, schema: StructType | None = None) -> None:
+        """Copy the months that are marked as pending, if any, into their table."""
+        mark = self._staging(name, "months", PENDING)
+        if files.exists(self.spark, mark):
+            pending = self._scan(files.child(STAGING, name, "months"), schema)
+            self._write_months(name, pending, "dynamic")
+            files.rename(self.spark, mark, self._staging(name, "months", SETTLED))
+            if self.spark.catalog.tableExists(name):
+                self.spark.catalog.refreshTable(name)
+
     def _write_months(self, name: str, rows: DataFrame, overwrite: str) -> None:
         writer = rows.write.partitionBy(MONTH).option("partitionOverwriteMode", overwrite)
         writer.parquet(self.path(name), "overwrite")

@@ -39,6 +39,8 @@ def test_calls_are_paced_and_carry_the_headers(spark):
 
 def test_only_passing_failures_are_retried_and_only_once(spark):
     def call(request, calls, headers):
+        if request["statuses"][calls] is None:
+            raise URLError("no route")
         return Answer(calls, request["statuses"][calls])
 
     histories = [[200, 500], [404, 200], [429, 200], [None, 200], [503, 500, 200]]
@@ -53,22 +55,23 @@ def test_only_passing_failures_are_retried_and_only_once(spark):
     [
         (addinfourl(io.BytesIO(b"[]"), Message(), "", 200), 200, b"[]"),
         (HTTPError("", 429, "slow down", Message(), io.BytesIO(b"wait")), 429, b"wait"),
-        (URLError("no route"), None, None),
     ],
 )
 def test_http_outcomes_become_answers(monkeypatch, outcome, status, content):
     def urlopen(request, timeout):
+        assert request.full_url == "https://files.example/a%20b/ocorr%C3%AAncias%202025.csv?v=1"
         if isinstance(outcome, Exception):
             raise outcome
         return outcome
 
     monkeypatch.setattr(fetch, "urlopen", urlopen)
-    answer = fetch.http_get({"url": "https://geo.example/"}, 0, {})
-    assert (answer.status, answer.content, bool(answer.failure)) == (status, content, not status)
+    answer = fetch.http_get({"url": "https://files.example/a%20b/ocorrências 2025.csv?v=1"}, 0, {})
+    assert (answer.status, answer.content) == (status, content)
 
 
-def test_local_files_are_not_fetched():
-    answer = fetch.http_get({"url": f"file://{__file__}"}, 0, {})
+def test_local_files_are_not_fetched(spark):
+    requests = spark.createDataFrame([(f"file://{__file__}",)], ["url"])
+    [answer] = fetch.fetch(requests, pacing=UNPACED).collect()
     assert answer.content is None and "only http" in answer.failure
 
 

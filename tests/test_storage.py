@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kerbside import schemas
 from kerbside.storage.csv_files import read_csv, write_csv
 from kerbside.storage.scratch import scratch_folder, shared_folder
-from kerbside.storage.warehouse import overwrite_by
+from kerbside.storage.warehouse import MONTH, Warehouse, overwrite_by
 from tests.builders import bag, rows
 
 MIXED = schemas.schema(first=schemas.TEXT, number=schemas.REAL, id=schemas.WHOLE, last=schemas.TEXT)
@@ -97,6 +97,23 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, warehouse):
     assert january_files and all(path.exists() for path in january_files)
 
 
+def test_a_merge_that_stopped_in_the_swap_is_completed_by_the_next(spark, warehouse, monkeypatch):
+    def merge(day: int) -> None:
+        change = spark.createDataFrame([(date(2025, 1, day),)], "day date")
+        warehouse.merge("days", change, F.col("day"), overwrite_by(["day"]))
+
+    def lose_the_month(self, name, months, overwrite):
+        months.limit(0).write.partitionBy(MONTH).parquet(self.path(name), "overwrite")
+        raise OSError("a stop made up for the test")
+
+    merge(1)
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Warehouse, "_write_months", lose_the_month)
+        merge(2)
+    merge(3)
+    assert sorted(row.day.day for row in warehouse.read("days").collect()) == [1, 2, 3]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
