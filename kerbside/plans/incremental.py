@@ -76,7 +76,7 @@ def merge_incidents(warehouse: Warehouse, load: DataFrame, load_id: str) -> Data
 
     Only the months that the complaints were filed in are rewritten. Complaints have no id, so it
     is ``load_id`` that tells a repeat from new rows: a fact row that already names the load is left
-    alone. That also completes a merge that stopped half-way.
+    alone.
     """
     counts = gold.daily_incidents(silver.incidents(load)).withColumnRenamed("data_ref", DAY)
     counts = warehouse.stage(FACT, counts.dropna())
@@ -94,7 +94,7 @@ def merge_incidents(warehouse: Warehouse, load: DataFrame, load_id: str) -> Data
         .join(counts, [DAY, "freguesia_join_key"], "left")
         .withColumns({n: F.when(is_due, new).otherwise(F.col(n)) for n, new in updates.items()})
     )
-    warehouse.replace_months(FACT, merged.select(*FACT_COLUMNS, MERGED_LOADS), F.col(DAY))
+    warehouse.update_months(FACT, merged.select(*FACT_COLUMNS, MERGED_LOADS), F.col(DAY))
 
     before = F.col(MERGED_LOADS)[load_id]
     raised = warehouse.months_of(FACT, MERGEABLE_FACT, months).filter(before.isNotNull())

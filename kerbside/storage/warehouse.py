@@ -87,15 +87,18 @@ class Warehouse:
         return stored.filter(F.col(MONTH).isin(list(months))).drop(MONTH)
 
     def replace_months(self, name: str, rows: DataFrame, day: Column) -> None:
-        """Replace the months that the rows fall in. The rows may come from the table itself.
+        """Replace the months that the rows fall in, with rows that other tables can give again."""
+        self._write_months(name, _by_month(rows, day), "dynamic")
+
+    def update_months(self, name: str, rows: DataFrame, day: Column) -> None:
+        """Replace the months that the rows fall in, with rows that come from the table itself.
 
         Spark swaps a month in by a delete and a rename, and a stop between the two would lose it.
         So the new rows are first kept beside the table and marked as pending. If the job stops, the
         next update finds the mark and completes the swap before it reads anything.
         """
         self._finish_swap(name)
-        # Rebalancing gives each month few, full files, and splits a month too large for one task.
-        by_month = _with_month(rows, day).hint("rebalance", MONTH)
+        by_month = _by_month(rows, day)
         by_month.write.mode("overwrite").parquet(self._staging(name, "months"))
         files.touch(self.spark, self._staging(name, "months", PENDING))
         self._finish_swap(name, by_month.schema)
@@ -128,7 +131,7 @@ class Warehouse:
             self.replace_months(name, combine(changes.limit(0), changes), day)
         elif months:
             stored = self.months_of(name, changes.schema, months)
-            self.replace_months(name, combine(stored, changes), day)
+            self.update_months(name, combine(stored, changes), day)
         return months
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
@@ -181,5 +184,10 @@ def overwrite_by(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFr
     return lambda stored, changes: changes.unionByName(stored.join(changes, list(keys), "anti"))
 
 
+def _by_month(rows: DataFrame, day: Column) -> DataFrame:
+    """Rebalancing gives each month few, full files, and splits a month too large for one task."""
+    return _with_month(rows, day).hint("rebalance", MONTH)
+
+
 def _with_month(rows: DataFrame, day: Column) -> DataFrame:
     return rows.withColumn(MONTH, F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)))

@@ -53,6 +53,27 @@ def test_a_batch_that_is_delivered_again_doubles_nothing(spark, warehouse, tmp_p
     assert rows(quarantine, "reason") == bag(("bad_date",), ("no_parish",))
 
 
+def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
+    inbox = Tables(spark, str(tmp_path / "inbox"))
+
+    def arrive(*temperatures: float) -> None:
+        values = [("2025-07-01T00:00", "SUL", temperature) for temperature in temperatures]
+        load = table(spark, "weather_hours", *records("datetime concelho temperatura_c", *values))
+        load.write.mode("append").parquet(inbox.path("weather_hours"))
+
+    arrive(10.0)
+    runner = Runner(warehouse, every="1 second")
+    [query] = weather_feeds.start_daily_weather(runner, read_feed(inbox, "weather_hours"))
+    try:
+        query.processAllAvailable()
+        arrive(10.0, 20.0)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    daily = warehouse.read(weather_feeds.DAILY_WEATHER)
+    assert rows(daily, "readings", "temp_media") == bag((2, 15.0))
+
+
 def test_late_complaints_can_withdraw_an_alert(spark):
     reports = complaints(spark, *[("2025-07-10", "pragas", "Ota")] * 5)
     others = complaints(spark, *[("2025-07-09", "outro", "Ota")] * 21)
