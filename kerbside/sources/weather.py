@@ -6,12 +6,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from kerbside import schemas
 from kerbside.functions.dates import history_window
 from kerbside.functions.json_text import items, members, parse
-from kerbside.functions.numbers import parse_as, to_double
+from kerbside.functions.numbers import to_double
 from kerbside.operators.relational import evaluate_once, union_all
+from kerbside.schemas import REAL, TEXT
 from kerbside.sources.endpoints import EXAMPLE_ENDPOINTS, Endpoints
 from kerbside.sources.geography import extract_geography
 from kerbside.sources.replies import (
@@ -39,7 +41,9 @@ COLUMN_OF_SERIES = {
     "wind_speed_10m": "vento_kmh",
     "relative_humidity_2m": "umidade_relativa",
 }
-HOURLY = "hourly struct<" + ", ".join(f"{name} array<string>" for name in COLUMN_OF_SERIES) + ">"
+SERIES = schemas.schema(
+    **{name: ArrayType(TEXT if name == "time" else REAL) for name in COLUMN_OF_SERIES}
+).simpleString()
 
 
 def first_hit(body: Column) -> tuple[Column, Column]:
@@ -91,8 +95,14 @@ def plan_weather(
 
 
 def hourly_series(body: Column) -> Column:
-    """The five arrays of a weather reply, as a struct."""
-    return parse(body, HOURLY)["hourly"]
+    """The five arrays of a weather reply, as a struct.
+
+    Reading the measures as numbers is several times faster than through text, but one stray text
+    element then voids its whole array. Only such a reply is read again the slow way.
+    """
+    as_numbers = parse(body, f"hourly {SERIES}")["hourly"]
+    as_text = parse(body, f"hourly {SERIES}".replace("double", "string"))["hourly"]
+    return F.when(is_even(as_numbers), as_numbers).otherwise(as_text.try_cast(SERIES))
 
 
 def is_even(series: Column) -> Column:
@@ -115,11 +125,8 @@ def flatten_hourly(parsed: DataFrame) -> DataFrame:
         "reply_id",
         F.posexplode(F.arrays_zip(*arrays)).alias("position", "hour"),
     )
-    typed = [
-        parse_as(F.col("hour")[column], schemas.WEATHER_HOURS[column].dataType).alias(column)
-        for column in COLUMN_OF_SERIES.values()
-    ]
-    return hours.select(*typed, "concelho", "reply_id", "position")
+    hours = hours.select("hour.*", "concelho", "reply_id", "position")
+    return hours.withColumn("umidade_relativa", F.rint("umidade_relativa").try_cast("bigint"))
 
 
 def extract_weather(replies: DataFrame, geography: DataFrame) -> Extract:

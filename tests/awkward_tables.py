@@ -254,6 +254,7 @@ def _other_replies() -> list[dict]:
         reply("weather", "TRÊS", hourly(["2025-01-01T00:00"])),
         reply("weather", "SEIS", hourly(["2025-01-01T00:00"], relative_humidity_2m=[80.0])),
         reply("weather", "SEIS", hourly(["2025-01-01T00:00"], rain=[])),
+        reply("weather", "Texts", hourly(["a", "b", "c"], ["1.5", "n/a", 2])),
         reply("weather", "Empty", hourly([])),
         reply("weather", "Null", hourly([], rain=None)),
         reply("weather", "Bare", {"hourly": {}}),
