@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +42,9 @@ Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 def _fetch(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Ask the public services for the Lisbon district and record their replies."""
     store = Tables(spark, given.replies)
-    crawl = live.Crawl(store, pacing=Pacing(given.min_pause, given.connections))
+    years = given.start.year, (given.end - timedelta(days=1)).year
+    pacing = Pacing(given.min_pause, given.connections)
+    crawl = live.Crawl(store, pacing=pacing, weather_years=years)
     crawl.run(live.lisbon_seeds(spark), date.today())
     return live.fetch_report(store).groupBy("service", "status").count()
 
@@ -108,7 +110,7 @@ def _saved(result: DataFrame, uri: str | None) -> DataFrame:
 
 
 COMMANDS: dict[str, tuple[Job, str]] = {
-    "fetch": (_fetch, "replies min-pause connections"),
+    "fetch": (_fetch, "replies start end min-pause connections"),
     "land": (_land, "replies bronze allow-failures"),
     "silver": (_silver, "bronze warehouse"),
     "gold": (_gold, "warehouse start end"),

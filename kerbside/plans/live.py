@@ -34,9 +34,9 @@ from kerbside.sources.replies import (
     requests_to,
     status_problem,
 )
-from kerbside.sources.weather import locate, plan_weather
+from kerbside.sources.weather import FIRST_YEAR, LAST_YEAR, locate, plan_weather
 from kerbside.storage import files
-from kerbside.storage.scratch import materialize, scratch_folder
+from kerbside.storage.scratch import scratch_folder, write_out
 from kerbside.storage.tables import Tables, TableSource
 
 FIRST_SERVICES = ("district", "map", "catalog")
@@ -85,12 +85,13 @@ class Crawl:
     store: Tables
     endpoints: Endpoints = Endpoints()
     pacing: Pacing = Pacing()
+    weather_years: tuple[int, int] = (FIRST_YEAR, LAST_YEAR)
     headers: Mapping[str, str] = field(default_factory=dict)
     transports: Mapping[str, Transport] = field(default_factory=dict)
 
     def run(self, seeds: DataFrame, today: date) -> None:
         """Fetch all that follows from the seeds, a table of ``(service, request_key)``."""
-        service = F.col("service")
+        seeds, service = seeds.select(*SUBJECT), F.col("service")
         layer_seeds = seeds.filter(service.isin(*LAYER_KINDS)).toDF("kind", "layer_url")
 
         def ask_services() -> None:
@@ -105,9 +106,10 @@ class Crawl:
         Their lengths are unknown, so all open layers are asked for 1, 2, 4, ... further pages at
         a time. A layer that an earlier run left unfinished goes on where it stopped.
         """
-        unfinished = seeds.distinct().withColumn("stop_offset", F.lit(0).cast("bigint"))
+        seeds = write_out(seeds.select(layers.LAYER).distinct())
+        unfinished = seeds.withColumn("stop_offset", F.lit(0).cast("bigint"))
         if self._has(PAGES):
-            ends = seeds.distinct().join(self._scan_ends(page_size), layers.LAYER, "left")
+            ends = seeds.join(self._scan_ends(seeds, page_size), layers.LAYER, "left")
             unfinished = ends.filter(~F.col("outcome").eqNullSafe(layers.COMPLETE))
         for wave in count():
             first = F.coalesce("stop_offset", F.lit(0))
@@ -115,8 +117,8 @@ class Crawl:
             pages = unfinished.select(*layers.LAYER, F.explode(offsets).alias("result_offset"))
             url = page_url(F.col("layer_url"), F.col("result_offset"), page_size)
             self._ask(PAGES, pages.withColumn("url", url))
-            ends = self._scan_ends(page_size)
-            unfinished = materialize(ends.filter(F.col("outcome") == layers.MISSING_PAGE))
+            ends = self._scan_ends(unfinished, page_size)
+            unfinished = write_out(ends.filter(F.col("outcome") == layers.MISSING_PAGE))
             if unfinished.isEmpty():
                 return
 
@@ -130,7 +132,8 @@ class Crawl:
         searches = self._with_url(requests_to("geocode", geography, "concelho"))
         self._ask_services(census.unionByName(searches))
 
-        histories = plan_weather(locate(self.store[API.table], geography), self.endpoints, today)
+        places = locate(self.store[API.table], geography)
+        histories = plan_weather(places, self.endpoints, today, *self.weather_years)
         request = {"service": F.lit("weather"), "request_key": F.col("concelho")}
         self._ask_services(histories.withColumns(request))
 
@@ -157,8 +160,9 @@ class Crawl:
         answers = fetch(requests, self.transports.get(log.table, HTTP), self.headers, self.pacing)
         log.from_answers(answers).write.mode("append").parquet(self.store.path(log.table))
 
-    def _scan_ends(self, page_size: int) -> DataFrame:
-        return layers.scan_ends(layers.check_pages(self.store[PAGES.table], page_size), page_size)
+    def _scan_ends(self, wanted: DataFrame, page_size: int) -> DataFrame:
+        pages = self.store[PAGES.table].join(wanted, layers.LAYER, "semi")
+        return layers.scan_ends(layers.check_pages(pages, page_size), page_size)
 
     def _has(self, log: ReplyLog) -> bool:
         return files.exists(self.store.spark, self.store.path(log.table))

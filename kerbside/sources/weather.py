@@ -6,14 +6,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from kerbside import schemas
 from kerbside.functions.dates import history_window
 from kerbside.functions.json_text import items, members, parse
 from kerbside.functions.numbers import to_double
 from kerbside.operators.relational import evaluate_once, union_all
-from kerbside.schemas import REAL, TEXT
 from kerbside.sources.endpoints import EXAMPLE_ENDPOINTS, Endpoints
 from kerbside.sources.geography import extract_geography
 from kerbside.sources.replies import (
@@ -41,9 +38,6 @@ COLUMN_OF_SERIES = {
     "wind_speed_10m": "vento_kmh",
     "relative_humidity_2m": "umidade_relativa",
 }
-SERIES = schemas.schema(
-    **{name: ArrayType(TEXT if name == "time" else REAL) for name in COLUMN_OF_SERIES}
-).simpleString()
 
 
 def first_hit(body: Column) -> tuple[Column, Column]:
@@ -100,9 +94,15 @@ def hourly_series(body: Column) -> Column:
     Reading the measures as numbers is several times faster than through text, but one stray text
     element then voids its whole array. Only such a reply is read again the slow way.
     """
-    as_numbers = parse(body, f"hourly {SERIES}")["hourly"]
-    as_text = parse(body, f"hourly {SERIES}".replace("double", "string"))["hourly"]
-    return F.when(is_even(as_numbers), as_numbers).otherwise(as_text.try_cast(SERIES))
+    numbers, texts = _series_type("double"), _series_type("string")
+    fast, slow = (parse(body, f"hourly {series}")["hourly"] for series in (numbers, texts))
+    return F.when(is_even(fast), fast).otherwise(slow.try_cast(numbers))
+
+
+def _series_type(measure_type: str) -> str:
+    time, *measures = COLUMN_OF_SERIES
+    arrays = [f"{time} array<string>", *[f"{name} array<{measure_type}>" for name in measures]]
+    return f"struct<{', '.join(arrays)}>"
 
 
 def is_even(series: Column) -> Column:
