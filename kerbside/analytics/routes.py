@@ -9,7 +9,7 @@ from kerbside.functions.dates import minute_of_day, weekday_no
 from kerbside.functions.schedule import rule_weekdays
 from kerbside.functions.text import normalize_text
 from kerbside.operators.components import connected_components
-from kerbside.operators.relational import count_by, evaluate_once, zero_fill
+from kerbside.operators.relational import count_by, evaluate_once, join_null_safe, zero_fill
 from kerbside.plans import silver
 from kerbside.plans.gold import filing_day
 from kerbside.plans.silver import Silver
@@ -17,21 +17,29 @@ from kerbside.schemas import PARISH
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Tables
 
-ROUTE = "id_circuito"
+ROUTE, RULE = "id_circuito", "circuito_regra"
 
 
 def describe_containers(containers: DataFrame) -> DataFrame:
-    """Landed container rows with their route, parish key, litres (0 for null) and weekdays."""
+    """Landed container rows with their route, parish key and litres (0 for null)."""
     return containers.withColumns(
         {
             ROUTE: F.col("circuito_codigo"),
             PARISH: normalize_text("ponto_recolha_freguesia"),
             "litres": F.coalesce("contentor_total_litros", F.lit(0.0)),
-            "weekdays": rule_weekdays("circuito_regra"),
         }
     )
 
 
+def with_weekdays(containers: DataFrame) -> DataFrame:
+    """Add the array of ``weekdays`` that each row's rule names.
+
+    Reading a rule is slow and a few rules cover very many rows, so each is read only once.
+    """
+    rules = containers.select(RULE).distinct().withColumn("weekdays", rule_weekdays(RULE))
+    return join_null_safe(containers, write_out(rules), [RULE], "left")
+
+
 def summarise_routes(containers: DataFrame) -> DataFrame:
     """Per route: its rows, stops, parishes, litres and most frequent schedule category."""
     rows = describe_containers(containers).dropna(subset=ROUTE)
@@ -48,14 +56,14 @@ def summarise_routes(containers: DataFrame) -> DataFrame:
 
 def emptying_days(containers: DataFrame) -> DataFrame:
     """Each container row once for every ``weekday_no`` on which it is emptied."""
-    days = F.explode(rule_weekdays("circuito_regra"))
-    return describe_containers(containers).withColumn("weekday_no", days)
+    scheduled = with_weekdays(describe_containers(containers))
+    return scheduled.withColumn("weekday_no", F.explode("weekdays"))
 
 
 def weekly_capacity(containers: DataFrame) -> DataFrame:
     """Per parish and waste type, the litres installed and the litres collected in a week."""
-    group, litres, days = [PARISH, "contentor_residuo"], F.col("litres"), F.col("days")
-    rows = describe_containers(containers).select(*group, litres, F.size("weekdays").alias("days"))
+    group, litres, days = [PARISH, "contentor_residuo"], F.col("litres"), F.size("weekdays")
+    rows = with_weekdays(describe_containers(containers))
     return rows.groupBy(group).agg(
         F.sum(litres).alias("installed_litres"),
         F.sum(litres * days).alias("weekly_litres"),

@@ -7,46 +7,43 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.relational import column_named, sum_by, union_all
+from kerbside.operators.relational import column_named, count_by, union_all
 from kerbside.storage.bronze import DATASET_OF_TABLE
 from kerbside.storage.tables import Tables
 
-COLUMN = ("table_name", "column_name")
-
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, nulls, exact distinct values, and the longest text.
-
-    Every cell becomes a (column, value) pair, and each task totals its pairs before the one
-    shuffle that all columns share, so a value that fills a third of a table crosses it once a task.
-    """
-    cells = union_all(
+    """Per table and column: rows, nulls, exact distinct values, and the longest text."""
+    values = union_all(
         part.withColumn("table_name", F.lit(name))
         for name, rows in tables.items()
-        for part in _cells_by_type(rows)
+        for part in _distinct_values(rows)
     )
-    values = cells.drop(*COLUMN, "times").columns
-    is_null = F.least(*map(F.isnull, values), F.lit(True))
-    return (
-        sum_by(cells, [*COLUMN, *values], ["times"])
-        .groupBy(*COLUMN)
-        .agg(
-            F.sum("times").alias("row_count"),
-            F.sum(F.when(is_null, F.col("times"))).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            F.max(F.length("string")).alias("max_length"),
-        )
+    is_null, times = F.col("is_null"), F.col("times")
+    return values.groupBy("table_name", "column_name").agg(
+        F.sum(times).alias("row_count"),
+        F.sum(F.when(is_null, times)).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count"),
+        F.max("length").alias("max_length"),
     )
 
 
-def _cells_by_type(rows: DataFrame) -> Iterator[DataFrame]:
-    """A table's cells. Each value keeps its type, in a column that is named after that type."""
+def _distinct_values(rows: DataFrame) -> Iterator[DataFrame]:
+    """One row per column and distinct value, with how many ``times`` it occurs.
+
+    The columns of one type are counted in one pass. Each task totals its cells before the shuffle,
+    so a value that fills a third of the table crosses it once per task.
+    """
+    no_length = F.lit(None).cast("int")
     for data_type in dict.fromkeys(dict(rows.dtypes).values()):
         columns = [column_named(name) for name, own in rows.dtypes if own == data_type]
-        yield rows.unpivot(F.lit(1).alias("times"), columns, "column_name", data_type)
-    # A null that counts zero times keeps the columns of an empty table in the profile.
+        cells = rows.unpivot([], columns, "column_name", "value")
+        length = F.length("value") if data_type == "string" else no_length
+        described = {"is_null": F.isnull("value"), "length": length}
+        yield count_by(cells, cells.columns, "times").withColumns(described).drop("value")
+    # A null that occurs zero times keeps the columns of an empty table in the profile.
     names = rows.sparkSession.tvf.explode(F.lit(rows.columns)).toDF("column_name")
-    yield names.withColumns({"times": F.lit(0), "string": F.lit(None).cast("string")})
+    yield names.withColumns({"times": F.lit(0), "is_null": F.lit(True), "length": no_length})
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
