@@ -13,6 +13,7 @@ from kerbside.operators.ranking import standings
 from kerbside.operators.relational import count_by, evaluate_once, join_null_safe, sum_by, zero_fill
 from kerbside.plans.gold import point_capacity
 from kerbside.plans.silver import CENSUS_ALL, Silver, is_both_sexes
+from kerbside.schemas import PARISH
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Tables, TableSource
 
@@ -27,18 +28,18 @@ FACTORS = (*SHARES, "litres_per_inhabitant")
 
 def service_ratios(landed: TableSource) -> DataFrame:
     """Per municipality code, its points, litres and complaints, each set against its population."""
-    views, parish = Silver(landed), "freguesia_join_key"
+    views = Silver(landed)
     supply = (
         point_capacity(landed["council_points"], landed["route_containers"])
-        .groupBy(parish)
+        .groupBy(PARISH)
         .agg(F.count("*").alias("points"), F.sum("litres").alias("litres"))
     )
     parishes = (
         views.geography.select("codigoine", "populacao_residente_distrito", "freguesia_norm")
-        .toDF("codigoine", "population", parish)
+        .toDF("codigoine", "population", PARISH)
         .distinct()
-        .join(supply, parish, "left")
-        .join(complaints_by_parish(views.incidents), parish, "left")
+        .join(supply, PARISH, "left")
+        .join(complaints_by_parish(views.incidents), PARISH, "left")
     )
     measures = ["points", "litres", "complaints"]
     population, points, litres, complaints = map(F.col, ["population", *measures])
@@ -53,7 +54,7 @@ def service_ratios(landed: TableSource) -> DataFrame:
 
 def complaints_by_parish(incidents: DataFrame) -> DataFrame:
     """The number of silver complaints, of any or no date, per parish key."""
-    keys = evaluate_once(incidents.select("freguesia_join_key"))
+    keys = evaluate_once(incidents.select(PARISH))
     return count_by(keys, keys.columns, "complaints")
 
 

@@ -9,7 +9,7 @@ from kerbside.functions.dates import month_start, to_day
 from kerbside.functions.text import normalize_text
 from kerbside.operators.relational import evaluate_once
 from kerbside.plans.silver import Silver
-from kerbside.schemas import DAY
+from kerbside.schemas import DAY, MUNICIPALITY
 from kerbside.storage.tables import Tables
 
 # Theta sketches keep 2^14 hashes: exact up to that many values, and about 0.8% off beyond.
@@ -53,7 +53,7 @@ def affected_blocks(landed: DataFrame) -> DataFrame:
 def temperature_percentiles(weather: DataFrame) -> DataFrame:
     """Per municipality and month, the 5th, 50th and 95th percentile of the hourly temperature."""
     readings = weather.dropna(subset=["concelho", "temperatura_c"]).select(
-        normalize_text("concelho").alias("concelho_norm"),
+        normalize_text("concelho").alias(MUNICIPALITY),
         month_start(DAY).alias("month_start"),
         "temperatura_c",
     )
@@ -61,7 +61,7 @@ def temperature_percentiles(weather: DataFrame) -> DataFrame:
     return (
         evaluate_once(readings)
         .dropna()
-        .groupBy("concelho_norm", "month_start")
+        .groupBy(MUNICIPALITY, "month_start")
         .agg(
             F.count("*").alias("readings"),
             *[quantiles[position].alias(name) for position, name in enumerate(QUANTILES)],

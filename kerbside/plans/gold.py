@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.dates import date_parts
-from kerbside.functions.numbers import safe_ratio, to_int
+from kerbside.functions.numbers import ratio, safe_ratio, to_int
 from kerbside.functions.text import normalize_text
 from kerbside.operators.relational import count_by, evaluate_once, sum_by, zero_fill
 from kerbside.operators.spine import (
@@ -26,7 +26,7 @@ from kerbside.operators.spine import (
 )
 from kerbside.plans import silver
 from kerbside.plans.silver import Silver
-from kerbside.schemas import DAY
+from kerbside.schemas import DAY, MUNICIPALITY, PARISH
 from kerbside.session import run_together
 from kerbside.storage.tables import Tables, TableSource
 from kerbside.storage.warehouse import Warehouse
@@ -76,12 +76,11 @@ def filing_day() -> Column:
 
 def daily_incidents(incidents: DataFrame) -> DataFrame:
     """Complaints, collection requests and pest reports per day and parish key, nulls included."""
-    keyed = incidents.select(
-        filing_day().alias("data_ref"), "freguesia_join_key", "is_pedido_recolha", "is_pragas"
-    )
+    day = filing_day().alias("data_ref")
+    keyed = incidents.select(day, PARISH, "is_pedido_recolha", "is_pragas")
     return (
         evaluate_once(keyed)
-        .groupBy("data_ref", "freguesia_join_key")
+        .groupBy("data_ref", PARISH)
         .agg(
             F.count("*").alias("total_queixas"),
             F.sum("is_pedido_recolha").alias("total_pedidos_recolha"),
@@ -90,26 +89,34 @@ def daily_incidents(incidents: DataFrame) -> DataFrame:
     )
 
 
-def daily_weather_measures() -> list[Column]:
-    """The aggregates that sum up a day's readings. A measure without any value stays null."""
-    return [
-        F.avg("temperatura_c").alias("temp_media"),
-        F.max("temperatura_c").alias("temp_max"),
-        F.sum("chuva_mm").alias("precipitacao_total_mm"),
-    ]
-
-
 def daily_weather(weather: DataFrame) -> DataFrame:
-    """Hourly readings rolled up per day and municipality key, nulls included."""
-    keyed = weather.select(
-        DAY, normalize_text("concelho").alias("concelho_norm"), "temperatura_c", "chuva_mm"
+    """Hourly readings rolled up per day and municipality key, nulls included.
+
+    A measure without any value stays null. Readings are first totalled per spelling of the name,
+    which spares computing its key for every hour.
+    """
+    readings = evaluate_once(weather.select(DAY, "concelho", "temperatura_c", "chuva_mm"), DAY)
+    by_spelling = readings.groupBy(DAY, "concelho").agg(
+        F.sum("temperatura_c").alias("degrees"),
+        F.count("temperatura_c").alias("hours"),
+        F.max("temperatura_c").alias("peak"),
+        F.sum("chuva_mm").alias("rain"),
+    )
+    keyed = by_spelling.withColumn(MUNICIPALITY, normalize_text("concelho"))
+    return (
+        evaluate_once(keyed, MUNICIPALITY)
+        .groupBy(DAY, MUNICIPALITY)
+        .agg(
+            ratio(F.sum("degrees"), F.sum("hours")).alias("temp_media"),
+            F.max("peak").alias("temp_max"),
+            F.sum("rain").alias("precipitacao_total_mm"),
+        )
     )
-    return evaluate_once(keyed).groupBy(DAY, "concelho_norm").agg(*daily_weather_measures())
 
 
 def capacity_by_parish(points: DataFrame) -> DataFrame:
     """Rows and litres of the silver points per parish key. A point counts once per container."""
-    return points.groupBy("freguesia_join_key").agg(
+    return points.groupBy(PARISH).agg(
         F.count("*").alias("num_ecopontos_cml"),
         F.sum(F.coalesce("capacidade_litros", F.lit(0))).alias("capacidade_total_litros"),
     )
@@ -124,7 +131,7 @@ def point_capacity(points: DataFrame, containers: DataFrame) -> DataFrame:
     per_site = containers.groupBy("cod_sig").agg(
         F.count("*").alias("containers"), F.sum(to_int("contentor_total_litros")).alias("litres")
     )
-    keyed = points.withColumn("freguesia_join_key", normalize_text("fre_ab"))
+    keyed = points.withColumn(PARISH, normalize_text("fre_ab"))
     return zero_fill(keyed.join(per_site, "cod_sig", "left"), ["containers", "litres"])
 
 
@@ -135,13 +142,13 @@ def landed_capacity(landed: TableSource) -> DataFrame:
         "num_ecopontos_cml": F.greatest("containers", F.lit(1)),
         "capacidade_total_litros": F.col("litres"),
     }
-    return sum_by(points.withColumns(measures), ["freguesia_join_key"], list(measures))
+    return sum_by(points.withColumns(measures), [PARISH], list(measures))
 
 
 def attach_capacity(parishes: DataFrame, capacity: DataFrame) -> DataFrame:
     """Add each parish's points, litres and inhabitants per point."""
     installed = capacity.select(
-        F.col("freguesia_join_key").alias("freguesia_norm"),
+        F.col(PARISH).alias("freguesia_norm"),
         F.col("num_ecopontos_cml").alias("num_ecopontos"),
         F.col("capacidade_total_litros").alias("capacidade_instalada_litros"),
     )
@@ -152,15 +159,15 @@ def attach_capacity(parishes: DataFrame, capacity: DataFrame) -> DataFrame:
 
 def attach_incidents(parish_months: DataFrame, daily: DataFrame) -> DataFrame:
     """Add ``complaints``, a map from the days that have any to the parish's counts."""
-    keyed = daily.withColumnRenamed("freguesia_join_key", "freguesia_norm")
+    keyed = daily.withColumnRenamed(PARISH, "freguesia_norm")
     packed = pack_by_month(keyed, "freguesia_norm", "data_ref", "complaints")
     return parish_months.join(packed, ["freguesia_norm", MONTH], "left")
 
 
 def attach_weather(parish_months: DataFrame, daily: DataFrame) -> DataFrame:
     """Add ``weather``, a map from the days that have readings to the municipality's weather."""
-    packed = pack_by_month(daily.drop("temp_max"), "concelho_norm", DAY, "weather")
-    return parish_months.join(packed, ["concelho_norm", MONTH], "left")
+    packed = pack_by_month(daily.drop("temp_max"), MUNICIPALITY, DAY, "weather")
+    return parish_months.join(packed, [MUNICIPALITY, MONTH], "left")
 
 
 def daily_analysis(
@@ -177,7 +184,7 @@ def daily_analysis(
     The dense rows, most of which are zeros, come into being after the last shuffle.
     """
     parishes = attach_capacity(geography, capacity)
-    months = month_spine(parishes.withColumn("concelho_norm", normalize_text("concelho")), period)
+    months = month_spine(parishes.withColumn(MUNICIPALITY, normalize_text("concelho")), period)
     months = attach_incidents(months, daily_incidents(incidents))
     months = attach_weather(months, daily_weather(weather))
 

@@ -14,7 +14,7 @@ from kerbside.operators.relational import last_per_key, split_valid
 from kerbside.plans import gold, silver
 from kerbside.plans.gold import COMPLAINT_MEASURES, FACT, FACT_COLUMNS, FACT_SCHEMA
 from kerbside.plans.silver import Silver
-from kerbside.schemas import DAY
+from kerbside.schemas import DAY, MUNICIPALITY, PARISH
 from kerbside.session import run_together
 from kerbside.storage.tables import Tables
 from kerbside.storage.warehouse import Warehouse, months_in
@@ -25,7 +25,7 @@ HOURLY_WEATHER_SCHEMA = (
     " vento_kmh double, umidade_relativa bigint, loaded_on date"
 )
 REJECTED_WEATHER = "weather_quarantine"
-HOUR_KEY = ("concelho_norm", "hour_start")
+HOUR_KEY = (MUNICIPALITY, "hour_start")
 WEATHER_MEASURES = ("temperatura_c", "chuva_mm", "vento_kmh", "umidade_relativa")
 
 # A fact row remembers each load that raised it, with its total before that load. A fact that has
@@ -56,7 +56,7 @@ def upsert_weather(warehouse: Warehouse, load: DataFrame, load_id: str) -> None:
     timed = load.withColumn("hour_start", to_local_timestamp(F.col("datetime")))
     checks = [(F.isnull("concelho"), "no_municipality"), (F.isnull("hour_start"), "bad_time")]
     valid, invalid = split_valid(timed, checks)
-    readings = valid.withColumn("concelho_norm", normalize_text("concelho")).select(
+    readings = valid.withColumn(MUNICIPALITY, normalize_text("concelho")).select(
         *HOUR_KEY, *WEATHER_MEASURES, "loaded_on"
     )
 
@@ -90,8 +90,8 @@ def merge_incidents(warehouse: Warehouse, load: DataFrame, load_id: str) -> Data
     )
     merged = (
         warehouse.months_of(FACT, MERGEABLE_FACT, months)
-        .withColumn("freguesia_join_key", normalize_text("freguesia"))
-        .join(counts, [DAY, "freguesia_join_key"], "left")
+        .withColumn(PARISH, normalize_text("freguesia"))
+        .join(counts, [DAY, PARISH], "left")
         .withColumns({n: F.when(is_due, new).otherwise(F.col(n)) for n, new in updates.items()})
     )
     warehouse.update_months(FACT, merged.select(*FACT_COLUMNS, MERGED_LOADS), F.col(DAY))

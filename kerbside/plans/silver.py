@@ -25,6 +25,7 @@ from kerbside.functions.text import (
     truthy,
 )
 from kerbside.operators.joins import tiled_join
+from kerbside.schemas import MUNICIPALITY, PARISH
 from kerbside.session import run_together
 from kerbside.storage.bronze import Bronze
 from kerbside.storage.tables import Tables, TableSource
@@ -104,18 +105,18 @@ def geography(parishes: DataFrame, census: DataFrame) -> DataFrame:
 
 def parish_keys(parishes: DataFrame) -> DataFrame:
     """The distinct non-null name keys of the parish dimension, as ``freguesia_join_key``."""
-    return parishes.select(F.col("freguesia_norm").alias("freguesia_join_key")).dropna().distinct()
+    return parishes.select(F.col("freguesia_norm").alias(PARISH)).dropna().distinct()
 
 
 def municipality_keys(parishes: DataFrame) -> DataFrame:
     """The distinct non-null municipality keys of the parish dimension, as ``concelho_norm``."""
-    return parishes.select(normalize_text("concelho").alias("concelho_norm")).dropna().distinct()
+    return parishes.select(normalize_text("concelho").alias(MUNICIPALITY)).dropna().distinct()
 
 
 def memberships(parishes: DataFrame) -> DataFrame:
     """Each ``(concelho_norm, freguesia_join_key)`` of the parish dimension once."""
     keys = parishes.select(normalize_text("concelho"), "freguesia_norm")
-    return keys.toDF("concelho_norm", "freguesia_join_key").dropna().distinct()
+    return keys.toDF(MUNICIPALITY, PARISH).dropna().distinct()
 
 
 def incidents(landed: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def incidents(landed: DataFrame) -> DataFrame:
         "freguesia",
         F.col("latitude_subseccao").alias("latitude"),
         F.col("longitude_subseccao").alias("longitude"),
-        normalize_text("freguesia").alias("freguesia_join_key"),
+        normalize_text("freguesia").alias(PARISH),
         keyword_flag("tipo", COLLECTION_WORDS).alias("is_pedido_recolha"),
         keyword_flag("tipo", PEST_WORDS).alias("is_pragas"),
     )
@@ -151,7 +152,7 @@ def official_points(points: DataFrame, containers: DataFrame) -> DataFrame:
         F.col("tprs_desc").alias("tipo_ecoponto"),
         F.col("top_mod_1").alias("morada"),
         F.col("fre_ab").alias("nome_freguesia_original"),
-        normalize_text("fre_ab").alias("freguesia_join_key"),
+        normalize_text("fre_ab").alias(PARISH),
         F.col("y").alias("latitude"),
         F.col("x").alias("longitude"),
         to_int("contentor_total_litros").alias("capacidade_litros"),

@@ -14,6 +14,7 @@ from kerbside.operators.spine import Period
 from kerbside.plans import silver
 from kerbside.plans.gold import REPORTING_PERIOD, point_capacity
 from kerbside.plans.silver import Silver
+from kerbside.schemas import MUNICIPALITY, PARISH
 from kerbside.sources.weather import FIRST_YEAR, LAST_YEAR
 from kerbside.storage.tables import Tables
 
@@ -28,7 +29,7 @@ def measure_fanout(points: DataFrame, containers: DataFrame) -> DataFrame:
     matches = F.col("containers")
     return (
         point_capacity(points, containers)
-        .groupBy("freguesia_join_key")
+        .groupBy(PARISH)
         .agg(
             F.count("*").alias("points"),
             F.count_if(matches == 0).alias("points_without_containers"),
@@ -89,17 +90,17 @@ def find_weather_gaps(
     end = F.lit(period.days * HOURS_PER_DAY)
     spans = (
         _covered_spans(readings, period)
-        .join(municipalities, "concelho_norm")
+        .join(municipalities, MUNICIPALITY)
         .unionByName(municipalities.withColumns({"first": end, "last": end}))
     )
-    in_time = Window.partitionBy("concelho_norm").orderBy("first")
+    in_time = Window.partitionBy(MUNICIPALITY).orderBy("first")
     gap_first, gap_last = F.col("gap_first"), F.col("first") - 1
     start = F.lit(datetime.combine(period.start, time()).isoformat()).cast("timestamp_ntz")
     return (
         spans.withColumn("gap_first", F.lag("last", default=-1).over(in_time) + 1)
         .filter(gap_first <= gap_last)
         .select(
-            "concelho_norm",
+            MUNICIPALITY,
             F.timestamp_add("hour", gap_first, start).alias("gap_start"),
             F.timestamp_add("hour", gap_last, start).alias("gap_end"),
             (gap_last - gap_first + 1).cast("bigint").alias("missing_hours"),
@@ -115,14 +116,14 @@ def _covered_spans(readings: DataFrame, period: Period) -> DataFrame:
     """
     at, mask = F.col("at"), F.col("mask")
     timed = readings.dropna(subset="temperatura_c").select(
-        normalize_text("concelho").alias("concelho_norm"),
+        normalize_text("concelho").alias(MUNICIPALITY),
         to_local_timestamp(F.col("datetime")).alias("at"),
     )
     day = at.cast("date")
     days = (
         evaluate_once(timed)
         .filter(period.holds(day) & (F.minute(at) == 0) & (F.second(at) == 0))
-        .groupBy("concelho_norm", F.datediff(day, F.lit(period.start)).alias("day_no"))
+        .groupBy(MUNICIPALITY, F.datediff(day, F.lit(period.start)).alias("day_no"))
         .agg(F.bit_or(F.pow(2, F.hour(at)).cast("int")).alias("mask"))
     )
 
@@ -134,7 +135,7 @@ def _covered_spans(readings: DataFrame, period: Period) -> DataFrame:
     spans = F.when(mask == WHOLE_DAY, F.array(span(0, HOURS_PER_DAY - 1))).otherwise(
         F.transform(hours, lambda hour: span(hour, hour))
     )
-    return days.select("concelho_norm", F.inline(spans))
+    return days.select(MUNICIPALITY, F.inline(spans))
 
 
 def check_census_totals(census: DataFrame) -> DataFrame:

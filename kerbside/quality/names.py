@@ -22,6 +22,7 @@ from kerbside.operators.spine import Period
 from kerbside.plans import silver
 from kerbside.plans.gold import REPORTING_PERIOD, filing_day
 from kerbside.plans.silver import Silver
+from kerbside.schemas import PARISH
 from kerbside.storage.scratch import write_out
 from kerbside.storage.tables import Tables, TableSource
 
@@ -87,7 +88,7 @@ def find_ambiguous(
         )
         .filter(F.col("parish_rows") > 1)
     )
-    filed = incidents.select("freguesia_join_key", filing_day()).toDF("freguesia_norm", "day")
+    filed = incidents.select(PARISH, filing_day()).toDF("freguesia_norm", "day")
     in_period = evaluate_once(filed).filter(period.holds(F.col("day")))
     complaints = count_by(in_period, ["freguesia_norm"], "complaints")
     counted = zero_fill(shared.join(complaints, "freguesia_norm", "left"), ["complaints"])

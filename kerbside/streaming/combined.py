@@ -14,7 +14,7 @@ from kerbside.plans import silver
 from kerbside.plans.gold import filing_day
 from kerbside.plans.incremental import split_into_loads
 from kerbside.plans.silver import Silver
-from kerbside.schemas import DAY
+from kerbside.schemas import DAY, MUNICIPALITY, PARISH
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Tables
 from kerbside.storage.warehouse import overwrite_by
@@ -35,7 +35,7 @@ def feed_totals(incidents: DataFrame, weather: DataFrame) -> DataFrame:
     A union and one aggregate keep one state row per place and day. A join of the two streams
     would have to keep every row for ever, since the other side may always still arrive.
     """
-    complaints = incidents.select(F.lit(False), "freguesia_join_key", filing_day())
+    complaints = incidents.select(F.lit(False), PARISH, filing_day())
     readings = weather.select(
         F.lit(True), normalize_text("concelho"), DAY, "temperatura_c", "chuva_mm"
     )
@@ -52,14 +52,14 @@ def municipal_days(totals: DataFrame, geography: DataFrame) -> DataFrame:
     """The totals of both feeds side by side, for the municipalities of the parish dimension."""
     is_weather, place, rows = F.col("is_weather"), F.col("place"), F.col("rows")
     complaints = totals.filter(~is_weather).join(
-        silver.memberships(geography), place == F.col("freguesia_join_key")
+        silver.memberships(geography), place == F.col(PARISH)
     )
     weather = totals.filter(is_weather).join(
-        silver.municipality_keys(geography), place == F.col("concelho_norm")
+        silver.municipality_keys(geography), place == F.col(MUNICIPALITY)
     )
     return (
         union_all([complaints, weather])
-        .groupBy("concelho_norm", DAY)
+        .groupBy(MUNICIPALITY, DAY)
         .agg(
             F.sum(F.when(is_weather, 0).otherwise(rows)).alias("complaints"),
             F.sum(F.when(is_weather, rows).otherwise(0)).alias("weather_rows"),

@@ -10,6 +10,7 @@ from kerbside.functions.dates import to_day
 from kerbside.operators.relational import evaluate_once, split_valid
 from kerbside.plans import gold, silver
 from kerbside.plans.incremental import split_into_loads
+from kerbside.schemas import PARISH
 from kerbside.storage.tables import Tables
 from kerbside.storage.warehouse import Warehouse, overwrite_by
 from kerbside.streaming.runner import Runner, backfill
@@ -26,7 +27,7 @@ ALERTS_SCHEMA = (
     "freguesia_join_key string, window_start date, window_end date,"
     " pest_reports bigint, complaints bigint, is_active boolean"
 )
-ALERT_KEY = ["freguesia_join_key", "window_start"]
+ALERT_KEY = [PARISH, "window_start"]
 
 # A week raises an alert with this many pest reports, if they are one in five complaints or more.
 WINDOW_DAYS = 7
@@ -44,7 +45,7 @@ def start_daily_counts(runner: Runner, feed: DataFrame) -> list[StreamingQuery]:
     _, rejected = split_valid(feed.dropna(subset="tipo"), checks)
 
     def store(changes: DataFrame) -> None:
-        by_key = overwrite_by(["data_ref", "freguesia_join_key"])
+        by_key = overwrite_by(["data_ref", PARISH])
         runner.warehouse.merge(DAILY_COUNTS, changes, F.col("data_ref"), by_key)
 
     return [runner.update(DAILY_COUNTS, counts, store), runner.append(REJECTED, rejected)]
@@ -52,7 +53,7 @@ def start_daily_counts(runner: Runner, feed: DataFrame) -> list[StreamingQuery]:
 
 def pest_windows(incidents: DataFrame) -> DataFrame:
     """Counts per parish and sliding week, with ``is_active`` where they call for an alert."""
-    days = incidents.select(gold.filing_day().alias("day"), "freguesia_join_key", "is_pragas")
+    days = incidents.select(gold.filing_day().alias("day"), PARISH, "is_pragas")
     starts = F.array(*[F.date_sub("day", back) for back in range(WINDOW_DAYS)])
     reports, complaints = F.col("pest_reports"), F.col("complaints")
     is_active = (reports >= FEWEST_PEST_REPORTS) & (

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbside.functions.dates import to_day
 from kerbside.functions.text import normalize_text
 from kerbside.operators.relational import evaluate_once, last_per_key
-from kerbside.plans.gold import daily_weather_measures
 from kerbside.plans.incremental import WEATHER_MEASURES, split_into_loads
-from kerbside.schemas import DAY
+from kerbside.schemas import DAY, MUNICIPALITY
 from kerbside.sources.replies import rejected, reply_problem
 from kerbside.sources.weather import flatten_hourly, parse_hourly
 from kerbside.storage.tables import Tables
@@ -34,10 +33,10 @@ UNUSABLE_REPLIES = "weather_reply_errors"
 
 def start_daily_weather(runner: Runner, feed: DataFrame) -> list[StreamingQuery]:
     """Keep each municipality's daily weather current, counting a reading sent twice only once."""
-    key = [DAY, "concelho_norm"]
+    key = [DAY, MUNICIPALITY]
     readings = feed.select(
         to_day(F.col("datetime")).alias(DAY),
-        normalize_text("concelho").alias("concelho_norm"),
+        normalize_text("concelho").alias(MUNICIPALITY),
         "datetime",
         # The state store compares bytes, and adding zero turns -0.0 into 0.0.
         *[(F.col(name) + 0).alias(name) for name in WEATHER_MEASURES],
@@ -47,7 +46,12 @@ def start_daily_weather(runner: Runner, feed: DataFrame) -> list[StreamingQuery]
         .dropna(subset=key)
         .dropDuplicates()
         .groupBy(key)
-        .agg(F.count("*").alias("readings"), *daily_weather_measures())
+        .agg(
+            F.count("*").alias("readings"),
+            F.avg("temperatura_c").alias("temp_media"),
+            F.max("temperatura_c").alias("temp_max"),
+            F.sum("chuva_mm").alias("precipitacao_total_mm"),
+        )
     )
 
     def store(changes: DataFrame) -> None:
