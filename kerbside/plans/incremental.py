@@ -76,7 +76,7 @@ def merge_incidents(warehouse: Warehouse, load: DataFrame, load_id: str) -> Data
 
     Only the months that the complaints were filed in are rewritten. Complaints have no id, so it
     is ``load_id`` that tells a repeat from new rows: a fact row that already names the load is left
-    alone.
+    alone. A rebuilt fact names no loads, so merge only what landed after the last rebuild.
     """
     counts = gold.daily_incidents(silver.incidents(load)).withColumnRenamed("data_ref", DAY)
     counts = warehouse.stage(FACT, counts.dropna())

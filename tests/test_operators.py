@@ -15,7 +15,7 @@ from kerbside.operators import relational
 from kerbside.operators.components import connected_components
 from kerbside.operators.joins import tiled_join
 from kerbside.operators.maps import widen_map
-from kerbside.operators.ranking import standings
+from kerbside.operators.ranking import standings, top_per_group
 from kerbside.operators.spine import Period, date_range, month_spine, spine, unpack_days
 from kerbside.session import temporary_settings
 from tests.brute_force import groups_of, linked_groups
@@ -86,6 +86,23 @@ def test_tiled_join_equals_a_plain_join(spark, keep_unmatched):
     assert rows(tiled_join(left, right, ["k"], keep_unmatched, rows_per_slice=4)) == rows(plain)
 
 
+def test_a_hot_key_is_totalled_before_it_is_looked_up(spark, capsys):
+    totals = relational.count_by(spark.range(9).selectExpr("least(id, 2) AS k"), ["k"], "n")
+    unlisted = relational.without_keys(totals, spark.range(1).toDF("k"))
+    unlisted.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("Aggregate")
+    assert rows(unlisted) == bag((1, 1), (2, 7))
+
+
+def test_top_rows_are_cut_down_before_the_shuffle(spark, capsys):
+    top = top_per_group(spark.range(9).selectExpr("id", "id > 0 AS g"), ["g"], ["id"], 2, "n")
+    top.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange") < plan.rindex("WindowGroupLimit")
+    assert rows(top, "id", "n") == bag((0, 1), (1, 1), (2, 2))
+
+
 def test_standings_across_many_ranges(spark):
     chance = random.Random(1)
     groups = chance.choices(["big", "big", "small", None], k=400)
