@@ -8,39 +8,22 @@ edges is reduced on the map side and never gathered.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.session import ship_to_executors
-from kerbside.storage.scratch import materialize, write_out
-
-ship_to_executors(__name__)
-
-# A contracted graph with no more edges than this is finished by one task, in a few megabytes.
-SMALL_REMAINDER = 200_000
+from kerbside.storage.scratch import write_out
 
 
-def connected_components(edges: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(vertex, component)`` for every vertex that has an edge to another one.
 
     ``edges`` has the non-null columns ``source`` and ``target``, both numbers or both text;
     direction and repeats don't matter. A component is named by an arbitrary one of its vertices.
     """
-    edges = write_out(_simplify(edges))
-    merges = []
-    for seed in count():
-        merges.append(materialize(_choose_representatives(edges, seed)))
+    edges, merges = write_out(_simplify(edges)), []
+    while not (merges and edges.isEmpty()):
+        merges.append(write_out(_choose_representatives(edges, seed=len(merges))))
         edges = write_out(_simplify(_contract(edges, merges[-1])))
-        remaining = edges.count()
-        if remaining <= small_remainder:
-            break
-    if remaining:
-        merges.append(edges.repartition(1).mapInPandas(_label_remainder, merges[-1].schema))
 
     labels = merges.pop()
     while merges:
@@ -75,15 +58,3 @@ def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return earlier.join(onward, "component", "left").select(
         "vertex", F.coalesce("onward", "component").alias("component")
     )
-
-
-def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hook the larger root of each edge under the smaller one until all edges agree."""
-    edges = pd.concat(batches)
-    codes, vertices = pd.factorize(pd.concat([edges["source"], edges["target"]]))
-    ends, root = codes.reshape(2, -1), np.arange(len(vertices))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pd.DataFrame({"vertex": vertices, "component": vertices[root]})

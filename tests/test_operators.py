@@ -115,12 +115,11 @@ def test_standings_across_many_ranges(spark):
     )
 
 
-@pytest.mark.parametrize("small_remainder", [0, 10_000])
-def test_components_of_a_chain_a_hub_and_random_edges(spark, small_remainder):
+def test_components_of_a_chain_a_hub_and_random_edges(spark):
     chance = random.Random(2)
     edges = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 160)]
     edges += [(chance.randrange(200, 300), chance.randrange(300, 400)) for _ in range(70)]
     frame = spark.createDataFrame(edges + edges[:5] + [(999, 999)], "source bigint, target bigint")
-    labels = connected_components(frame, small_remainder).collect()
+    labels = connected_components(frame).collect()
     assert len(labels) == len({vertex for edge in edges for vertex in edge})
     assert groups_of(labels) == linked_groups(edges)
