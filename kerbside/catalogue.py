@@ -1,4 +1,4 @@
-"""Finding the library's ready-made queries."""
+"""Finding the ready-made queries on waste services."""
 
 from __future__ import annotations
 
@@ -7,15 +7,16 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 
-import kerbside
+PACKAGES = ("analytics", "models", "plans", "quality", "sources", "streaming")
 
 
 def all_queries() -> dict[str, Callable]:
     """Every public function that takes a session and a folder of tables, by name."""
-    modules = pkgutil.walk_packages(kerbside.__path__, "kerbside.")
+    packages = [importlib.import_module(f"kerbside.{name}") for name in PACKAGES]
     return {
         name: function
-        for module in modules
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function) and not name.startswith("_")
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

@@ -23,6 +23,12 @@ def file_size(spark: SparkSession, uri: str) -> int | None:
     return status.getLen() if status.isFile() else None
 
 
+def make_folder(spark: SparkSession, uri: str) -> None:
+    """Create a folder, with its parents, unless it is there already."""
+    file_system, path = _resolve(spark, uri)
+    file_system.mkdirs(path)
+
+
 def touch(spark: SparkSession, uri: str) -> None:
     """Create an empty file, with its parent folders, unless it is there already."""
     file_system, path = _resolve(spark, uri)
