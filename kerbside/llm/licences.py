@@ -5,8 +5,8 @@ learns from notice templates, worn down and set among ordinary paragraphs, and f
 of the corpus as the unknown class. Held-out examples calibrate the chance of that class. A
 prediction is confirmed only if the paragraph also contains most of a template of its family.
 
-The model is small and sparse, and becomes part of the plan. Every paragraph is scored in the task
-that reads it, and no text is shuffled.
+Its terms are those of the templates, so the model is small and becomes part of the plan. Every
+paragraph is scored in the task that reads it, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import chain, pairwise
 from operator import add
 
 import numpy as np
@@ -35,7 +35,7 @@ LINE_BREAK, BLANK_LINE = r"\n", r"\n[^\p{L}\p{N}\n]*\n"
 
 MOST_BACKGROUND_PARAGRAPHS = 2_000
 EXAMPLES_PER_FAMILY = 150
-DROPPED_TERMS = 0.1
+DROPPED_TERMS = 0.15
 HELD_OUT_SHARE = 0.2
 LEAST_TEMPLATE_MATCH = 0.7
 
@@ -54,7 +54,7 @@ class LicenceModel:
     offset: float = 0.0
 
     def predict(self, terms: Column) -> Column:
-        """For distinct terms: the likeliest family as ``best``, its ``chance``, and ``unknown``."""
+        """For known terms: the likeliest family as ``best``, its ``chance``, and ``unknown``."""
         vocabulary = _constant(list(self.weights), "array<string>")
         weights = _constant(list(self.weights.values()), "array<array<double>>")
 
@@ -74,8 +74,7 @@ class LicenceModel:
             unknown = _sigmoid(self.slope * raw.margin + self.offset)
             return raw.withField("unknown", unknown).withField("chance", (1 - unknown) / raw.spread)
 
-        weighted = F.filter(terms, lambda term: term.isin(list(self.weights)))
-        return _let(F.aggregate(weighted, F.lit(self.intercepts), add_term, chances), calibrated)
+        return _let(F.aggregate(terms, F.lit(self.intercepts), add_term, chances), calibrated)
 
     def template_match(self, terms: Column, family_no: Column) -> Column:
         """The largest share of the terms of one of a family's templates that are among these."""
@@ -107,11 +106,11 @@ def train_licence_model(
     examples = _examples(background, families, seed)
     vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
     regression = LogisticRegression(
-        family="multinomial", regParam=5e-5, elasticNetParam=0.5, standardization=False, maxIter=60
+        family="multinomial", regParam=2e-5, standardization=False, maxIter=80, tol=1e-4
     )
     fitted = regression.fit(vectors.transform(examples.filter(~F.col("is_held_out"))))
     by_term = np.round(fitted.coefficientMatrix.toArray().T, 3)
-    weights = {term: row.tolist() for term, row in zip(vocabulary, by_term) if row.any()}
+    weights = dict(zip(vocabulary, by_term.tolist()))
     model = LicenceModel(families, weights, np.round(fitted.interceptVector.toArray(), 3).tolist())
     return _calibrate(model, examples.filter("is_held_out"))
 
@@ -216,20 +215,33 @@ def _background(
 
 
 def _examples(background: DataFrame, families: Sequence[Family], seed: int) -> DataFrame:
-    """``(label, terms, is_held_out)``: notices, notices amid other text, and that text."""
-    classes = (*families, UNKNOWN)
-    by_class = [list(map(terms_of, family.templates())) for family in classes]
-    templates, example = _constant(by_class, "array<array<array<string>>>"), F.col("example")
-    label = F.pmod(example, F.lit(len(classes))).cast("int")
-    template = templates[label][F.pmod(F.xxhash64(example), F.size(templates[label]))]
-    worn = F.filter(template, lambda term: uniform(example, term, F.lit(seed)) >= DROPPED_TERMS)
-
-    numbers = background.sparkSession.range(EXAMPLES_PER_FAMILY * len(classes), numPartitions=1)
+    """``(label, terms, is_held_out)``: each setting with a notice, with a decoy and with neither.
+
+    A setting is an ordinary paragraph or nothing. A decoy is a hard case of the unknown class, what
+    remains of a notice without its telling terms, or its words without any of their pairs.
+    """
+    notices = [list(map(terms_of, family.templates())) for family in families]
+    hard_cases = list(map(terms_of, UNKNOWN.templates()))
+    bland = set(chain(*hard_cases))
+    remains = [sorted(bland & {*terms}) for terms in chain(*notices) if not bland >= {*terms}]
+    scattered = [[[t for t in terms if " " not in t] for terms in own] for own in notices]
+    decoys, example = [hard_cases, remains] * (len(families) // 2 + 1) + scattered, F.col("example")
+
+    def labelled(label: Column, terms: Column) -> Column:
+        return F.struct(label.alias("label"), F.array_union("terms", terms).alias("terms"))
+
+    def drawn_from(groups: list) -> tuple[Column, Column]:
+        group_no = F.pmod(example, F.lit(len(groups))).cast("int")
+        group = _constant(groups, "array<array<array<string>>>")[group_no]
+        template = group[F.pmod(F.xxhash64(example), F.size(group))]
+        return group_no, F.filter(template, lambda term: uniform(example, term) >= DROPPED_TERMS)
+
+    unknown, (_, decoy) = F.lit(len(families)), drawn_from(decoys)
+    cases = labelled(*drawn_from(notices)), labelled(unknown, decoy), labelled(unknown, F.array())
+    numbers = background.sparkSession.range(EXAMPLES_PER_FAMILY * len(families), numPartitions=1)
     settings = background.union(numbers.select("id", F.array()))
-    with_notice = F.struct(label.alias("label"), F.array_union("terms", worn).alias("terms"))
-    without = F.struct(F.lit(len(families)).alias("label"), F.col("terms"))
     is_held_out = (uniform(F.lit(seed), example) < HELD_OUT_SHARE).alias("is_held_out")
-    return write_out(settings.select(is_held_out, F.inline(F.array(with_notice, without))))
+    return write_out(settings.select(is_held_out, F.inline(F.array(*cases))))
 
 
 def _calibrate(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
