@@ -78,6 +78,9 @@ def format_chats(
         template.header(F.col("order.role")).alias("header"),
         template.body(F.col("text")).alias("body"),
     )
+    # With the stored key's type, the join needs no cast and so no second shuffle of the texts.
+    stored_key = F.col("conversation").cast(kept.schema["conversation"].dataType)
+    messages = messages.withColumn("conversation", stored_key)
     parts = messages.groupBy(*PART).agg(F.sort_array(F.collect_set(segment)).alias("segments"))
     text = F.array_join(F.transform("segments", lambda turn: F.concat(turn.header, turn.body)), "")
     return parts.join(kept, PART).select(
