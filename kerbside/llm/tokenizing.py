@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_FILE = "byte_bpe_50k.json"
-MOST_REMEMBERED_WORDS = 600_000
+MOST_REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_WORD = 32
 WORDS_PER_CALL = 4096
 
@@ -94,14 +94,16 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 
 def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-    """Where a text starts, or a space or line feed follows a visible character.
+    """Where a text starts, a gap follows a visible character, or a stop or comma follows a letter.
 
-    Only printable ASCII and the two-byte characters from U+00C0 are known to be visible. After
-    other characters a word just runs on, which costs time but changes no id.
+    Only ASCII and the accented Latin letters are recognised. After other characters a word just
+    runs on, which costs time but changes no id.
     """
-    ends_visible = (data > 0x20) & (data < 0x7F)
-    ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    ends_letter = (data | 0x20) - ord("a") < 26
+    ends_letter[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xC9) & (data[1:] | 0x20 != 0xB7)
+    ends_visible = ends_letter | (data > 0x20) & (data < 0x7F)
+    is_gap, is_stop = ((data[1:] == one) | (data[1:] == other) for one, other in (b" \n", b".,"))
     starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = ends_visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    starts[1:-1] = ends_visible[:-1] & is_gap | ends_letter[:-1] & is_stop
     starts[text_starts] = True
     return np.flatnonzero(starts)

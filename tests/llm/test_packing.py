@@ -17,7 +17,7 @@ from kerbside.llm.packing import Packer, Piece, pack_documents, packed_pieces, p
 from kerbside.llm.tokenizing import Encoder
 from tests.llm.corpora import ODD_TEXTS, frame, prose, write_corpus
 
-FRAGMENTS = [*" \n\t\x1c\x85\xa0 '.1aéß中", "  ", "'s", " the", "<|endoftext|>", "\U0001f600"]
+FRAGMENTS = [*" \n\t\x1c\x85\xa0\u2003'.,@[`{1aZéß×÷ž中\U0001f600", "  ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
