@@ -99,7 +99,9 @@ def drop_near_duplicates(
     """One row of each group of near duplicates, that with the least id, with all its columns."""
     groups = near_duplicate_groups(docs, words_per_shingle, max_distance)
     leaders = write_out(groups.select(F.col("leader").alias("key")).distinct())
-    unrepeated = docs.select(document_key(), whole_row()).dropDuplicates(["key"])
+    # With the stored key's type, the join needs no cast and so no second shuffle of the texts.
+    key = document_key().cast(leaders.schema["key"].dataType).alias("key")
+    unrepeated = docs.select(key, whole_row()).dropDuplicates(["key"])
     return unrepeated.join(leaders, "key").select("row.*")
 
 
