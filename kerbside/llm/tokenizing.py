@@ -4,18 +4,19 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_FILE = "byte_bpe_50k.json"
-MOST_REMEMBERED_WORDS = 500_000
-LONGEST_REMEMBERED_WORD = 32
-WORDS_PER_CALL = 4096
+MOST_REMEMBERED_BYTES = 24 << 20
+WORDS_PER_CALL = 256
 
 
 class Encoder:
@@ -30,65 +31,85 @@ class Encoder:
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         self.definition = Path(path).read_text(encoding="utf-8")
         self.goes_by_words = _is_plain_byte_level(json.loads(self.definition))
-        self._tokenizer: Tokenizer | None = None
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text."""
         if not self.goes_by_words:
-            return [np.frombuffer(ids, ID_TYPE) for ids in self._encode_each(texts)]
+            return [self._ids_of([text.decode()]) for text in texts]
         joined, text_starts = b"".join(texts), np.cumsum([0, *map(len, texts)])
         word_starts = _word_starts(np.frombuffer(joined, np.uint8), text_starts)
-        buffers = [None, pa.py_buffer(word_starts), pa.py_buffer(joined)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(word_starts) - 1, buffers)
-        coded = words.dictionary_encode()
-        ids_of_word = pa.array(self._encode_words(coded.dictionary), pa.large_binary())
-        _, offsets, ids = ids_of_word.take(coded.indices).buffers()
+        coded = _cut_at(word_starts, joined).dictionary_encode()
+        _, offsets, ids = self._encode_words(coded.dictionary).take(coded.indices).buffers()
         id_starts = np.frombuffer(offsets, np.int64)[np.searchsorted(word_starts, text_starts)]
         return np.split(np.frombuffer(ids, ID_TYPE), id_starts // ID_TYPE.itemsize)[1:-1]
 
-    def _encode_words(self, distinct: pa.Array) -> list[bytes]:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._remembered.get, words))
-        missing = [n for n, ids in enumerate(found) if ids is None]
-        for n, ids in zip(missing, self._encode_each([words[n] for n in missing])):
-            found[n] = ids
-            if len(words[n]) <= LONGEST_REMEMBERED_WORD:
-                self._remembered[words[n]] = ids
-        # Common words turn up early, so the words that came last are the ones to forget.
-        while len(self._remembered) > MOST_REMEMBERED_WORDS:
-            self._remembered.popitem()
-        return found
-
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark gives a task one core, so the tokenizer must not start threads of its own.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        calls = (texts[n : n + WORDS_PER_CALL] for n in range(0, len(texts), WORDS_PER_CALL))
-        encodings = chain.from_iterable(
-            self._tokenizer.encode_batch_fast([t.decode() for t in some], add_special_tokens=False)
-            for some in calls
-        )
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. These few are hashed, and the known ones probe."""
+        matches = pc.index_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[matches.drop_null()] = pc.indices_nonzero(matches.is_valid())
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+        ids = pa.concat_arrays([self._known_ids, self._encode_anew(new_words)])
+        # Common words turn up early, so little is lost once the memory is full.
+        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= MOST_REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = ids
+        return ids.take(places)
+
+    def _encode_anew(self, words: pa.Array) -> pa.Array:
+        """Many words share a call, and their ids are told apart by the bytes that each covers."""
+        starts = range(0, len(words) + 1, WORDS_PER_CALL)
+        calls = (words[n : n + WORDS_PER_CALL].cast(pa.large_string()) for n in starts)
+        ids = np.concatenate([self._ids_of(some.to_pylist()) for some in calls])
+        word_ends = np.cumsum(pc.binary_length(words))
+        id_ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
+        return _cut_at(np.append(0, id_ends) * ID_TYPE.itemsize, ids)
+
+    def _ids_of(self, parts: list[str]) -> np.ndarray:
+        [encoding] = self._tokenizer.encode_batch_fast([parts], True, add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core, so the tokenizer must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """A byte-level token is spelled with one character for each of its bytes."""
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+
+
+def _cut_at(offsets: np.ndarray, data: bytes | np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether texts are split by the usual byte-level pattern, and special tokens survive a cut."""
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether the usual pattern splits texts, each byte has a token and no added token is cut."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
 
     def stays_whole(token: dict) -> bool:
         content = np.frombuffer(token["content"].encode(), np.uint8)
         is_one_word = len(_word_starts(content, np.array([0, len(content)]))) == 2
-        return is_one_word and not any(token[key] for key in ("lstrip", "rstrip", "single_word"))
+        is_bare = not any(token[key] for key in ("lstrip", "rstrip", "single_word"))
+        return is_one_word and is_bare and token["content"].isascii()
 
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and all(map(stays_whole, definition["added_tokens"]))
     )
 
