@@ -66,7 +66,12 @@ def bounded_sample(rows: DataFrame, most: int, seed: int) -> DataFrame:
 
 
 def text_slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of whole texts, each run of about ``most_bytes`` or one text more."""
+    """Consecutive runs of whole texts, each run of about ``most_bytes`` or one text more.
+
+    Python workers outlive their tasks, so what Arrow used for a run is handed back after it.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // most_bytes)) + 1
-    return (slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)]))
+    for bounds in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(*bounds)
+        pa.default_memory_pool().release_unused()

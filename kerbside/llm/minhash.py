@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import whole_text
 from kerbside.llm.shingles import shingle_hashes
+from kerbside.llm.task_io import use_small_batches
 
 EMPTY_BIN = np.uint64(2**64 - 1)
 
@@ -99,6 +100,7 @@ def fingerprint_documents(docs: DataFrame, hasher: MinHasher = MinHasher()) -> D
     Equal texts have equal fingerprints, and a null text counts as empty. Null ids and repeated rows
     pass through, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     return docs.select("doc_id", hasher.fingerprint(whole_text()).alias("fingerprint"))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kerbside.llm.corpus import read_table, text_slices, whole_text
-from kerbside.llm.task_io import broadcast_with_code, in_batches
+from kerbside.llm.task_io import broadcast_with_code, in_batches, use_small_batches
 from kerbside.llm.tokenizing import ID_TYPE, Encoder
 from kerbside.operators.relational import union_all
 from kerbside.storage.scratch import write_out
@@ -139,6 +139,7 @@ def pack_documents(
         f"sequence_id bigint, token_ids binary, pieces array<struct<{piece_type}>>, open_in bigint"
     )
     arrow_schema = to_arrow_schema(schema)
+    use_small_batches(spark)
     # A worker keeps a broadcast value from task to task, and with it the words that it remembers.
     shared_encoder = broadcast_with_code(spark, encoder)
 

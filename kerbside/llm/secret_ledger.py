@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbside.llm.corpus import document_key, read_table, whole_row, whole_text
 from kerbside.llm.secret_rules import BASE_RULES, RULES, Rule
+from kerbside.llm.task_io import use_small_batches
 from kerbside.operators.joins import tiled_join
 from kerbside.storage import files
 from kerbside.storage.scratch import scratch_folder, write_out
@@ -61,6 +62,7 @@ class BlobLedger:
         null text is the empty blob. Null places and repeated rows each get their row, and no rows
         give no rows.
         """
+        use_small_batches(self.spark)
         blob = F.unhex(F.sha2(whole_text(text), 256)).alias("blob")
         addressed = versions.select(place.alias("place"), blob, whole_text(text).alias("text"))
         places = write_out(addressed.drop("text"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import document_key, read_table, whole_row, whole_text
 from kerbside.llm.shingles import shingle_hashes
+from kerbside.llm.task_io import use_small_batches
 from kerbside.operators.components import connected_components
 from kerbside.operators.joins import tiled_join
 from kerbside.operators.relational import count_by, union_all
@@ -82,6 +83,7 @@ def near_duplicate_groups(
     texts have fingerprint 0 and are linked like any other. Repeated rows each get a row, a null id
     leads only a group without other ids, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     fingerprint = simhash(whole_text(), words_per_shingle).alias("fingerprint")
     signed = write_out(docs.select(document_key(), fingerprint))
     distinct = write_out(signed.groupBy("fingerprint").agg(F.min("key").alias("first")))

@@ -13,8 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 4_000_000
 ROW_OVERHEAD_BYTES = 256
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session sets a size of its own.
+
+    A batch is held several times over outside the JVM's heap, and neither side hands that memory
+    back. The setting stays, because a lazy result is computed after its operator has returned.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -38,6 +49,7 @@ def map_rows(
     rows: DataFrame, transform: Callable[[Iterator[dict]], Iterator[dict]], schema: str
 ) -> DataFrame:
     """Stream each partition through a generator of rows, in Arrow batches of a few megabytes."""
+    use_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

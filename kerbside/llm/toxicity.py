@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import bounded_sample, read_table, text_slices, whole_text
+from kerbside.llm.task_io import use_small_batches
 from kerbside.operators.relational import sum_by
 from kerbside.storage.scratch import write_out
 
@@ -136,6 +137,7 @@ def train_toxicity(
     ``prior`` is the toxic share of all documents. Null ids are not learnt from, and equal texts are
     one example. Without any example, the model gives every text the prior.
     """
+    use_small_batches(docs.sparkSession)
     prior = min(max(prior, 1e-3), 1 - 1e-3)
     examples = _examples(docs, confirmed, training)
     terms = _typical_terms(examples, prior, training)
@@ -175,6 +177,7 @@ def train_on_labels(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, with all their columns and repeats, whose text scores below the threshold."""
+    use_small_batches(docs.sparkSession)
     return docs.filter(model.score(whole_text()) < threshold)
 
 
