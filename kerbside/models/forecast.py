@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.analytics.weather_effects import daily_series
-from kerbside.models.features import DECIMALS, HELD_OUT, day_features, days_before
+from kerbside.models.features import DECIMALS, HELD_OUT, day_features
 from kerbside.operators.spine import Period
+from kerbside.plans.gold import REPORTING_PERIOD
 from kerbside.plans.silver import Silver
 from kerbside.schemas import DAY, MUNICIPALITY
+from kerbside.storage.publishing import publish
 from kerbside.storage.scratch import materialize
 from kerbside.storage.warehouse import Warehouse
 
 DAY_FACTORS = "forecast_day_factors"
 LEVELS = "forecast_levels"
 
-TRAINING_DAYS = 140
 # A day's weight in the level halves over this many days.
 HALF_LIFE_DAYS = 60
 # A burst counts as no more than this multiple of a usual day, plus a few complaints.
@@ -31,17 +32,23 @@ def train_forecast(history: DataFrame, warehouse: Warehouse) -> None:
 
     The day factors are one Poisson regression on weekday and weather that all municipalities
     share. A municipality's level is then its complaints over the factors of the same days.
+
+    Complaints are published by the half-year, and some half-years were hardly recorded. So days are
+    compared within their own half-year, and weigh in the level by how much of it was recorded.
     """
+    history = history.withColumn("half", F.year(DAY) * 2 + (F.month(DAY) > 6).cast("int"))
+    recording = history.groupBy("half").agg(F.avg("complaints").alias("recorded"))
     all_days = Window.partitionBy(MUNICIPALITY)
     usual, complaints = F.col("usual"), F.col("complaints")
     days = materialize(
-        history.withColumns(
+        history.join(recording, "half")
+        .withColumns(
             {
-                "usual": F.avg(complaints).over(all_days),
+                "usual": F.avg(complaints).over(Window.partitionBy(MUNICIPALITY, "half")),
                 "age": F.datediff(F.max(DAY).over(all_days), DAY),
             }
         )
-        .filter(usual > 0)
+        .filter(F.col("recorded") > 0)
         .withColumn("label", F.least(complaints, BURST_FACTOR * usual + BURST_ALLOWANCE))
     )
     if days.isEmpty():
@@ -51,10 +58,10 @@ def train_forecast(history: DataFrame, warehouse: Warehouse) -> None:
     poisson = GeneralizedLinearRegression(
         family="poisson", offsetCol="offset", predictionCol="factor", regParam=RIDGE
     )
-    model = poisson.fit(_with_features(days).withColumn("offset", F.ln(usual)))
-    model.write().overwrite().save(warehouse.path(DAY_FACTORS))
+    model = poisson.fit(_with_features(days.filter(usual > 0)).withColumn("offset", F.ln(usual)))
+    publish(warehouse.spark, warehouse.path(DAY_FACTORS), model.save)
 
-    weight = F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
+    weight = F.col("recorded") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
     level = F.sum(weight * F.col("label")) / F.sum(weight * F.col("factor"))
     levels = model.transform(_with_features(days)).groupBy(MUNICIPALITY).agg(level.alias("level"))
     warehouse.replace(LEVELS, levels)
@@ -72,8 +79,8 @@ def predict(days: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def backtest(views: Silver, warehouse: Warehouse, held_out: Period = HELD_OUT) -> DataFrame:
-    """Train on the days before a period, and set the forecast for it against what happened."""
-    training = days_before(held_out, TRAINING_DAYS)
+    """Train on all days before a period, and set the forecast for it against what happened."""
+    training = Period(REPORTING_PERIOD.start, held_out.start)
     series = materialize(daily_series(views, Period(training.start, held_out.end)))
     train_forecast(series.filter(training.holds(F.col(DAY))), warehouse)
     forecast = predict(series.filter(held_out.holds(F.col(DAY))), warehouse)

@@ -14,6 +14,7 @@ from kerbside.operators.spine import Period, spine
 from kerbside.plans import gold, silver
 from kerbside.plans.silver import Silver
 from kerbside.schemas import DAY, MUNICIPALITY, PARISH
+from kerbside.storage.publishing import publish
 from kerbside.storage.scratch import materialize
 from kerbside.storage.warehouse import Warehouse
 
@@ -63,7 +64,7 @@ def parish_days(views: Silver, period: Period) -> DataFrame:
 def train_pest_model(days: DataFrame, warehouse: Warehouse) -> None:
     """Fit a logistic regression on rows of :func:`parish_days` and store it."""
     model = LogisticRegression(labelCol="had_pests", regParam=RIDGE).fit(days)
-    model.write().overwrite().save(warehouse.path(MODEL))
+    publish(warehouse.spark, warehouse.path(MODEL), model.save)
 
 
 def score(days: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -73,9 +74,17 @@ def score(days: DataFrame, warehouse: Warehouse) -> DataFrame:
     return scored.select(*days.drop("features").columns, risk.alias("risk"))
 
 
-def backtest(views: Silver, warehouse: Warehouse, held_out: Period = HELD_OUT) -> DataFrame:
-    """Train on the days before a period, and score each parish on each of its days."""
-    training = days_before(held_out, TRAINING_DAYS)
+def backtest(
+    views: Silver,
+    warehouse: Warehouse,
+    held_out: Period = HELD_OUT,
+    training_days: int = TRAINING_DAYS,
+) -> DataFrame:
+    """Score each parish on each day of a period, after fitting on the days before it.
+
+    ``training_days`` bounds the labelled rows that the classifier is fitted on, per parish.
+    """
+    training = days_before(held_out, training_days)
     days = materialize(parish_days(views, Period(training.start, held_out.end)))
     days = days.withColumnRenamed(PARISH, "freguesia_norm")
     if days.isEmpty():
@@ -84,6 +93,11 @@ def backtest(views: Silver, warehouse: Warehouse, held_out: Period = HELD_OUT) -
     return score(days.filter(held_out.holds(F.col(DAY))), warehouse)
 
 
-def pest_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each parish's daily risk of a pest report in the held-out December, to plan inspections."""
-    return backtest(Silver.over(spark, data_dir), Warehouse.scratch(spark))
+def pest_risk_scores(
+    spark: SparkSession, data_dir: str, training_days: int = TRAINING_DAYS
+) -> DataFrame:
+    """Each parish's daily risk of a pest report in the held-out December, to plan inspections.
+
+    The classifier is fitted on the last ``training_days`` before December.
+    """
+    return backtest(Silver.over(spark, data_dir), Warehouse.scratch(spark), HELD_OUT, training_days)

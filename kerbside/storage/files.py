@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -16,11 +19,11 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return file_system.exists(path)
 
 
-def file_size(spark: SparkSession, uri: str) -> int | None:
-    """The length of a file in bytes, or None for a folder."""
+def names(spark: SparkSession, uri: str) -> list[str]:
+    """The names of what lies in a folder; none if it is missing."""
     file_system, path = _resolve(spark, uri)
-    status = file_system.getFileStatus(path)
-    return status.getLen() if status.isFile() else None
+    found = file_system.listStatus(path) if file_system.exists(path) else []
+    return [status.getPath().getName() for status in found]
 
 
 def make_folder(spark: SparkSession, uri: str) -> None:
@@ -29,19 +32,29 @@ def make_folder(spark: SparkSession, uri: str) -> None:
     file_system.mkdirs(path)
 
 
-def touch(spark: SparkSession, uri: str) -> None:
-    """Create an empty file, with its parent folders, unless it is there already."""
-    file_system, path = _resolve(spark, uri)
-    file_system.createNewFile(path)
+def write_text(spark: SparkSession, uri: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    draft = child(uri.rpartition("/")[0], f"_{uuid.uuid4().hex}")
+    file_system, path = _resolve(spark, draft)
+    with closing(file_system.create(path)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, uri)
 
 
 def rename(spark: SparkSession, uri: str, new_uri: str) -> None:
-    """Give a file another name, in one step."""
-    file_system, path = _resolve(spark, uri)
-    if not file_system.rename(path, _resolve(spark, new_uri)[1]):
+    """Give a file or folder an unused name, creating the folders above that."""
+    (file_system, path), (_, new_path) = _resolve(spark, uri), _resolve(spark, new_uri)
+    file_system.mkdirs(new_path.getParent())
+    if not file_system.rename(path, new_path):
         raise OSError(f"could not rename {uri} to {new_uri}")
 
 
+def remove(spark: SparkSession, uri: str) -> None:
+    """Delete a folder that the caller has just made itself."""
+    file_system, path = _resolve(spark, uri)
+    file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, uri: str) -> tuple:
     """Hadoop's file system and path objects; PySpark has no public way to them."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
