@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.analytics.recycling_points import official_places
 from kerbside.functions.geo import distance_m
 from kerbside.functions.text import classify
-from kerbside.operators.relational import count_by, evaluate_once, union_all, zero_fill
+from kerbside.operators.relational import count_by, evaluate_once, sum_by, union_all, zero_fill
 from kerbside.operators.spatial import PLACE, chain_within, located, nearest_within, totals_within
 from kerbside.plans.gold import point_capacity
 from kerbside.plans.silver import Silver
@@ -90,14 +90,23 @@ def propose_points(
     best_first = F.struct(-F.col("complaints"), *PLACE)
     to_pick = distance_m(*map(F.col, PLACE), *[F.col("pick")[name] for name in PLACE])
 
-    proposals = []
+    unserved, proposals = write_out(unserved), []
+    reach = totals_within(unserved, unserved, radius_m, gains, scope=[PARISH])
     for pick_no in range(1, picks + 1):
-        unserved = write_out(unserved)
-        reach = totals_within(unserved, unserved, radius_m, gains, scope=[PARISH])
+        reach = write_out(reach)
         best = F.min_by(F.struct(*PLACE, *gains), best_first).alias("pick")
-        picked = materialize(reach.groupBy(PARISH).agg(best))
+        picked = write_out(reach.groupBy(PARISH).agg(best))
         proposals.append(picked.select(PARISH, F.lit(pick_no).alias("pick_no"), "pick.*"))
-        unserved = unserved.join(picked, PARISH).filter(to_pick > radius_m).drop("pick")
+        if pick_no == picks:
+            break
+        # Only the places around a pick lose gains, so only they are searched again.
+        around = unserved.join(picked, PARISH)
+        served, unserved = around.filter(to_pick <= radius_m), around.filter(to_pick > radius_m)
+        nearby, unserved = unserved.filter(to_pick < 3 * radius_m), unserved.drop("pick")
+        lost = totals_within(nearby, served, radius_m, gains, scope=[PARISH])
+        remaining = reach.join(picked, PARISH).filter(to_pick > radius_m).drop("pick")
+        losses = lost.withColumns({name: -F.col(name) for name in gains})
+        reach = sum_by(union_all([remaining, losses]), [PARISH, *PLACE], gains)
     return union_all(proposals).withColumnsRenamed({name: f"{name}_served" for name in gains})
 
 
