@@ -21,10 +21,15 @@ def is_complete(text: Column) -> Column:
     """Whether the text is one whole JSON value. Never null.
 
     ``from_json`` forgives cut-off text and ignores what follows the value. Here the text is
-    wrapped in an object whose last member the parser only reaches if all before it is sound.
+    wrapped in an object whose last member the parser only reaches if all before it is sound. It
+    must pass both as a member and as an item of a list, which no value with a tail can do.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}'))
-    return parse(wrapped, "reached_end boolean")["reached_end"].eqNullSafe(True)
+
+    def is_sound(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit('{"value":' + before), text, F.lit(after + ',"reached_end":true}'))
+        return parse(wrapped, "reached_end boolean")["reached_end"].eqNullSafe(True)
+
+    return is_sound("", "") & is_sound("[", "]")
 
 
 def opens_object(text: Column) -> Column:

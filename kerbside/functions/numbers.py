@@ -12,6 +12,11 @@ DECIMAL_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 WHOLE_NUMBER_WITH_POINT = r"^\s*([+-]?\d+)\.0*\s*\z"
 
 
+def finite(number: Column) -> Column:
+    """The number, or null if it is NaN or infinite."""
+    return F.when(F.abs(number) <= sys.float_info.max, number)
+
+
 def to_double(text: Column) -> Column:
     """The finite number that the text spells. ``NaN``, ``Infinity`` and ``1d`` spell none."""
     number = text.try_cast("double")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.dates import history_window
 from kerbside.functions.json_text import items, members, parse
-from kerbside.functions.numbers import to_double
+from kerbside.functions.numbers import finite, to_double
 from kerbside.operators.relational import evaluate_once, union_all
 from kerbside.sources.endpoints import EXAMPLE_ENDPOINTS, Endpoints
 from kerbside.sources.geography import extract_geography
@@ -96,7 +96,13 @@ def hourly_series(body: Column) -> Column:
     """
     numbers, texts = _series_type("double"), _series_type("string")
     fast, slow = (parse(body, f"hourly {series}")["hourly"] for series in (numbers, texts))
-    return F.when(is_even(fast), fast).otherwise(slow.try_cast(numbers))
+
+    def as_numbers(series: Column) -> Column:
+        time, *measures = COLUMN_OF_SERIES
+        arrays = [F.transform(series[name], to_double).alias(name) for name in measures]
+        return F.struct(series[time].alias(time), *arrays)
+
+    return F.when(is_even(fast), fast).otherwise(F.transform(F.array(slow), as_numbers)[0])
 
 
 def _series_type(measure_type: str) -> str:
@@ -126,6 +132,8 @@ def flatten_hourly(parsed: DataFrame) -> DataFrame:
         F.posexplode(F.arrays_zip(*arrays)).alias("position", "hour"),
     )
     hours = hours.select("hour.*", "concelho", "reply_id", "position")
+    measures = ("temperatura_c", "chuva_mm", "vento_kmh")
+    hours = hours.withColumns({name: finite(F.col(name)) for name in measures})
     return hours.withColumn("umidade_relativa", F.rint("umidade_relativa").try_cast("bigint"))
 
 
