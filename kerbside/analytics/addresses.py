@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.text import classify, empty_as_null, normalize_text
-from kerbside.operators.relational import evaluate_once, union_all
+from kerbside.operators.fuzzy import join_within_edits
+from kerbside.operators.joins import tiled_join
+from kerbside.operators.relational import count_by, evaluate_once, union_all, zero_fill
+from kerbside.schemas import PARISH
+from kerbside.storage.scratch import write_out
 from kerbside.storage.tables import Tables
 
 # Portuguese street types and their usual abbreviations, as name keys spell them.
@@ -113,6 +117,36 @@ def standardize(points: DataFrame) -> DataFrame:
     )
 
 
+def match_streets(addresses: DataFrame, points: DataFrame, most_edits: int = 2) -> DataFrame:
+    """Per address, the official streets of its parish within a few edits, and the nearest one.
+
+    Each distinct street is matched once, however many addresses or points lie on it.
+    """
+
+    def streets(rows: DataFrame, name: str) -> DataFrame:
+        parish, street = normalize_text("fre_ab").alias(PARISH), F.col("address_key").alias(name)
+        return write_out(standardize(rows).select("objectid", parish, street))
+
+    written, key = streets(addresses, "street"), [PARISH, "street"]
+    official = streets(points, "official_street").drop("objectid").dropna()
+    official = count_by(official, official.columns, "official_points")
+    distinct, texts = written.select(key).dropna().distinct(), ("street", "official_street")
+    close = join_within_edits(distinct, official, [PARISH], texts, most_edits)
+    nearest = F.min(F.struct("edits", "official_street", "official_points")).alias("nearest")
+    best = write_out(close.groupBy(key).agg(F.count("*").alias("candidates"), nearest))
+    shown = [f"nearest.{name}" for name in ("official_street", "edits", "official_points")]
+    matched = tiled_join(written, best, key, keep_unmatched=True)
+    return zero_fill(
+        matched.select("objectid", "candidates", *shown), ["candidates", "official_points"]
+    )
+
+
+def match_crew_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each address that a crew wrote down to an official street, despite typing slips."""
+    tables = Tables(spark, data_dir)
+    return match_streets(tables["crew_addresses"], tables["council_points"])
+
+
 def standardize_point_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard address of every point in every ``edition``; null is the current layer."""
     tables = Tables(spark, data_dir)

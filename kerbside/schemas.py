@@ -161,6 +161,8 @@ DOWNLOADS = schema(
     fetched_at=LOCAL_TIME,
 )
 
+CREW_ADDRESSES = schema(objectid=WHOLE, fre_ab=TEXT, top_mod_1=TEXT, prsl_local=TEXT)
+
 TABLES = {
     "parishes": PARISHES,
     "census_cells": CENSUS_CELLS,
@@ -173,4 +175,5 @@ TABLES = {
     "api_replies": API_REPLIES,
     "layer_pages": LAYER_PAGES,
     "downloads": DOWNLOADS,
+    "crew_addresses": CREW_ADDRESSES,
 }

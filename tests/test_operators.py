@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import random
 from collections import Counter
 from datetime import date
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from kerbside import schemas
 from kerbside.operators import relational
 from kerbside.operators.components import connected_components
+from kerbside.operators.fuzzy import join_within_edits
 from kerbside.operators.joins import tiled_join
 from kerbside.operators.maps import widen_map
 from kerbside.operators.ranking import standings, top_per_group
@@ -51,12 +51,18 @@ def test_widen_map_keeps_clashing_keys_apart(spark):
     assert rows(wide) == bag((1, "d", "e", "a", "b", "c"), (2, *[None] * 5))
 
 
-def test_widen_map_loses_no_key_beyond_the_column_limit(spark):
-    frame = spark.createDataFrame([({"a": "1", "b": "2", "c": "3"},), ({"b": "4"},)], ["tags"])
-    wide = widen_map(frame, "tags", most_columns=1).orderBy("b").collect()
-    assert [row.b for row in wide] == ["2", "4"]
-    assert json.loads(wide[0].other_members) == {"a": "1", "c": "3"}
-    assert wide[1].other_members is None
+def test_more_keys_than_a_header_holds_are_an_error(spark):
+    with pytest.raises(ValueError, match="too many"):
+        widen_map(spark.range(20_001).selectExpr("map(string(id), 'x') AS tags"), "tags")
+
+
+def test_texts_within_two_edits_equal_brute_force(spark):
+    chance = random.Random(3)
+    texts = sorted({"".join(chance.choices("abç", k=chance.randrange(9))) for _ in range(150)})
+    left, right = (spark.createDataFrame(list(zip(texts)), [name]) for name in "ab")
+    every_pair = left.join(right).withColumn("edits", F.levenshtein("a", "b"))
+    found = join_within_edits(left, right, [], ("a", "b"), 2)
+    assert rows(found) == rows(every_pair.filter("edits <= 2"))
 
 
 @pytest.mark.parametrize("last_day, days", [(3, [1, 2]), (1, [])])
