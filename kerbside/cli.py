@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.catalogue import all_queries
 from kerbside.functions.text import register_functions
 from kerbside.operators.spine import Period
-from kerbside.plans import gold, landing, live, refresh, silver
+from kerbside.plans import gold, landing, live, refresh, silver, sql_access
+from kerbside.plans.daily import DailyRun
+from kerbside.plans.journal import Journal
 from kerbside.session import build_session, object_store_settings
 from kerbside.sources.fetch import Pacing
+from kerbside.storage.bronze import Bronze
 from kerbside.storage.tables import Tables
 from kerbside.storage.warehouse import Warehouse
 
@@ -28,8 +31,7 @@ OPTIONS = {
     "end": dict(type=date.fromisoformat, default=gold.REPORTING_PERIOD.end, help="day after last"),
     "run-id": dict(help="name of this run; give it again to restart the run after a stop"),
     "allow-failures": dict(action="store_true", help="land what there is if requests failed"),
-    "min-pause": dict(type=float, default=Pacing.min_pause, help="seconds between two calls"),
-    "connections": dict(type=int, default=Pacing.connections, help="tasks that call at once"),
+    "min-pause": dict(type=float, default=Pacing.min_pause, help="least pause per host, in s"),
     "statement": dict(required=True, help="one SQL statement"),
     "name": dict(required=True, help="name of the query, as listed in the README"),
     "tables": dict(required=True, help="folder of the input tables"),
@@ -39,14 +41,17 @@ OPTIONS = {
 Job = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
 
+def _crawl(spark: SparkSession, given: argparse.Namespace) -> live.Crawl:
+    years = given.start.year, (given.end - timedelta(days=1)).year
+    store = Tables(spark, given.replies)
+    return live.Crawl(store, pacing=Pacing(given.min_pause), weather_years=years)
+
+
 def _fetch(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """Ask the public services for the Lisbon district and record their replies."""
-    store = Tables(spark, given.replies)
-    years = given.start.year, (given.end - timedelta(days=1)).year
-    pacing = Pacing(given.min_pause, given.connections)
-    crawl = live.Crawl(store, pacing=pacing, weather_years=years)
+    crawl = _crawl(spark, given)
     crawl.run(live.lisbon_seeds(spark), date.today())
-    return live.fetch_report(store).groupBy("service", "status").count()
+    return live.fetch_report(crawl.store).groupBy("service", "status").count()
 
 
 def _land(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -74,17 +79,23 @@ def _refresh(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def _daily(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """Run land, silver and gold."""
-    warehouse = refresh.land_and_refresh(
-        spark,
-        Tables(spark, given.replies),
-        given.bronze,
-        given.warehouse,
-        given.run_id,
+    """Fetch and land every source, then run silver and gold."""
+    warehouse = Warehouse(spark, given.warehouse)
+    day = DailyRun(
+        _crawl(spark, given),
+        live.lisbon_seeds(spark),
+        Bronze(spark, given.bronze),
+        warehouse,
         Period(given.start, given.end),
         fail_on_error=not given.allow_failures,
     )
-    return refresh.output_summary(warehouse)
+    return day.run(Journal(warehouse, given.run_id)).orderBy("finish_no")
+
+
+def _publish(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
+    """Name the silver and gold tables and normalizar_texto in the session's catalogue."""
+    sql_access.publish_names(Warehouse(spark, given.warehouse))
+    return sql_access.published_summary(spark)
 
 
 def _sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
@@ -110,12 +121,13 @@ def _saved(result: DataFrame, uri: str | None) -> DataFrame:
 
 
 COMMANDS: dict[str, tuple[Job, str]] = {
-    "fetch": (_fetch, "replies start end min-pause connections"),
+    "fetch": (_fetch, "replies start end min-pause"),
     "land": (_land, "replies bronze allow-failures"),
     "silver": (_silver, "bronze warehouse"),
     "gold": (_gold, "warehouse start end"),
     "refresh": (_refresh, "bronze warehouse start end run-id"),
-    "daily": (_daily, "replies bronze warehouse start end run-id allow-failures"),
+    "daily": (_daily, "replies bronze warehouse start end run-id min-pause allow-failures"),
+    "publish": (_publish, "warehouse"),
     "sql": (_sql, "warehouse statement output"),
     "query": (_query, "name tables output"),
 }
@@ -126,6 +138,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="kerbside", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--s3-endpoint", help="URL of the S3-compatible store behind s3a:// URIs")
+    parser.add_argument("--s3-region", help="region of that store")
+    parser.add_argument("--s3-credentials", help="URI of a Hadoop credential store with its keys")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (job, options) in COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -136,5 +150,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig()
     logging.getLogger("kerbside").setLevel(logging.INFO)
-    settings = object_store_settings(given.s3_endpoint) if given.s3_endpoint else {}
+    settings = object_store_settings(given.s3_endpoint, given.s3_region, given.s3_credentials)
     given.job(build_session(given.master, settings), given).show(MOST_ROWS_SHOWN, truncate=False)

@@ -65,14 +65,16 @@ def normalize_text(text: Column | str) -> Column:
     return F.lower(F.when(is_ascii, F.trim(text)).otherwise(accent_free))
 
 
-def register_functions(spark: SparkSession) -> None:
+def register_functions(spark: SparkSession, lasting: bool = False) -> None:
     """Make :func:`normalize_text` callable from SQL as ``normalizar_texto``.
 
-    It is a SQL function, so Spark inlines it in projections, groupings and join conditions.
+    It is a SQL function, so Spark inlines it in projections, groupings and join conditions. A
+    ``lasting`` one is kept in the current database, for all sessions that share the catalogue.
     """
     accented, plain = _accent_table()
+    kind = "FUNCTION" if lasting else "TEMPORARY FUNCTION"
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {NAME_KEY_FUNCTION}(name STRING) RETURNS STRING "
+        f"CREATE OR REPLACE {kind} {NAME_KEY_FUNCTION}(name STRING) RETURNS STRING "
         f"RETURN lower(translate(btrim(name, '{SPACE_SEPARATORS}'), '{accented}', '{plain}'))"
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.dates import date_parts
@@ -28,8 +28,9 @@ from kerbside.plans import silver
 from kerbside.plans.silver import Silver
 from kerbside.schemas import DAY, MUNICIPALITY, PARISH
 from kerbside.session import run_together
+from kerbside.storage.publishing import publish
 from kerbside.storage.tables import Tables, TableSource
-from kerbside.storage.warehouse import Warehouse
+from kerbside.storage.warehouse import Layout, Warehouse, by_partition
 
 CALENDAR = "gold_dim_calendario"
 FACT = "gold_fact_analise_diaria"
@@ -185,8 +186,9 @@ def daily_analysis(
     """
     parishes = attach_capacity(geography, capacity)
     months = month_spine(parishes.withColumn(MUNICIPALITY, normalize_text("concelho")), period)
-    months = attach_incidents(months, daily_incidents(incidents))
-    months = attach_weather(months, daily_weather(weather))
+    complaints = daily_incidents(incidents).filter(period.holds(F.col("data_ref")))
+    months = attach_incidents(months, complaints)
+    months = attach_weather(months, daily_weather(weather).filter(period.holds(F.col(DAY))))
 
     filed, measured = F.col("complaints")[F.col(DAY)], F.col("weather")[F.col(DAY)]
     counts = {new: F.coalesce(filed[old], F.lit(0)) for old, new in COMPLAINT_MEASURES.items()}
@@ -203,9 +205,22 @@ def landed_daily_analysis(landed: TableSource, period: Period = REPORTING_PERIOD
     )
 
 
-def store_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
-    """Replace the stored fact. It is kept by month, so that late complaints can be merged in."""
-    return warehouse.replace(FACT, fact, monthly_by=F.col(DAY))
+def stored_daily_analysis(warehouse: Warehouse, period: Period = REPORTING_PERIOD) -> DataFrame:
+    """The fact from the stored silver tables, of which only the period's rows are read."""
+    geography, incidents, points, weather = warehouse.read_all(
+        [silver.GEOGRAPHY, silver.INCIDENTS, silver.COUNCIL_POINTS, silver.WEATHER], period
+    )
+    incidents = incidents.filter(period.holds(F.col("data_ocorrencia")))
+    weather = weather.filter(period.holds(F.col(DAY)))
+    return daily_analysis(geography, incidents, capacity_by_parish(points), weather, period)
+
+
+def store_fact(warehouse: Warehouse, fact: DataFrame, by_day: bool = False) -> DataFrame:
+    """Replace the stored fact. By month it is quicker to build, and by day to merge into."""
+    if not by_day:
+        return warehouse.replace(FACT, fact, Layout(F.col(DAY), monthly=True))
+    layout = Layout(F.col(DAY))
+    return warehouse.replace(FACT, by_partition(fact, layout), layout)
 
 
 def report_order() -> list[Column]:
@@ -214,16 +229,16 @@ def report_order() -> list[Column]:
 
 
 def export_parquet(fact: DataFrame, uri: str) -> None:
-    """Overwrite the export. Its files, taken in name order, hold the fact in report order."""
-    fact.orderBy(*report_order()).write.mode("overwrite").parquet(uri)
+    """Replace the export. Its files, taken in name order, hold the fact in report order."""
+    publish(fact.sparkSession, uri, fact.orderBy(*report_order()).write.parquet)
 
 
 def recent_activity(fact: DataFrame, rows: int = 5) -> DataFrame:
     """The first parish-days with complaints in report order, numbered from 1."""
     shown = [DAY, "freguesia", "num_ecopontos", "total_queixas_diarias"]
     first = fact.filter(F.col("total_queixas_diarias") > 0).orderBy(*report_order()).limit(rows)
-    # A sorted limit leaves its rows in order in one partition, where the ids count up from 0.
-    return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("row_no"), *shown)
+    row_no = F.row_number().over(Window.orderBy(*report_order()))
+    return first.select(row_no.alias("row_no"), *shown)
 
 
 def store_gold(warehouse: Warehouse, period: Period = REPORTING_PERIOD) -> None:
@@ -231,11 +246,8 @@ def store_gold(warehouse: Warehouse, period: Period = REPORTING_PERIOD) -> None:
     spark = warehouse.spark
 
     def publish_fact() -> None:
-        geography, incidents, points, weather = warehouse.read_all(
-            [silver.GEOGRAPHY, silver.INCIDENTS, silver.COUNCIL_POINTS, silver.WEATHER]
-        )
-        fact = daily_analysis(geography, incidents, capacity_by_parish(points), weather, period)
-        export_parquet(store_fact(warehouse, fact), warehouse.path(EXPORT))
+        fact = store_fact(warehouse, stored_daily_analysis(warehouse, period))
+        export_parquet(fact, warehouse.path(EXPORT))
 
     run_together(spark, publish_fact, lambda: warehouse.replace(CALENDAR, calendar(spark, period)))
 

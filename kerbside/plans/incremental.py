@@ -7,6 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbside.functions.dates import to_local_timestamp
 from kerbside.functions.text import normalize_text
@@ -17,7 +18,7 @@ from kerbside.plans.silver import Silver
 from kerbside.schemas import DAY, MUNICIPALITY, PARISH
 from kerbside.session import run_together
 from kerbside.storage.tables import Tables
-from kerbside.storage.warehouse import Warehouse, months_in
+from kerbside.storage.warehouse import Warehouse
 
 HOURLY_WEATHER = "weather_by_hour"
 HOURLY_WEATHER_SCHEMA = (
@@ -63,24 +64,24 @@ def upsert_weather(warehouse: Warehouse, load: DataFrame, load_id: str) -> None:
     def newest(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return last_per_key(stored.unionByName(changes), HOUR_KEY, ["loaded_on", *WEATHER_MEASURES])
 
-    quarantined = invalid.drop("hour_start")
+    layout = warehouse.daily(F.col("hour_start"), MUNICIPALITY)
     run_together(
         warehouse.spark,
-        lambda: warehouse.merge(HOURLY_WEATHER, readings, F.col("hour_start"), newest),
-        lambda: warehouse.replace_part(REJECTED_WEATHER, "load_id", load_id, quarantined),
+        lambda: warehouse.merge(HOURLY_WEATHER, readings, layout, newest),
+        lambda: warehouse.replace_load(REJECTED_WEATHER, load_id, invalid.drop("hour_start")),
     )
 
 
 def merge_incidents(warehouse: Warehouse, load: DataFrame, load_id: str) -> DataFrame:
     """Add a load of landed complaints to the stored fact, and return the rows that it raised.
 
-    Only the months that the complaints were filed in are rewritten. Complaints have no id, so it
-    is ``load_id`` that tells a repeat from new rows: a fact row that already names the load is left
+    Only the partitions that the complaints fall in are rewritten. Complaints have no id, so it is
+    ``load_id`` that tells a repeat from new rows: a fact row that already names the load is left
     alone. A rebuilt fact names no loads, so merge only what landed after the last rebuild.
     """
     counts = gold.daily_incidents(silver.incidents(load)).withColumnRenamed("data_ref", DAY)
     counts = warehouse.stage(FACT, counts.dropna())
-    months = months_in(counts, F.col(DAY))
+    schema, layout = StructType.fromDDL(MERGEABLE_FACT), warehouse.layout_of(FACT, F.col(DAY))
 
     loads = F.coalesce(MERGED_LOADS, F.create_map())
     is_due = F.col("total_queixas").isNotNull() & ~F.map_contains_key(loads, load_id)
@@ -89,15 +90,15 @@ def merge_incidents(warehouse: Warehouse, load: DataFrame, load_id: str) -> Data
         loads, F.create_map(F.lit(load_id), "total_queixas_diarias")
     )
     merged = (
-        warehouse.months_of(FACT, MERGEABLE_FACT, months)
+        warehouse.parts_touched(FACT, schema, counts, layout)
         .withColumn(PARISH, normalize_text("freguesia"))
         .join(counts, [DAY, PARISH], "left")
         .withColumns({n: F.when(is_due, new).otherwise(F.col(n)) for n, new in updates.items()})
     )
-    warehouse.update_months(FACT, merged.select(*FACT_COLUMNS, MERGED_LOADS), F.col(DAY))
+    warehouse.replace_parts(FACT, merged.select(*FACT_COLUMNS, MERGED_LOADS), layout)
 
     before = F.col(MERGED_LOADS)[load_id]
-    raised = warehouse.months_of(FACT, MERGEABLE_FACT, months).filter(before.isNotNull())
+    raised = warehouse.parts_touched(FACT, schema, counts, layout).filter(before.isNotNull())
     return raised.select(
         DAY, "concelho", "freguesia", before.alias("queixas_before"), *COMPLAINT_MEASURES.values()
     )
@@ -120,5 +121,5 @@ def gold_late_incident_merge(
     views = Silver(tables)
     capacity = gold.landed_capacity(tables)
     fact = gold.daily_analysis(views.geography, silver.incidents(known), capacity, views.weather)
-    gold.store_fact(warehouse, fact)
+    gold.store_fact(warehouse, fact, by_day=True)
     return merge_incidents(warehouse, late, f"after-{built_on}")

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from itertools import count
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,6 @@ from kerbside.sources.replies import (
     accepted,
     latest_replies,
     reply_problem,
-    requests_to,
     status_problem,
 )
 from kerbside.sources.weather import FIRST_YEAR, LAST_YEAR, locate, plan_weather
@@ -88,17 +88,80 @@ class Crawl:
     weather_years: tuple[int, int] = (FIRST_YEAR, LAST_YEAR)
     headers: Mapping[str, str] = field(default_factory=dict)
     transports: Mapping[str, Transport] = field(default_factory=dict)
+    # One fetch runs at a time, so that two never press the same host or append to the same table.
+    _fetching: Lock = field(default_factory=Lock, init=False)
+
+    def __post_init__(self) -> None:
+        for log in (API, PAGES, DOWNLOADS):
+            files.make_folder(self.store.spark, self.store.path(log.table))
+
+    @classmethod
+    def replaying(cls, recorded: Tables) -> Crawl:
+        """A run into scratch space, in which each call gets its last recorded attempt."""
+        store = Tables(recorded.spark, scratch_folder(recorded.spark, "replies"))
+        return cls(store, EXAMPLE_ENDPOINTS, UNPACED, transports=recorded_transports(recorded))
 
     def run(self, seeds: DataFrame, today: date) -> None:
-        """Fetch all that follows from the seeds, a table of ``(service, request_key)``."""
-        seeds, service = seeds.select(*SUBJECT), F.col("service")
-        layer_seeds = seeds.filter(service.isin(*LAYER_KINDS)).toDF("kind", "layer_url")
+        """Fetch all that follows from the seeds, a table of ``(service, request_key)``.
+
+        Each ``fetch_`` method does one source, and returns the number of its distinct requests.
+        """
+
+        def by_place(seeds: DataFrame) -> None:
+            self.fetch_geography(seeds)
+            geography = self.geography()
+            self.fetch_census(geography)
+            self.fetch_weather(geography, today)
+
+        sources = by_place, self.fetch_layers, self.fetch_map, self.fetch_incidents
+        run_together(self.store.spark, *[partial(source, seeds) for source in sources])
+
+    def fetch_geography(self, seeds: DataFrame) -> int:
+        """The districts, then their municipalities' parishes and missing codes."""
+        districts = self._look_up(_seeds_of(seeds, "district"))
+        listed = listed_municipalities(latest_replies(self.store[API.table], "district"))
+        return districts + self._look_up(follow_up_requests(listed))
+
+    def geography(self) -> DataFrame:
+        """The hierarchy that the replies so far describe."""
+        return extract_geography(self.store[API.table]).rows
+
+    def fetch_census(self, geography: DataFrame) -> int:
+        """Every indicator for every municipality with a code."""
+        url = self.endpoints.census_url(F.col("varcd"), F.col("request_key"))
+        return self._ask_services(census_requests(geography).withColumn("url", url))
+
+    def fetch_weather(self, geography: DataFrame, today: date) -> int:
+        """A search for each municipality in its district, then the history of those found.
+
+        Replies go by the municipality's name, so of two namesakes the first district's is found.
+        """
+        name = F.col("concelho")
+        named = geography.groupBy(name).agg(F.min("distrito").alias("distrito"))
+        url = self.endpoints.geocode_url(name, F.col("distrito"))
+        search = {"service": F.lit("geocode"), "request_key": name, "url": url}
+        searches = self._ask_services(named.filter(name.isNotNull()).withColumns(search))
+        places = locate(self.store[API.table], geography)
+        histories = plan_weather(places, self.endpoints, today, *self.weather_years)
+        history = {"service": F.lit("weather"), "request_key": name}
+        return searches + self._ask_services(histories.withColumns(history))
+
+    def fetch_map(self, seeds: DataFrame) -> int:
+        """The recycling nodes of each search area."""
+        return self._look_up(_seeds_of(seeds, "map"))
 
-        def ask_services() -> None:
-            self._ask_services(self._with_url(seeds.filter(service.isin(*FIRST_SERVICES))))
-            run_together(self.store.spark, partial(self._follow_districts, today), self._download)
+    def fetch_incidents(self, seeds: DataFrame) -> int:
+        """Each dataset's catalogue entry, then the file that is picked from it."""
+        datasets = self._look_up(_seeds_of(seeds, "catalog"))
+        urls = accepted(pick_resource(self.store[API.table])).select("url").dropna().distinct()
+        return datasets + self._ask_open(DOWNLOADS, urls, status_problem())
 
-        run_together(self.store.spark, ask_services, partial(self.read_paged, layer_seeds))
+    def fetch_layers(self, seeds: DataFrame) -> int:
+        """The feature layers. Pages that were asked for beyond a layer's end are not counted."""
+        wanted = _seeds_of(seeds, *LAYER_KINDS).toDF("kind", "layer_url")
+        self.read_paged(wanted)
+        pages = F.sum(F.floor(F.col("stop_offset") / PAGE_SIZE) + 1)
+        return self._scan_ends(wanted, PAGE_SIZE).agg(pages).first()[0] or 0
 
     def read_paged(self, seeds: DataFrame, page_size: int = PAGE_SIZE) -> None:
         """Fetch the layers in ``(layer_url, kind)`` until each has shown a short or a bad page.
@@ -107,10 +170,8 @@ class Crawl:
         a time. A layer that an earlier run left unfinished goes on where it stopped.
         """
         seeds = write_out(seeds.select(layers.LAYER).distinct())
-        unfinished = seeds.withColumn("stop_offset", F.lit(0).cast("bigint"))
-        if self._has(PAGES):
-            ends = seeds.join(self._scan_ends(seeds, page_size), layers.LAYER, "left")
-            unfinished = ends.filter(~F.col("outcome").eqNullSafe(layers.COMPLETE))
+        ends = seeds.join(self._scan_ends(seeds, page_size), layers.LAYER, "left")
+        unfinished = ends.filter(~F.col("outcome").eqNullSafe(layers.COMPLETE))
         for wave in count():
             first = F.coalesce("stop_offset", F.lit(0))
             offsets = F.sequence(first, first + (2**wave - 1) * page_size, F.lit(page_size))
@@ -122,50 +183,34 @@ class Crawl:
             if unfinished.isEmpty():
                 return
 
-    def _follow_districts(self, today: date) -> None:
-        districts = latest_replies(self.store[API.table], "district")
-        self._ask_services(self._with_url(follow_up_requests(listed_municipalities(districts))))
-
-        geography = extract_geography(self.store[API.table]).rows
-        census_url = self.endpoints.census_url(F.col("varcd"), F.col("request_key"))
-        census = census_requests(geography).withColumn("url", census_url)
-        searches = self._with_url(requests_to("geocode", geography, "concelho"))
-        self._ask_services(census.unionByName(searches))
-
-        places = locate(self.store[API.table], geography)
-        histories = plan_weather(places, self.endpoints, today, *self.weather_years)
-        request = {"service": F.lit("weather"), "request_key": F.col("concelho")}
-        self._ask_services(histories.withColumns(request))
-
-    def _download(self) -> None:
-        urls = accepted(pick_resource(self.store[API.table])).select("url").dropna().distinct()
-        self._ask(DOWNLOADS, self._still_open(DOWNLOADS, urls, status_problem()))
-
-    def _with_url(self, requests: DataFrame) -> DataFrame:
+    def _look_up(self, requests: DataFrame) -> int:
         url = self.endpoints.lookup_url(*map(F.col, SUBJECT))
-        return requests.distinct().withColumns({"varcd": F.lit(None).cast("string"), "url": url})
+        return self._ask_services(requests.distinct().withColumn("url", url))
 
-    def _ask_services(self, requests: DataFrame) -> None:
+    def _ask_services(self, requests: DataFrame) -> int:
         requests = conform(requests, schemas.API_REPLIES).select(*REQUEST, "url")
-        self._ask(API, self._still_open(API, requests, reply_problem()))
+        return self._ask_open(API, requests, reply_problem())
 
-    def _still_open(self, log: ReplyLog, requests: DataFrame, problem: Column) -> DataFrame:
-        if not self._has(log):
-            return requests
+    def _ask_open(self, log: ReplyLog, requests: DataFrame, problem: Column) -> int:
+        """Make those of the requests that lack a good reply, and count all of them."""
+        requests = write_out(requests)
         attempts = self.store[log.table].select(*log.keys, log.id_column, problem.alias("reason"))
         settled = accepted(last_per_key(attempts, log.keys, [log.id_column]))
-        return join_null_safe(requests, settled, log.keys, "anti")
+        self._ask(log, join_null_safe(requests, settled, log.keys, "anti"))
+        return requests.count()
 
     def _ask(self, log: ReplyLog, requests: DataFrame) -> None:
         answers = fetch(requests, self.transports.get(log.table, HTTP), self.headers, self.pacing)
-        log.from_answers(answers).write.mode("append").parquet(self.store.path(log.table))
+        with self._fetching:
+            log.from_answers(answers).write.mode("append").parquet(self.store.path(log.table))
 
     def _scan_ends(self, wanted: DataFrame, page_size: int) -> DataFrame:
         pages = self.store[PAGES.table].join(wanted, layers.LAYER, "semi")
         return layers.scan_ends(layers.check_pages(pages, page_size), page_size)
 
-    def _has(self, log: ReplyLog) -> bool:
-        return files.exists(self.store.spark, self.store.path(log.table))
+
+def _seeds_of(seeds: DataFrame, *services: str) -> DataFrame:
+    return seeds.filter(F.col("service").isin(*services)).select(*SUBJECT)
 
 
 def lisbon_seeds(spark: SparkSession) -> DataFrame:
@@ -180,9 +225,13 @@ def recorded_seeds(recorded: TableSource) -> DataFrame:
 
 
 def recorded_transports(recorded: TableSource) -> dict[str, Transport]:
-    """Transports that answer from an earlier run's replies instead of the network."""
-    logs = (API, PAGES, DOWNLOADS)
-    return {log.table: replay(log.as_answers(recorded[log.table]), log.keys) for log in logs}
+    """Transports that answer with an earlier run's last attempts instead of the network."""
+
+    def last_attempts(log: ReplyLog) -> Transport:
+        attempts = log.as_answers(recorded[log.table])
+        return replay(last_per_key(attempts, log.keys, ["reply_id"]), log.keys)
+
+    return {log.table: last_attempts(log) for log in (API, PAGES, DOWNLOADS)}
 
 
 def fetch_report(store: TableSource) -> DataFrame:
@@ -202,7 +251,7 @@ def fetch_report(store: TableSource) -> DataFrame:
 
 def fetch_live_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole fetching job with recorded replies in place of the network, and report it."""
-    recorded, store = Tables(spark, data_dir), Tables(spark, scratch_folder(spark, "replies"))
-    crawl = Crawl(store, EXAMPLE_ENDPOINTS, UNPACED, transports=recorded_transports(recorded))
+    recorded = Tables(spark, data_dir)
+    crawl = Crawl.replaying(recorded)
     crawl.run(recorded_seeds(recorded), date.today())
-    return fetch_report(store)
+    return fetch_report(crawl.store)

@@ -25,11 +25,11 @@ from kerbside.functions.text import (
     truthy,
 )
 from kerbside.operators.joins import tiled_join
-from kerbside.schemas import MUNICIPALITY, PARISH
+from kerbside.schemas import DAY, MUNICIPALITY, PARISH
 from kerbside.session import run_together
 from kerbside.storage.bronze import Bronze
 from kerbside.storage.tables import Tables, TableSource
-from kerbside.storage.warehouse import Warehouse
+from kerbside.storage.warehouse import Layout, Warehouse, by_partition
 
 GEOGRAPHY = "silver_dim_geografia"
 INCIDENTS = "silver_fact_ocorrencias"
@@ -242,11 +242,20 @@ class Silver:
         return self[WEATHER]
 
 
+def store_table(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Replace one silver table. The two facts are kept by month, so a period reads only its own."""
+    day = {INCIDENTS: "data_ocorrencia", WEATHER: DAY}.get(name)
+    if day is None:
+        return warehouse.replace(name, rows)
+    layout = Layout(F.col(day), monthly=True)
+    return warehouse.replace(name, by_partition(rows, layout), layout)
+
+
 def store_silver(landed: TableSource, warehouse: Warehouse) -> None:
     """Replace the six silver tables. None depends on another, so they are written side by side."""
 
     def store(name: str) -> None:
-        warehouse.replace(name, Silver(landed)[name])
+        store_table(warehouse, name, Silver(landed)[name])
 
     register_functions(warehouse.spark)
     run_together(warehouse.spark, *[partial(store, name) for name in RECIPES])
@@ -260,7 +269,7 @@ def build_silver(spark: SparkSession, bronze_uri: str, warehouse_uri: str) -> Da
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return Warehouse.scratch(spark).replace(name, Silver.over(spark, data_dir)[name])
+    return store_table(Warehouse.scratch(spark), name, Silver.over(spark, data_dir)[name])
 
 
 def silver_geography(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     # Jobs repeat the same expressions often; these two let Spark reuse the code it compiled.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A table has a folder per day, and by default each would be listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,16 +37,22 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def object_store_settings(endpoint: str) -> dict[str, str]:
+def object_store_settings(
+    endpoint: str | None = None, region: str | None = None, credentials: str | None = None
+) -> dict[str, str]:
     """Settings that point ``s3a://`` URIs at an S3-compatible store.
 
-    Credentials are left to Hadoop's provider chain, so they never appear in code.
+    ``credentials`` is the URI of a Hadoop credential store. Without it they are left to Hadoop's
+    provider chain, so the keys themselves never appear in code or on a command line.
     """
-    return {
-        "spark.hadoop.fs.s3a.endpoint": endpoint,
-        "spark.hadoop.fs.s3a.path.style.access": "true",
-        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(endpoint.startswith("https:")).lower(),
+    settings = {
+        "fs.s3a.endpoint": endpoint,
+        "fs.s3a.path.style.access": endpoint and "true",
+        "fs.s3a.connection.ssl.enabled": endpoint and str(endpoint.startswith("https:")).lower(),
+        "fs.s3a.endpoint.region": region,
+        "hadoop.security.credential.provider.path": credentials,
     }
+    return {f"spark.hadoop.{name}": value for name, value in settings.items() if value}
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from kerbside import schemas
 from kerbside.functions.dates import to_local_timestamp
 from kerbside.functions.text import classify
-from kerbside.operators.relational import conform
+from kerbside.operators.relational import conform, spread
 from kerbside.sources.catalog import INCIDENT_FILE
 from kerbside.sources.replies import HTTP_OK, Extract
 from kerbside.sources.tabular import decode_files, read_tabular_files
@@ -48,7 +48,7 @@ def read_csv_folder(spark: SparkSession, uri: str, schema: StructType) -> Extrac
 def infer_columns(files: DataFrame) -> DataFrame:
     """Per CSV file and header field, its filled values and the narrowest type that fits."""
     identity = files.drop("payload").columns
-    records = decode_files(files.withColumn("is_workbook", F.lit(False)))
+    records = decode_files(spread(files).withColumn("is_workbook", F.lit(False)))
     cells = records.select(*identity, "row_no", F.posexplode("cells").alias("position", "cell"))
     is_header, filled = F.col("row_no") == 0, F.col("filled")
     value = F.when(~is_header, F.col("cell"))

@@ -28,7 +28,7 @@ class Endpoints:
     weather: str = "https://archive-api.open-meteo.com/v1/archive"
     map_search: str = "https://overpass-api.de/api/interpreter"
     catalog: str = "https://dados.cm-lisboa.pt/api/3/action/package_show"
-    region: str = "Lisboa, Portugal"
+    country: str = "Portugal"
     timezone: str = "Europe/Lisbon"
 
     def lookup_url(self, service: Column, key: Column) -> Column:
@@ -37,18 +37,21 @@ class Endpoints:
         def geography(*path: Column | str) -> Column:
             return request_url(url_path(self.geography, *path), {"json": 1})
 
-        place = {"q": F.concat(key, F.lit(f", {self.region}")), "format": "json", "limit": 1}
         area = F.format_string(RECYCLING_NODES_QUERY, F.regexp_replace(key, r'["\\]', r"\\$0"))
         urls = {
             "district": geography("distrito", key, "municipios"),
             "municipality": geography("municipio", key),
             "parishes": geography("municipio", key, "freguesias"),
-            "geocode": request_url(self.geocoder, place),
             "map": request_url(self.map_search, {"data": area}),
             "catalog": request_url(self.catalog, {"id": key}),
         }
         return classify([(service == name, url) for name, url in urls.items()])
 
+    def geocode_url(self, municipality: Column, district: Column) -> Column:
+        """The URL of the search for a municipality within its own district."""
+        place = F.concat_ws(", ", municipality, district, F.lit(self.country))
+        return request_url(self.geocoder, {"q": place, "format": "json", "limit": 1})
+
     def census_url(self, indicator: Column, area_code: Column) -> Column:
         """The URL of one indicator for one municipality."""
         parameters = {"op": 2, "varcd": indicator, "lang": "PT", "Dim2": area_code}

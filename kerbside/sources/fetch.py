@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -15,16 +16,16 @@ from urllib.parse import quote, urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 from kerbside import __version__, schemas
 from kerbside.operators.ranking import top_per_group
-from kerbside.operators.relational import conform, join_null_safe
+from kerbside.operators.relational import conform, join_null_safe, spread
 from kerbside.schemas import LOCAL_TIME, STATUS, TEXT, WHOLE
-from kerbside.session import ship_to_executors
+from kerbside.session import parallelism, ship_to_executors
 from kerbside.sources.replies import REQUEST
 from kerbside.storage.tables import Tables
 from kerbside.storage.warehouse import Warehouse
@@ -33,6 +34,7 @@ ship_to_executors(__name__)
 
 HEADERS = {"User-Agent": f"kerbside/{__version__} (municipal waste analytics)"}
 TIMEOUT_SECONDS = 60
+HOST = r"^\w+://(?:[^/?#@]*@)?([^/?#:]*)"
 TOO_MANY_REQUESTS, FIRST_SERVER_ERROR = 429, 500
 
 ANSWER = schemas.schema(
@@ -71,19 +73,17 @@ class Transport:
 
 @dataclass(frozen=True)
 class Pacing:
-    """How hard a service is pressed: at most ``connections / min_pause`` calls a second.
+    """The least pause between two calls to one host, and how failed calls are retried.
 
-    ``connections`` is the number of tasks that call at once; None uses the whole cluster. The
-    pause before a retry is ``backoff`` times the one before it.
+    The pause before a retry is ``backoff`` times the one before it.
     """
 
     min_pause: float = 1.0
-    connections: int | None = 1
     retries: int = 1
     backoff: float = 10.0
 
 
-UNPACED = Pacing(min_pause=0.0, connections=None)
+UNPACED = Pacing(min_pause=0.0)
 
 
 def http_get(request: Mapping[str, Any], _calls: int, headers: Mapping[str, str]) -> Answer:
@@ -125,14 +125,18 @@ def fetch(
 ) -> DataFrame:
     """Each request with its number of ``calls`` and the answer to the last of them.
 
+    Hosts are served side by side. To keep a pause, each is called by one task; without a pause its
+    requests are spread over the cluster.
+
     The result is lazy and every action on it calls again, so write it once and read that.
     """
     schema = StructType([*requests.schema, *FETCHED])
     briefed = transport.brief(requests) if transport.brief else requests
     caller = _Caller(transport.call, {**HEADERS, **(headers or {})}, pacing)
-    tasks = pacing.connections or requests.sparkSession.sparkContext.defaultParallelism
     work = partial(caller.answer_batches, schema=to_arrow_schema(schema))
-    return briefed.repartition(tasks).mapInArrow(work, schema)
+    url = F.col("url") if "url" in requests.columns else F.lit("")
+    hosted = briefed.withColumn("_host", F.regexp_extract(F.lower(url), HOST, 1))
+    return (_by_host(hosted) if pacing.min_pause else spread(hosted)).mapInArrow(work, schema)
 
 
 def fetch_with_retry(
@@ -146,13 +150,19 @@ def fetch_with_retry(
     recorded = Tables(spark, data_dir)["api_replies"]
     requests = recorded.groupBy(*REQUEST).agg(F.max_by("url", "reply_id").alias("url"))
     transport = transport or replay(recorded.withColumnRenamed("body", "content"), REQUEST)
-    pacing = Pacing(min_pause) if min_pause else UNPACED
     body = F.col("content").cast("string").alias("body")
-    replies = fetch(requests, transport, headers, pacing)
+    replies = fetch(requests, transport, headers, Pacing(min_pause))
     replies = replies.select(*REQUEST, "calls", "reply_id", "status", body, "failure")
     return Warehouse.scratch(spark).replace("fetched_replies", replies)
 
 
+def _by_host(requests: DataFrame) -> DataFrame:
+    """Hosts that share a task take turns, so one is called while the others rest."""
+    turn = F.row_number().over(Window.partitionBy("_host").orderBy("_host"))
+    gathered = requests.repartition(parallelism(requests.sparkSession), "_host")
+    return gathered.withColumn("_turn", turn).sortWithinPartitions("_turn")
+
+
 def _next_recorded(request: Mapping[str, Any], calls: int, _headers: Mapping) -> Answer | None:
     recorded = request["context"] or []
     return Answer(**recorded[calls]) if calls < len(recorded) else None
@@ -160,16 +170,20 @@ def _next_recorded(request: Mapping[str, Any], calls: int, _headers: Mapping) ->
 
 @dataclass
 class _Caller:
-    """One task's connection. It remembers when its last call ended, to keep the pause."""
+    """One task's calls. It remembers when the last one to each host ended, to keep the pause.
+
+    The task's start counts as a call, since an earlier job may just have made one.
+    """
 
     call: Call
     headers: Mapping[str, str]
     pacing: Pacing
-    last_call: float = float("-inf")
 
     def answer_batches(
         self, batches: Iterator[pa.RecordBatch], schema: pa.Schema
     ) -> Iterator[pa.RecordBatch]:
+        started = time.monotonic()
+        self._last_call = defaultdict(lambda: started)
         # Replies are passed on one at a time, because a batch of them could be very large.
         for batch in batches:
             for request in batch.to_pylist():
@@ -179,12 +193,12 @@ class _Caller:
         calls, last = 0, Answer(reply_id=0, failure="the transport has no answer")
         while calls <= self.pacing.retries and last.is_transient:
             pause = self.pacing.min_pause * self.pacing.backoff**calls
-            time.sleep(max(self.last_call + pause - time.monotonic(), 0))
+            time.sleep(max(self._last_call[request["_host"]] + pause - time.monotonic(), 0))
             try:
                 answer = self.call(request, calls, self.headers)
             except (OSError, HTTPException, ValueError) as error:
                 answer = Answer(time.time_ns(), failure=f"{type(error).__name__}: {error}")
             if answer is None:
                 break
-            calls, last, self.last_call = calls + 1, answer, time.monotonic()
+            calls, last, self._last_call[request["_host"]] = calls + 1, answer, time.monotonic()
         return {"calls": calls, "fetched_at": datetime.now(), **last._asdict()}

@@ -10,7 +10,7 @@ from kerbside.functions.json_text import is_complete, opens_object, parse
 from kerbside.functions.numbers import parse_as
 from kerbside.functions.text import classify
 from kerbside.operators.maps import widen_map
-from kerbside.operators.relational import last_per_key, union_all
+from kerbside.operators.relational import last_per_key, spread, union_all
 from kerbside.sources.endpoints import PAGE_SIZE
 from kerbside.sources.replies import Extract, status_problem
 from kerbside.storage.scratch import materialize, write_out
@@ -114,7 +114,8 @@ def extract_layers(pages: DataFrame, kind: str, page_size: int = PAGE_SIZE) -> E
     ends = scan_ends(checked, page_size)
     landed = checked.drop("outcome").join(ends, LAYER).filter(_is_landed(page_size))
     # Knowing the true size of the ids, Spark can send them to the bodies while they are few.
-    features = flatten_features(pages.join(write_out(landed.select("page_id")), "page_id", "semi"))
+    bodies = pages.join(write_out(landed.select("page_id")), "page_id", "semi")
+    features = flatten_features(spread(bodies.select("layer_url", "body")))
 
     last_pages = checked.drop("outcome").withColumnRenamed("result_offset", "stop_offset")
     discarded = ends.filter(F.col("outcome") != COMPLETE).join(

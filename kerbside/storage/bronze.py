@@ -13,6 +13,7 @@ from kerbside.schemas import STATUS, TEXT
 from kerbside.session import run_together
 from kerbside.storage import files
 from kerbside.storage.csv_files import read_csv_text, write_csv
+from kerbside.storage.publishing import finish_pending, publish
 from kerbside.storage.scratch import scratch_folder
 from kerbside.storage.tables import TableSource
 
@@ -52,20 +53,23 @@ class Bronze:
 
         A source that has never delivered gets a header-only dataset, so silver can still run.
         """
+        finish_pending(self.spark, self.path(dataset))
         if not (files.exists(self.spark, self.path(dataset)) and rows.isEmpty()):
             write_csv(rows, self.path(dataset))
 
-    def land_tables(self, tables: TableSource) -> None:
-        """Overwrite the seven datasets that silver reads with tables that were landed elsewhere."""
-
-        def copy(table: str) -> None:
-            rows = tables[table].withColumnsRenamed(schemas.MATERIAL_TAGS)
-            write_csv(rows, self.path(DATASET_OF_TABLE[table]))
+    def land_table(self, table: str, rows: DataFrame) -> None:
+        """Replace a dataset that silver reads with a table that was landed elsewhere."""
+        tagged = rows.withColumnsRenamed(schemas.MATERIAL_TAGS)
+        write_csv(tagged, self.path(DATASET_OF_TABLE[table]))
 
-        run_together(self.spark, *[partial(copy, table) for table in DATASET_OF_TABLE])
+    def land_tables(self, tables: TableSource) -> None:
+        """:meth:`land_table` for all seven, side by side."""
+        copies = [partial(self.land_table, table, tables[table]) for table in DATASET_OF_TABLE]
+        run_together(self.spark, *copies)
 
     def read(self, dataset: str) -> DataFrame:
         """A dataset as it was landed, with every column as text."""
+        finish_pending(self.spark, self.path(dataset))
         return read_csv_text(self.spark, self.path(dataset))
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -78,7 +82,7 @@ class Bronze:
     def record_errors(self, source: str, errors: DataFrame) -> None:
         """Replace one source's rows in the error table."""
         rows = conform(errors, schemas.schema(**ERROR_COLUMNS))
-        rows.write.mode("overwrite").parquet(files.child(self.path("errors"), f"source={source}"))
+        publish(self.spark, files.child(self.path("errors"), f"source={source}"), rows.write.parquet)
 
     def errors(self) -> DataFrame:
         """The failed requests of each source's latest landing."""

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbside.operators.relational import conform
+from kerbside.storage.publishing import publish
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Quoted line breaks make a file unsplittable, so its length is what bounds a reading task.
-MOST_RECORDS_PER_FILE = 1_000_000
+MOST_RECORDS_PER_FILE = 200_000
 
 DIALECT = {
     "header": "true",
@@ -21,10 +22,12 @@ DIALECT = {
 }
 # Left to its default, the reader takes NUL for an escape and drops it from quoted values.
 READING = {**DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
+# Spark otherwise takes one file's header for all, and silently swaps the columns of the others.
+READING["enforceSchema"] = "false"
 
 
 def write_csv(rows: DataFrame, uri: str, bom: bool = True) -> None:
-    """Overwrite a CSV dataset. All text survives, except that empty text is written like null.
+    """Replace a CSV dataset. All text survives, except that empty text is written like null.
 
     Spark cannot write a byte-order mark, so it travels as the start of the first column's name.
     """
@@ -32,11 +35,14 @@ def write_csv(rows: DataFrame, uri: str, bom: bool = True) -> None:
         first, *others = rows.columns
         rows = rows.toDF(BYTE_ORDER_MARK + first, *others)
     writer = rows.write.options(**DIALECT, emptyValue="", maxRecordsPerFile=MOST_RECORDS_PER_FILE)
-    writer.mode("overwrite").csv(uri)
+    publish(rows.sparkSession, uri, writer.csv)
 
 
 def read_csv_text(spark: SparkSession, uri: str) -> DataFrame:
-    """A CSV file, or a folder of files with one header, with every column as text."""
+    """A CSV file, or a folder of them, with every column as text.
+
+    Headers that differ between the files, or hold an empty or repeated name, are an error.
+    """
     return spark.read.options(**READING).csv(uri)
 
 

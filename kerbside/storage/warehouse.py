@@ -1,4 +1,4 @@
-"""Named Parquet tables that are replaced whole or rewritten month by month."""
+"""Named Parquet tables that are replaced whole or updated partition by partition."""
 
 from __future__ import annotations
 
@@ -13,22 +13,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.operators.relational import literal_rows
-from kerbside.session import run_together
+from kerbside.operators.spine import Period
+from kerbside.session import parallelism, run_together
 from kerbside.storage import files
+from kerbside.storage.publishing import finish_pending, publish
 from kerbside.storage.scratch import scratch_folder
 
-# The partition column of monthly tables, as yyyymm. Readers of a table never see it.
-MONTH = "stored_month"
-STAGING = "staging"
-PENDING, SETTLED = "_PENDING", "_SETTLED"
+# The partition column: yyyymmdd, with 00 as the day of a whole month, and then three digits for the
+# bucket. Readers of a table never see it.
+PART = "stored_part"
+MOST_BUCKETS = 1000
+CHANGES = "changes"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table is partitioned: by day or by month, and within that by buckets of a key."""
+
+    day: Column
+    monthly: bool = False
+    key: str | None = None
+    buckets: int = 1
+
+    def part(self) -> Column:
+        """A row's partition. Rows without a day share the lowest numbers."""
+        month = F.year(self.day).cast("bigint") * 100 + F.month(self.day)
+        date = F.coalesce(month * 100 + (0 if self.monthly else F.dayofmonth(self.day)), F.lit(0))
+        buckets = F.lit(min(self.buckets, MOST_BUCKETS))
+        return date * MOST_BUCKETS + (F.pmod(F.xxhash64(self.key), buckets) if self.key else 0)
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under one file-system URI. A replaced table is also a view of the same name."""
+    """The tables under one file-system URI. A replaced table is also a view of the same name.
+
+    Tables that take updates are cut into days, and each day into ``key_buckets``. Choose that
+    number so that a bucket suits one task, and keep it for the life of the tables.
+    """
 
     spark: SparkSession
     root: str
+    key_buckets: int = 1
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -39,20 +64,39 @@ class Warehouse:
         return files.child(self.root, name)
 
     def exists(self, name: str) -> bool:
+        """Whether a table is stored, after completing a replacement of it that was stopped."""
+        finish_pending(self.spark, self.path(name))
         return files.exists(self.spark, self.path(name))
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+    def daily(self, day: Column, key: str) -> Layout:
+        """The layout for a table that takes updates."""
+        return Layout(day, key=key, buckets=self.key_buckets)
+
+    def layout_of(self, name: str, day: Column) -> Layout:
+        """The layout of a stored table without buckets, which may be by day or by month."""
+        stored = files.names(self.spark, self.path(name)) if self.exists(name) else []
+        parts = [int(folder.partition("=")[2]) for folder in stored if folder.startswith(PART)]
+        return Layout(day, monthly=not any(part // MOST_BUCKETS % 100 for part in parts))
+
+    def read(
+        self, name: str, schema: StructType | str | None = None, period: Period | None = None
+    ) -> DataFrame:
         """A stored table, without the bookkeeping columns whose names start with an underscore.
 
-        Giving the schema saves a look at the files. A monthly table without rows has no files, so
-        it needs one.
+        Giving the schema saves a look at the files. With a ``period``, a partitioned table is read
+        only for the months around it.
         """
-        stored = self._scan(name, schema)
-        return stored.drop(MONTH, *[column for column in stored.columns if column.startswith("_")])
+        finish_pending(self.spark, self.path(name))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        stored = reader.parquet(self.path(name))
+        if period and PART in stored.columns:
+            first, end = Layout(F.lit(period.start), monthly=True), Layout(F.lit(period.end))
+            stored = stored.filter((F.col(PART) >= first.part()) & (F.col(PART) < end.part()))
+        return stored.drop(PART, *[column for column in stored.columns if column.startswith("_")])
 
-    def read_all(self, names: Sequence[str]) -> list[DataFrame]:
+    def read_all(self, names: Sequence[str], period: Period | None = None) -> list[DataFrame]:
         """Several stored tables, whose files are listed side by side."""
-        return run_together(self.spark, *[partial(self.read, name) for name in names])
+        return run_together(self.spark, *[partial(self.read, name, None, period) for name in names])
 
     def create_views(self, names: Sequence[str]) -> None:
         """Let SQL in this session query those of the tables that an earlier one has stored."""
@@ -60,56 +104,56 @@ class Warehouse:
         for name, rows in zip(stored, self.read_all(stored)):
             rows.createOrReplaceTempView(name)
 
-    def replace(self, name: str, rows: DataFrame, monthly_by: Column | None = None) -> DataFrame:
-        """Replace a table and return it as stored.
+    def register(self, names: Sequence[str]) -> None:
+        """Name the tables in the current database, for every session that shares the catalogue.
 
-        ``monthly_by`` is a date to partition it by. The rows are written as they lie, so each task
-        should hold few months.
+        Each name is a view of the table's folder, so it also gives the rows of a later replacement.
         """
-        if monthly_by is None:
-            rows.write.mode("overwrite").parquet(self.path(name))
-        else:
-            self._finish_swap(name)
-            self._write_months(name, _with_month(rows, monthly_by), "static")
-        return self._publish(name, rows.schema)
-
-    def replace_part(self, name: str, column: str, value: str | int, rows: DataFrame) -> None:
-        """Replace the rows that one load adds to a table, so that a repeat doubles nothing."""
-        labelled = rows.withColumn(column, F.lit(value)).write.partitionBy(column)
-        labelled.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), "overwrite")
-
-    def months_of(self, name: str, schema: StructType | str, months: Sequence[int]) -> DataFrame:
-        """The months that an update starts from; the other months' files are not opened."""
-        self._finish_swap(name)
-        stored = self._scan(name, schema)
-        if MONTH not in stored.columns:
-            return stored
-        return stored.filter(F.col(MONTH).isin(list(months))).drop(MONTH)
-
-    def replace_months(self, name: str, rows: DataFrame, day: Column) -> None:
-        """Replace the months that the rows fall in, with rows that other tables can give again."""
-        self._write_months(name, _by_month(rows, day), "dynamic")
-
-    def update_months(self, name: str, rows: DataFrame, day: Column) -> None:
-        """Replace the months that the rows fall in, with rows that come from the table itself.
-
-        Spark swaps a month in by a delete and a rename, and a stop between the two would lose it.
-        So the new rows are first kept beside the table and marked as pending. If the job stops, the
-        next update finds the mark and completes the swap before it reads anything.
+        database = _quoted(self.spark.catalog.currentDatabase())
+        for name, rows in zip(names, self.read_all(names)):
+            columns, folder = ", ".join(map(_quoted, rows.columns)), _quoted(self.path(name))
+            view = f"{database}.{_quoted(name)} AS SELECT {columns} FROM parquet.{folder}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view}")
+
+    def replace(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Replace a table and return it as stored. If the write fails, the old table stays.
+
+        The rows are written as they lie, so with a layout each task should hold few partitions.
         """
-        self._finish_swap(name)
-        by_month = _by_month(rows, day)
-        by_month.write.mode("overwrite").parquet(self._staging(name, "months"))
-        files.touch(self.spark, self._staging(name, "months", PENDING))
-        self._finish_swap(name, by_month.schema)
+        write = rows.write.parquet if layout is None else partial(_write_parts, rows, layout)
+        publish(self.spark, self.path(name), write)
+        stored = self.read(name, rows.schema)
+        stored.createOrReplaceTempView(name)
+        return stored
+
+    def replace_load(self, name: str, load_id: str, rows: DataFrame) -> None:
+        """Replace the rows that one load adds to a table, so that a repeat doubles nothing."""
+        writer = rows.withColumn("load_id", F.lit(load_id)).write.partitionBy("load_id")
+        publish(self.spark, self.path(name), writer.parquet, parts_only=True)
+
+    def parts_touched(
+        self, name: str, schema: StructType, changes: DataFrame, layout: Layout
+    ) -> DataFrame:
+        """The stored rows of the partitions that the changes fall in. No others are even listed."""
+        # The calendar and the number of buckets bound this list.
+        parts = changes.select(layout.part()).distinct().collect() if self.exists(name) else []
+        folders = [files.child(self.path(name), f"{PART}={part}") for (part,) in parts]
+        stored = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self.spark.read.schema(schema).parquet(*stored)
+
+    def replace_parts(self, name: str, rows: DataFrame, layout: Layout) -> None:
+        """Replace the partitions that the rows fall in. The rows may come from the table itself."""
+        write = partial(_write_parts, by_partition(rows, layout), layout, if_empty=False)
+        publish(self.spark, self.path(name), write, parts_only=True)
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
 
     def stage(self, name: str, changes: DataFrame) -> DataFrame:
         """Write out the changes to a table, over the ones before, and return them as stored.
 
-        They are then computed only once, Spark knows their true size when it plans a join, and a
-        stream that merges for ever does not fill the disk.
+        They are then computed only once, and Spark knows their true size when it plans a join.
         """
-        folder = self._staging(name, "changes")
+        folder = files.child(self.root, CHANGES, name)
         changes.write.mode("overwrite").parquet(folder)
         return self.spark.read.schema(changes.schema).parquet(folder)
 
@@ -117,22 +161,18 @@ class Warehouse:
         self,
         name: str,
         changes: DataFrame,
-        day: Column,
+        layout: Layout,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> list[int]:
-        """Rewrite the months that the changes touch as ``combine(stored rows, changes)``.
+    ) -> DataFrame:
+        """Rewrite the partitions that the changes touch as ``combine(stored rows, changes)``.
 
-        The table is created if it is missing. Returns the months that were rewritten.
+        That may insert and update rows. The table is created if it is missing. Returns the changes
+        as staged.
         """
-        self._finish_swap(name)
         changes = self.stage(name, changes)
-        months = months_in(changes, day)
-        if not self.exists(name):
-            self.replace_months(name, combine(changes.limit(0), changes), day)
-        elif months:
-            stored = self.months_of(name, changes.schema, months)
-            self.update_months(name, combine(stored, changes), day)
-        return months
+        stored = self.parts_touched(name, changes.schema, changes, layout)
+        self.replace_parts(name, combine(stored, changes), layout)
+        return changes
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """``(table_name, row_count, failure)``. An unreadable table fails alone, with a message."""
@@ -147,47 +187,26 @@ class Warehouse:
         schema = "table_name string, row_count bigint, failure string"
         return literal_rows(self.spark, counts, schema)
 
-    def _scan(self, name: str, schema: StructType | str | None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(self.path(name))
-
-    def _staging(self, name: str, *parts: str) -> str:
-        return files.child(self.root, STAGING, name, *parts)
-
-    def _finish_swap(self, name: str, schema: StructType | None = None) -> None:
-        """Copy the months that are marked as pending, if any, into their table."""
-        mark = self._staging(name, "months", PENDING)
-        if files.exists(self.spark, mark):
-            pending = self._scan(files.child(STAGING, name, "months"), schema)
-            self._write_months(name, pending, "dynamic")
-            files.rename(self.spark, mark, self._staging(name, "months", SETTLED))
-            if self.spark.catalog.tableExists(name):
-                self.spark.catalog.refreshTable(name)
-
-    def _write_months(self, name: str, rows: DataFrame, overwrite: str) -> None:
-        writer = rows.write.partitionBy(MONTH).option("partitionOverwriteMode", overwrite)
-        writer.parquet(self.path(name), "overwrite")
-
-    def _publish(self, name: str, schema: StructType) -> DataFrame:
-        stored = self.read(name, schema)
-        stored.createOrReplaceTempView(name)
-        return stored
-
-
-def months_in(rows: DataFrame, day: Column) -> list[int]:
-    """The partitions of a monthly table that the rows belong to."""
-    return [row[0] for row in _with_month(rows, day).select(MONTH).distinct().collect()]
-
 
 def overwrite_by(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """For :meth:`Warehouse.merge`: a change takes the place of the stored row with its key."""
     return lambda stored, changes: changes.unionByName(stored.join(changes, list(keys), "anti"))
 
 
-def _by_month(rows: DataFrame, day: Column) -> DataFrame:
-    """Rebalancing gives each month few, full files, and splits a month too large for one task."""
-    return _with_month(rows, day).hint("rebalance", MONTH)
+def by_partition(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Gather the rows of each partition, so that it gets few files. A large month is split."""
+    keyed = rows.withColumn(PART, layout.part())
+    if layout.monthly:
+        return keyed.hint("rebalance", PART).drop(PART)
+    return keyed.repartition(parallelism(rows.sparkSession), PART).drop(PART)
+
+
+def _write_parts(rows: DataFrame, layout: Layout, folder: str, if_empty: bool = True) -> None:
+    """With ``if_empty``, a table without rows still gets a file that tells its columns."""
+    rows.withColumn(PART, layout.part()).write.partitionBy(PART).parquet(folder)
+    if if_empty and not any(PART in name for name in files.names(rows.sparkSession, folder)):
+        rows.limit(0).write.parquet(files.child(folder, f"{PART}=0"))
 
 
-def _with_month(rows: DataFrame, day: Column) -> DataFrame:
-    return rows.withColumn(MONTH, F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0)))
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

@@ -17,7 +17,7 @@ from kerbside.plans.silver import Silver
 from kerbside.schemas import DAY, MUNICIPALITY, PARISH
 from kerbside.storage.scratch import materialize
 from kerbside.storage.tables import Tables
-from kerbside.storage.warehouse import overwrite_by
+from kerbside.storage.warehouse import Layout, overwrite_by
 from kerbside.streaming.runner import Runner, backfill
 
 FEED_TOTALS = "live_feed_totals"
@@ -72,13 +72,16 @@ def municipal_days(totals: DataFrame, geography: DataFrame) -> DataFrame:
 def start_municipal_view(
     runner: Runner, incident_feed: DataFrame, weather_feed: DataFrame, geography: DataFrame
 ) -> list[StreamingQuery]:
-    """Keep the view current. Each batch rewrites it for the months that the batch touched."""
-    warehouse, day = runner.warehouse, F.col(DAY)
-
-    def store(changes: DataFrame) -> None:
-        months = warehouse.merge(FEED_TOTALS, changes, day, overwrite_by(TOTALS_KEY))
-        totals = warehouse.months_of(FEED_TOTALS, changes.schema, months)
-        warehouse.replace_months(VIEW, municipal_days(totals, geography), day)
+    """Keep the view current. A batch recomputes the municipalities and days that it changed."""
+    warehouse, by_day = runner.warehouse, Layout(F.col(DAY))
+    key, view_layout = [MUNICIPALITY, DAY], warehouse.daily(F.col(DAY), MUNICIPALITY)
+
+    def store(batch: DataFrame) -> None:
+        changes = warehouse.merge(FEED_TOTALS, batch, by_day, overwrite_by(TOTALS_KEY))
+        totals = warehouse.parts_touched(FEED_TOTALS, changes.schema, changes, by_day)
+        changed = municipal_days(changes, geography).select(key)
+        current = municipal_days(totals, geography).join(changed, key, "semi")
+        warehouse.merge(VIEW, current, view_layout, overwrite_by(key))
 
     totals = feed_totals(silver.incidents(incident_feed), silver.weather(weather_feed))
     return [runner.update(VIEW, totals, store)]

@@ -45,8 +45,8 @@ def start_daily_counts(runner: Runner, feed: DataFrame) -> list[StreamingQuery]:
     _, rejected = split_valid(feed.dropna(subset="tipo"), checks)
 
     def store(changes: DataFrame) -> None:
-        by_key = overwrite_by(["data_ref", PARISH])
-        runner.warehouse.merge(DAILY_COUNTS, changes, F.col("data_ref"), by_key)
+        layout = runner.warehouse.daily(F.col("data_ref"), PARISH)
+        runner.warehouse.merge(DAILY_COUNTS, changes, layout, overwrite_by(["data_ref", PARISH]))
 
     return [runner.update(DAILY_COUNTS, counts, store), runner.append(REJECTED, rejected)]
 
@@ -78,7 +78,8 @@ def start_pest_alerts(runner: Runner, feed: DataFrame) -> list[StreamingQuery]:
         return overwrite_by(ALERT_KEY)(stored, changes.filter("is_active").unionByName(withdrawn))
 
     def store(changes: DataFrame) -> None:
-        runner.warehouse.merge(ALERTS, changes, F.col("window_start"), raise_or_withdraw)
+        layout = runner.warehouse.daily(F.col("window_start"), PARISH)
+        runner.warehouse.merge(ALERTS, changes, layout, raise_or_withdraw)
 
     return [runner.update(ALERTS, pest_windows(silver.incidents(feed)), store)]
 

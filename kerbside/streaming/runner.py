@@ -23,12 +23,13 @@ from kerbside.storage.warehouse import Warehouse
 
 PROGRESS = "stream_progress"
 
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 _STARTING = Lock()
 
@@ -69,7 +70,7 @@ class Runner:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         progress = files.child(self.warehouse.path(PROGRESS), name)
-        settings = dict(STATE_SETTINGS)
+        settings = dict(STREAM_SETTINGS)
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A stream copies the session's settings when it starts.

@@ -14,9 +14,9 @@ from kerbside.schemas import DAY, MUNICIPALITY
 from kerbside.sources.replies import rejected, reply_problem
 from kerbside.sources.weather import flatten_hourly, parse_hourly
 from kerbside.storage.tables import Tables
-from kerbside.storage.warehouse import overwrite_by
 from kerbside.streaming.runner import Runner, backfill
 
+READINGS = "live_distinct_readings"
 DAILY_WEATHER = "live_daily_weather"
 DAILY_WEATHER_SCHEMA = (
     "data_referencia date, concelho_norm string, readings bigint,"
@@ -32,32 +32,34 @@ UNUSABLE_REPLIES = "weather_reply_errors"
 
 
 def start_daily_weather(runner: Runner, feed: DataFrame) -> list[StreamingQuery]:
-    """Keep each municipality's daily weather current, counting a reading sent twice only once."""
-    key = [DAY, MUNICIPALITY]
+    """Keep each municipality's daily weather current, counting a reading sent twice only once.
+
+    The stream has no state. The distinct readings are a table, from which each batch sums up the
+    days of the municipalities that it brought news of.
+    """
+    key, warehouse = [DAY, MUNICIPALITY], runner.warehouse
+    layout = warehouse.daily(F.col(DAY), MUNICIPALITY)
     readings = feed.select(
         to_day(F.col("datetime")).alias(DAY),
         normalize_text("concelho").alias(MUNICIPALITY),
-        "datetime",
-        # The state store compares bytes, and adding zero turns -0.0 into 0.0.
-        *[(F.col(name) + 0).alias(name) for name in WEATHER_MEASURES],
-    )
-    daily = (
-        evaluate_once(readings)
-        .dropna(subset=key)
-        .dropDuplicates()
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("temperatura_c").alias("temp_media"),
-            F.max("temperatura_c").alias("temp_max"),
-            F.sum("chuva_mm").alias("precipitacao_total_mm"),
-        )
+        *["datetime", *WEATHER_MEASURES],
     )
 
-    def store(changes: DataFrame) -> None:
-        runner.warehouse.merge(DAILY_WEATHER, changes, F.col(DAY), overwrite_by(key))
+    def store(batch: DataFrame) -> None:
+        news = warehouse.merge(READINGS, batch, layout, lambda old, new: old.union(new).distinct())
+        daily = (
+            warehouse.parts_touched(READINGS, news.schema, news, layout)
+            .groupBy(key)
+            .agg(
+                F.count("*").alias("readings"),
+                F.avg("temperatura_c").alias("temp_media"),
+                F.max("temperatura_c").alias("temp_max"),
+                F.sum("chuva_mm").alias("precipitacao_total_mm"),
+            )
+        )
+        warehouse.replace_parts(DAILY_WEATHER, daily, layout)
 
-    return [runner.update(DAILY_WEATHER, daily, store)]
+    return [runner.update(DAILY_WEATHER, evaluate_once(readings).dropna(subset=key), store)]
 
 
 def start_weather_feed(runner: Runner, replies: DataFrame) -> list[StreamingQuery]:
@@ -75,7 +77,8 @@ def start_weather_feed(runner: Runner, replies: DataFrame) -> list[StreamingQuer
 
     def store(readings: DataFrame) -> None:
         changes = last_per_key(readings, key, ["reply_id", "position"]).drop("position")
-        runner.warehouse.merge(NEWEST_READINGS, changes, to_day(F.col("datetime")), newest)
+        layout = runner.warehouse.daily(to_day(F.col("datetime")), "concelho")
+        runner.warehouse.merge(NEWEST_READINGS, changes, layout, newest)
 
     return [
         runner.update(NEWEST_READINGS, flatten_hourly(parsed).dropna(subset=key), store),

@@ -26,14 +26,15 @@ from tests.builders import bag, hourly, page, reply, rows, write_tables
 ship_to_executors(__name__)
 
 
-def test_calls_are_paced_and_carry_the_headers(spark):
+def test_hosts_are_served_at_once_and_each_keeps_its_pause(spark):
     def call(request, calls, headers):
         return Answer(time.monotonic_ns(), 200, content=json.dumps(headers).encode())
 
-    pacing = Pacing(min_pause=0.1, connections=1)
-    answers = fetch.fetch(spark.range(4), Transport(call), {"From": "team"}, pacing).collect()
-    moments = sorted(answer.reply_id for answer in answers)
-    assert all(later - earlier >= 0.1e9 for earlier, later in pairwise(moments))
+    requests = spark.range(12).selectExpr("concat('https://host', id % 2, '.example/', id) AS url")
+    answers = fetch.fetch(requests, Transport(call), {"From": "team"}, Pacing(0.3)).collect()
+    one, other = (sorted(a.reply_id for a in answers if f"host{n}" in a.url) for n in (0, 1))
+    assert all(later - earlier >= 0.3e9 for earlier, later in [*pairwise(one), *pairwise(other)])
+    assert one[0] < other[-1] and other[0] < one[-1]
     assert json.loads(answers[0].content) == {**fetch.HEADERS, "From": "team"}
 
 
@@ -121,7 +122,7 @@ def test_one_answer_leads_to_the_next_request(spark, tmp_path):
     assert [row.service for row in report if row.status != 200] == ["census"] * 2
     assert len(answered) == len(report) - 2 == 9
     assert answered["parishes"].endswith("/municipio/S%C3%A3o%20Z%C3%A9/freguesias?json=1")
-    assert parse_qs(urlsplit(answered["geocode"]).query)["q"] == ["SÃO ZÉ, Lisboa, Portugal"]
+    assert parse_qs(urlsplit(answered["geocode"]).query)["q"] == ["SÃO ZÉ, UM, Portugal"]
     assert "latitude=38.5&longitude=-9.0&start_date=2023-01-01" in answered["weather"]
     assert answered["census"].endswith("varcd=0011697&lang=PT&Dim2=01")
 

@@ -10,7 +10,8 @@ import pytest
 
 from kerbside import cli
 from kerbside.operators.spine import Period
-from kerbside.plans import gold, incremental, refresh, silver
+from kerbside.plans import gold, incremental, refresh, silver, sql_access
+from kerbside.plans.journal import Journal
 from kerbside.session import temporary_settings
 from kerbside.storage.tables import Tables
 from tests.builders import bag, records, rows, table, write_tables
@@ -118,10 +119,10 @@ def test_a_failed_task_is_retried_once_and_a_restart_skips_finished_ones(warehou
 
     tasks = {name: task(name) for name in failures_left}
     with pytest.raises(OSError):
-        refresh.run_tasks(warehouse, tasks, "monday", retry_pause=0)
+        Journal(warehouse, "monday", retry_pause=0).run_in_order(tasks)
     assert calls == ["first", "first", "second", "second"]
-    assert refresh.run_tasks(warehouse, tasks, "monday") == ["second", "third"]
-    assert refresh.run_tasks(warehouse, tasks, "tuesday") == list(tasks)
+    assert Journal(warehouse, "monday").run_in_order(tasks) == ["second", "third"]
+    assert Journal(warehouse, "tuesday").run_in_order(tasks) == list(tasks)
 
 
 def test_merged_loads_give_the_rebuilt_fact_however_often_they_come(spark, example, warehouse):
@@ -156,3 +157,22 @@ def test_the_fact_is_planned_natively_and_reads_only_what_it_needs(spark, small_
     assert "ReadSchema: struct<dt_registo:string,tipo:string,freguesia:string>" in plan
     assert "PushedFilters: [IsNotNull(tipo)]" in plan
     assert plan.count("RLIKE(dt_registo") == 2, "each of the two date forms is tested just once"
+
+
+def test_the_period_reaches_both_scans(spark, example, warehouse, capsys):
+    silver.store_silver(example, warehouse)
+    fact = gold.stored_daily_analysis(warehouse, TWO_DAYS)
+    fact.explain("formatted")
+    plan = capsys.readouterr().out
+    pruning = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert ["20240100000" in line for line in pruning] == [True, True]
+    for day in ("data_ocorrencia", "data_referencia"):
+        assert f"GreaterThanOrEqual({day},2024-01-05" in plan
+    assert rows(fact) == bag(*EXAMPLE_FACT)
+
+
+def test_a_later_session_finds_tables_and_name_key(spark, example):
+    summary = sql_access.warehouse_sql_by_name(spark, example.folder)
+    found = {row[0]: row[1:] for row in rows(summary)}
+    assert len(found) == 8
+    assert (found[gold.FACT], found[silver.COUNCIL_POINTS]) == ((3 * 1095, 2), (4, 2))

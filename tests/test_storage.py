@@ -14,9 +14,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kerbside import schemas
+from kerbside.session import object_store_settings
+from kerbside.storage import files
 from kerbside.storage.csv_files import read_csv, write_csv
 from kerbside.storage.scratch import scratch_folder, shared_folder
-from kerbside.storage.warehouse import MONTH, Warehouse, overwrite_by
+from kerbside.storage.warehouse import Layout, overwrite_by
 from tests.builders import bag, rows
 
 MIXED = schemas.schema(first=schemas.TEXT, number=schemas.REAL, id=schemas.WHOLE, last=schemas.TEXT)
@@ -83,35 +85,73 @@ def test_an_unreadable_table_fails_alone(spark, warehouse):
     assert all(row.failure for row in bad)
 
 
-def test_a_merge_rewrites_only_the_months_it_touches(spark, warehouse):
-    def merge(*changes: tuple) -> list[int]:
-        frame = spark.createDataFrame(list(changes), "day date, n int")
-        return warehouse.merge("days", frame, F.col("day"), overwrite_by(["day"]))
+def merge_days(warehouse, *changes: tuple[int, int]) -> None:
+    dated = [(date(2025, 1, day), n) for day, n in changes]
+    frame = warehouse.spark.createDataFrame(dated, "day date, n int")
+    warehouse.merge("days", frame, Layout(F.col("day")), overwrite_by(["day"]))
 
-    january, first, second = date(2025, 1, 9), date(2025, 2, 1), date(2025, 2, 2)
-    merge((january, 1), (first, 1), (second, 1))
-    january_files = set(Path(warehouse.path("days")).glob("*=202501/*.parquet"))
-    assert merge((first, 2)) == [202502]
-    assert merge() == []
-    assert rows(warehouse.read("days")) == bag((january, 1), (first, 2), (second, 1))
-    assert january_files and all(path.exists() for path in january_files)
 
+def test_a_late_row_writes_its_own_day_once_and_no_other(warehouse):
+    def written() -> set[tuple[str, str]]:
+        return {path.parts[-2:] for path in Path(warehouse.root).rglob("stored_part=*/*.parquet")}
 
-def test_a_merge_that_stopped_in_the_swap_is_completed_by_the_next(spark, warehouse, monkeypatch):
-    def merge(day: int) -> None:
-        change = spark.createDataFrame([(date(2025, 1, day),)], "day date")
-        warehouse.merge("days", change, F.col("day"), overwrite_by(["day"]))
+    merge_days(warehouse, (1, 10), (2, 20), (3, 30))
+    before = written()
+    merge_days(warehouse, (2, 21))
+    merge_days(warehouse)
+    assert [folder for folder, _ in written() - before] == ["stored_part=20250102000"]
+    assert rows(warehouse.read("days"), "n") == bag((10,), (21,), (30,))
 
-    def lose_the_month(self, name, months, overwrite):
-        months.limit(0).write.partitionBy(MONTH).parquet(self.path(name), "overwrite")
-        raise OSError("a stop made up for the test")
 
-    merge(1)
+@pytest.mark.parametrize("whole", [False, True])
+def test_a_stop_between_two_renames_is_completed_by_the_next_use(warehouse, monkeypatch, whole):
+    def stop_before_moving_in(spark, uri, new_uri, rename=files.rename):
+        if new_uri.startswith(warehouse.path("days")):
+            raise OSError("a stop made up for the test")
+        rename(spark, uri, new_uri)
+
+    merge_days(warehouse, (1, 10), (2, 20))
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(Warehouse, "_write_months", lose_the_month)
-        merge(2)
-    merge(3)
-    assert sorted(row.day.day for row in warehouse.read("days").collect()) == [1, 2, 3]
+        patched.setattr(files, "rename", stop_before_moving_in)
+        if whole:
+            warehouse.replace("days", warehouse.read("days").withColumn("n", F.col("n") + 1))
+        merge_days(warehouse, (1, 11), (2, 21))
+    assert rows(warehouse.read("days"), "n") == bag((11,), (21,))
+
+
+def test_a_failed_write_leaves_the_earlier_version(spark, warehouse, bronze):
+    failing = spark.range(8).withColumn("check", F.assert_true(F.col("id") < 7).cast("string"))
+    for store, replace in ((warehouse, warehouse.replace), (bronze, bronze.land)):
+        replace("numbers", spark.range(3))
+        with pytest.raises(Exception, match="is not true"):
+            replace("numbers", failing)
+        assert store.read("numbers").count() == 3
+        replace("numbers", spark.range(5))
+        assert store.read("numbers").count() == 5
+        assert not any(Path(store.root, "_staging", "numbers").iterdir())
+
+
+def test_files_with_reordered_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("tipo,freguesia\npragas,Belem\n")
+    (tmp_path / "b.csv").write_text("freguesia,tipo\nBelem,pragas\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), schemas.INCIDENTS).collect()
+
+
+def test_a_registered_name_gives_new_rows_to_a_later_session(spark, warehouse):
+    warehouse.replace("lasting", spark.range(2))
+    warehouse.register(["lasting"])
+    later = spark.newSession()
+    assert later.table("lasting").count() == 2
+    warehouse.replace("lasting", spark.range(5))
+    assert later.table("lasting").count() == 5
+
+
+def test_object_store_settings():
+    settings = object_store_settings("http://store.example", "eu-south-2")
+    assert settings["spark.hadoop.fs.s3a.endpoint.region"] == "eu-south-2"
+    assert settings["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+    assert object_store_settings() == {}
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from kerbside.storage.tables import Tables
 from kerbside.storage.warehouse import Warehouse
-from kerbside.streaming import complaint_feeds, weather_feeds
+from kerbside.streaming import combined, complaint_feeds, weather_feeds
 from kerbside.streaming.runner import Runner, backfill, read_feed, run_to_end
 from tests.builders import bag, hourly, records, reply, rows, table
 
@@ -95,3 +95,23 @@ def test_an_old_or_failed_reply_displaces_no_reading(spark):
     assert readings == bag((hours[0], 2.0), (hours[1], 1.0))
     errors = warehouse.read(weather_feeds.UNUSABLE_REPLIES)
     assert rows(errors, "reply_id", "reason") == bag((3, "bad_series"))
+
+
+def test_one_feed_may_arrive_wholly_first_and_be_delivered_again(spark, warehouse, tmp_path):
+    inbox = Tables(spark, str(tmp_path / "inbox"))
+    geography = spark.createDataFrame([("SUL", "ota")], "concelho string, freguesia_norm string")
+    reading = {"datetime": "2025-07-01T00:00", "concelho": "Sul", "temperatura_c": 20.0}
+
+    def run(target: Warehouse, *filed: tuple, readings: tuple = ()) -> None:
+        complaints(spark, *filed).write.parquet(inbox.path("incidents"), "append")
+        hours = table(spark, "weather_hours", *readings)
+        hours.write.parquet(inbox.path("weather_hours"), "append")
+        feeds = [read_feed(inbox, name) for name in ("incidents", "weather_hours")]
+        run_to_end(combined.start_municipal_view(Runner(target), *feeds, geography))
+
+    with pytest.raises(StreamingQueryException):
+        run(FailsAfterWriting(spark, warehouse.root), readings=(reading,))
+    run(warehouse, ("2025-07-01", "x", "Ota"), ("2019-01-01", "x", "Ota"))
+    assert rows(warehouse.read(combined.VIEW)) == bag(
+        ("sul", date(2025, 7, 1), 1, 1, 20.0, None), ("sul", date(2019, 1, 1), 1, 0, None, None)
+    )

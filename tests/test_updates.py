@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from kerbside.plans import incremental, sites
 from tests.builders import bag, records, rows, table
 
@@ -39,6 +42,8 @@ def test_syncing_a_layer_again_changes_nothing(spark, warehouse):
         layer = table(spark, "council_points", *records("cod_sig top_mod_1", *points))
         return rows(sites.sync_sites(warehouse, layer), "cod_sig", "change_kind")
 
+    with pytest.raises(Exception, match="made up"):
+        warehouse.replace(sites.SITES, spark.range(1).filter(F.raise_error("made up").isNull()))
     assert sync(("1", None), ("2", "Rua A"), ("3", "Rua B")) == bag(*zip("123", ["insert"] * 3))
     newer = [("1", None), ("2", "Rua A"), ("2", "rua A"), ("4", "Rua C"), (None, "Rua D")]
     assert sync(*newer) == bag(("1", "keep"), ("2", "update"), ("3", "delete"), ("4", "insert"))
