@@ -15,8 +15,8 @@ def join_within_edits(
 ) -> DataFrame:
     """The distinct pairs that agree in ``scope``, with their ``edits`` if at most ``most``.
 
-    A right text is cut into ``most + 1`` segments, one of which the edits must leave whole, and only
-    slightly moved (Li, Deng, Wang and Feng, "Pass-Join", 2011). So the sides are joined on the
+    A right text is cut into ``most + 1`` segments, one of which the edits must leave whole and
+    barely moved (Li, Deng, Wang and Feng, "Pass-Join", 2011). So the sides are joined on the
     right text's length and one segment, common ones in tiles, and only those pairs are measured.
     """
 

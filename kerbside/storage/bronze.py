@@ -82,7 +82,8 @@ class Bronze:
     def record_errors(self, source: str, errors: DataFrame) -> None:
         """Replace one source's rows in the error table."""
         rows = conform(errors, schemas.schema(**ERROR_COLUMNS))
-        publish(self.spark, files.child(self.path("errors"), f"source={source}"), rows.write.parquet)
+        folder = files.child(self.path("errors"), f"source={source}")
+        publish(self.spark, folder, rows.write.parquet)
 
     def errors(self) -> DataFrame:
         """The failed requests of each source's latest landing."""
