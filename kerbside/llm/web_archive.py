@@ -49,7 +49,7 @@ class PackageWriter:
             yield self._write_package(chain([first], pages))
 
     def _write_package(self, pages: Iterator[dict]) -> dict:
-        archive, index, titles = child(self.folder, f"{uuid.uuid4().hex}.wacz"), [], []
+        archive, index, titles = f"{self.folder.rstrip('/')}/{uuid.uuid4().hex}.wacz", [], []
         file_system, path = locate(archive)
         with file_system.open_output_stream(path, buffer_size=1 << 20) as stream:
             with zipfile.ZipFile(stream, "w") as package:

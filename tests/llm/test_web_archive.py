@@ -6,12 +6,15 @@ import gzip
 import hashlib
 import io
 import json
+import subprocess
+import sys
 import zipfile
 from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
 from kerbside.llm.wacz_reader import find_archives, read_index, read_records
@@ -106,6 +109,12 @@ def test_payloads_survive_many_packages_and_splits(spark, tmp_path):
                 assert listed["hash"] == f"sha256:{digest}"
 
 
+def test_the_writer_runs_where_the_library_is_not_installed(tmp_path):
+    load = "import pickle, sys; sys.modules['kerbside'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps(PackageWriter(str(tmp_path)))
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True)
+
+
 def test_large_copies_revisit_the_largest_id(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
     pages = [(n, None, large) for n in (None, 2499, *range(2500))]
