@@ -21,6 +21,10 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain more from quick compiling than from fast code.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.ui.showConsoleProgress": "false",
         # A zone with clock changes shows up any time that is not treated as zone-less.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
