@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from kerbside.catalogue import all_queries
-from tests.builders import bag, records, rows, write_tables
+from tests.builders import bag, records, reply, rows, write_tables
 
 CENSUS = "geocod ano_referencia dim_3 dim_4 dim_5 valor"
 PLACES = {
@@ -16,6 +16,15 @@ PLACES = {
     ),
     "census_cells": records(CENSUS, ("01", "2021", "T", "T", "T", 1000)),
 }
+# Parish A is listed twice in one municipality, and has a namesake in the other.
+NAMESAKES = {
+    "parishes": records(
+        "codigoine concelho freguesia", *[("01", "SUL", n) for n in "AAB"], ("02", "NORTE", "Á")
+    ),
+    "census_cells": records(
+        CENSUS, ("01", "2021", "T", "T", "T", 1000), ("02", "2021", "T", "T", "T", 0)
+    ),
+}
 
 
 @pytest.fixture
@@ -149,3 +158,227 @@ def test_a_crew_address_matches_the_nearest_street_of_its_own_parish(result_of):
         *[(1, 2, "rua prata", 1, 2), (2, 2, "rua prata", 1, 2)],
         *[(3, 0, None, None, 0), (4, 0, None, None, 0)],
     )
+
+
+def test_every_level_of_the_rollup_counts_namesakes_as_the_fact_does(result_of):
+    incidents = filed("A", 1, tipo="pragas") + filed("B", 2, 31) + filed("unknown", 1)
+    columns = "month_start geo_level concelho freguesia total_queixas queixas_pragas"
+    assert result_of("monthly_complaint_rollup", columns, incidents=incidents, **NAMESAKES) == bag(
+        (july(1), "parish", "SUL", "A", 2, 2),
+        (july(1), "parish", "SUL", "B", 2, 0),
+        (july(1), "parish", "NORTE", "Á", 1, 1),
+        (july(1), "municipality", "SUL", None, 4, 2),
+        (july(1), "municipality", "NORTE", None, 1, 1),
+        (july(1), "district", None, None, 5, 3),
+        (july(1), "all", None, None, 5, 3),
+    )
+
+
+def test_only_complaints_within_the_calendar_are_overcounted(result_of):
+    year_end = records("dt_registo tipo freguesia", *[(f"2025-12-{n}", "x", "a") for n in (30, 31)])
+    found = result_of("ambiguous_parish_names", incidents=filed("A", 1) + year_end, **NAMESAKES)
+    assert found == bag(("a", 3, 2, 2, 4))
+
+
+def test_a_complaint_gets_the_first_fate_that_applies(result_of):
+    incidents = records(
+        "dt_registo tipo freguesia",
+        *[("soon", None, None), ("2025-02-29", "x", None), ("2025-12-31", "x", None)],
+        *[("2022-12-31", "x", "A"), ("2025-12-30", "x", None), ("2023-01-01", "x", "unknown")],
+        *[("2023-01-01", "x", "A"), ("30-12-2025", "", "B")],
+    )
+    columns = "fate row_count fact_complaints"
+    assert result_of("incident_reconciliation", columns, incidents=incidents, **NAMESAKES) == bag(
+        *[("no_type", 1, 0), ("bad_date", 1, 0), ("outside_calendar", 2, 0)],
+        *[("no_parish", 1, 0), ("unmatched_parish", 1, 0), ("counted", 2, 4)],
+    )
+
+
+def test_service_ratios_count_a_point_once_and_never_divide_by_zero(result_of):
+    found = result_of(
+        "municipal_service_ratios",
+        incidents=filed("A", 1) + filed("B", 1, 1),
+        council_points=records("cod_sig fre_ab", ("1", "B"), ("2", "B")),
+        route_containers=records("cod_sig contentor_total_litros", ("1", 100.0), ("1", 400.0)),
+        **NAMESAKES,
+    )
+    assert found == bag(
+        ("01", 1000, 2, 500, 3, 500.0, 0.5, 3.0), ("02", 0, 0, 0, 1, None, None, None)
+    )
+
+
+def test_tied_municipalities_share_their_mean_rank(result_of):
+    """Children 1, 1, 3, 7 and complaints 1, 2, 3, 6 rank as 1.5, 1.5, 3, 4 and as 1, 2, 3, 4."""
+    cells = [(code, "2021", "T", "T", "T", 10) for code in "ABCD"]
+    cells += [(code, "2021", "T", "1", "T", n) for code, n in zip("ABCD", [1, 1, 3, 7])]
+    found = result_of(
+        "demographic_complaint_correlation",
+        parishes=records("codigoine concelho freguesia", *[(n, n, n) for n in "ABCD"]),
+        census_cells=records(CENSUS, *cells),
+        incidents=[row for parish in "ABBCCCDDDDDD" for row in filed(parish, 1)],
+    )
+    assert {factor: others for factor, *others in found} == {
+        "share_children": pytest.approx([4, 18 / (24 * 14) ** 0.5, 4.5 / (4.5 * 5) ** 0.5]),
+        "share_elderly": [0, None, None],
+        "share_university": [0, None, None],
+        "litres_per_inhabitant": [4, None, None],
+    }
+
+
+def test_the_building_stock_takes_the_latest_year_and_each_cell_once(result_of):
+    def cells(*values: tuple) -> list[dict]:
+        return records("dim_3 dim_4 valor", *values)
+
+    latest = cells(("T", "T", "40"), ("1", "T", "30"), ("1", "T", "30"), ("2", "T", "x"))
+    buildings = {"2011": cells(("3", "T", "9")), "2021": latest}
+    residents = {"2021": cells(("T", "T", "100"), ("T", "1", "20"), ("1", "T", "50"))}
+    replies = [
+        reply("district", "Um", {"municipios": [{"nome": "Sul", "codigoine": "01"}]}),
+        reply("parishes", "Sul", ["A"]),
+        reply("census", "01", [{"Dados": buildings}], varcd="0012582"),
+        reply("census", "01", [{"Dados": residents}], varcd="0011638"),
+    ]
+    assert result_of("municipal_building_stock", api_replies=replies) == bag(
+        ("01", "T", "2021", 40, 1.0, 100, 2.5),
+        ("01", "1", "2021", 30, 0.75, 100, 2.5),
+        ("01", "2", "2021", None, None, 100, 2.5),
+    )
+
+
+def test_a_route_counts_distinct_stops_and_breaks_a_tie_of_categories(result_of):
+    routes = records(
+        "circuito_codigo cod_sig ponto_recolha_freguesia contentor_total_litros circuito_regra",
+        *[("r", "1", "Á", 0.5, "domingo"), ("r", "1", " a", None, "domingo")],
+        *[("r", "1.0", None, 2.0, "2ª"), ("r", None, "B", 2.0, "2ª"), (None, "9", "C", 1.0, "2ª")],
+    )
+    found = result_of("route_summary", route_containers=routes)
+    assert found == bag(("r", 4, 2, 2, 4.5, "Dias Uteis"))
+
+
+def test_weekly_litres_are_the_installed_ones_times_their_days(result_of):
+    routes = records(
+        "ponto_recolha_freguesia contentor_residuo contentor_total_litros circuito_regra",
+        *[("A", "vidro", 10.5, "de 2ª a 6ª feira"), ("á", "vidro", 100.0, "nunca")],
+        *[("A", "vidro", None, "domingo"), (None, None, 7.0, "3ª e sábado")],
+    )
+    found = result_of("weekly_collection_capacity", route_containers=routes)
+    assert found == bag(("a", "vidro", 110.5, 52.5, 1), (None, None, 7.0, 14.0, 0))
+
+
+def test_every_parish_has_seven_weekdays_of_service_and_complaints(result_of):
+    """1 July 2025 is a Tuesday."""
+    routes = records(
+        "ponto_recolha_freguesia circuito_codigo contentor_total_litros circuito_regra",
+        *[("A", "r", 10.0, "2ª e 3ª"), ("A", "r", 5.0, "3ª"), ("A", None, 1.0, "3ª")],
+    )
+    incidents = filed("A", 1, 6) + filed("A", 8, tipo="Recolha")
+    found = result_of("weekday_service_vs_complaints", incidents=incidents, route_containers=routes)
+    assert sorted(row[:2] for row in found) == [(n, day) for n in "abcd" for day in range(1, 8)]
+    busy = {row for row in found if row[2:] != (0, 0, 0, 0)}
+    assert busy == {("a", 1, 10.0, 1, 0, 0), ("a", 2, 16.0, 1, 2, 1), ("a", 7, 0.0, 0, 1, 0)}
+
+
+def test_routes_are_linked_by_chains_of_stops_but_not_by_missing_ones(result_of):
+    stops = [("a", "1"), ("b", "1"), ("b", "2"), ("Z", "2"), ("Z", None), ("c", None), ("d", "2.0")]
+    routes = records("circuito_codigo cod_sig", *stops, (None, "1"), (None, "2.0"))
+    assert result_of("route_networks", route_containers=routes) == bag(
+        *[(route, "Z", 3, 2) for route in "abZ"], ("c", "c", 1, 0), ("d", "d", 1, 1)
+    )
+
+
+def test_the_daily_series_counts_a_parish_once_in_each_of_its_municipalities(result_of):
+    hours = [(f"{july(2)}T0{n}:00", "Sul", degrees, None) for n, degrees in enumerate([10.0, 20.0])]
+    found = result_of(
+        "municipal_daily_series",
+        incidents=filed("A", 5, 5, tipo="pragas") + filed("B", 5),
+        weather_hours=records("datetime concelho temperatura_c chuva_mm", *hours),
+        **NAMESAKES,
+    )
+    assert found.total() == 2 * 1095
+    assert {row for row in found if row[3:] != (0, 0, None, None, None)} == {
+        ("sul", july(2), 0, 0, 0, 15.0, 20.0, None),
+        ("sul", july(5), 1, 3, 2, None, None, None),
+        ("norte", july(5), 1, 2, 2, None, None, None),
+    }
+
+
+def test_a_day_is_wet_from_ten_millimetres_after_rounding(result_of):
+    rain = [(1, 9.96), (2, 9.9), (3, 0.0), (4, None)]
+    hours = records("datetime concelho chuva_mm", *[(str(july(n)), "Sul", mm) for n, mm in rain])
+    incidents = filed("A", 1, 1, 2, 4, 5) + filed("A", 1, tipo="cheia") + filed("A", 4, tipo="x")
+    found = result_of("rain_effect_by_type", incidents=incidents, weather_hours=hours)
+    assert found == bag(("lixo", 2, 1, 1, 2, 4.0), ("cheia", 1, 0, 1, 2, None))
+
+
+def test_complaints_that_follow_the_heat_by_a_day_correlate_at_that_lag(result_of):
+    """Days 1 to 3 have 10, 30 and 20 degrees, and days 1 to 6 have 0, 1, 3, 2, 0, 0 complaints."""
+    hours = [(str(july(n)), "Sul", degrees, 0.1) for n, degrees in enumerate([10.0, 30.0, 20.0], 1)]
+    found = result_of(
+        "weather_complaint_correlation",
+        "measure lag_days pairs correlation",
+        incidents=filed("A", 2, 3, 3, 3, 4, 4),
+        weather_hours=records("datetime concelho temperatura_c chuva_mm", *hours),
+    )
+    by_lag = [(3 / 28) ** 0.5, 1.0, -((3 / 28) ** 0.5), -(0.75**0.5)]
+    assert sorted(found) == [
+        *[("precipitacao_total_mm", lag, 3, None) for lag in range(4)],
+        *[("temp_media", lag, 3, pytest.approx(value)) for lag, value in enumerate(by_lag)],
+    ]
+
+
+def test_points_that_share_a_code_each_get_all_its_containers(result_of):
+    points = records("cod_sig fre_ab", ("1", "A"), ("1", "á"), ("01", "A"), (None, None))
+    containers = records("cod_sig", *zip(["1", "1", "1", None]))
+    found = result_of("container_join_fanout", council_points=points, route_containers=containers)
+    assert found == bag(("a", 3, 1, 7, 3), (None, 1, 1, 1, 0))
+
+
+def test_spellings_share_a_key_unless_their_inner_text_differs(result_of):
+    decomposed = "\N{NO-BREAK SPACE}SA\N{COMBINING TILDE}O BENTO "
+    found = result_of(
+        "sql_parish_spellings",
+        parishes=records("freguesia", ("São Bento",)),
+        incidents=filed(decomposed, 1, 2) + filed(None, 1),
+        council_points=records("fre_ab", ("SãoBento",)),
+    )
+    assert found == bag(
+        ("parishes", "São Bento", "sao bento", 1, True),
+        ("incidents", decomposed, "sao bento", 2, True),
+        ("council_points", "SãoBento", "saobento", 1, False),
+    )
+
+
+def test_an_alias_takes_its_shortest_candidate_and_only_a_sure_one_recovers_rows(result_of):
+    tables = {
+        "parishes": records("freguesia", *zip(["São Vicente", "Santo Vicente", "Santa Clara"])),
+        "incidents": filed("S.Vicente", 1) + filed("StaClara", 1, 2) + filed("Sara", 1),
+        "council_points": records("fre_ab", ("S.Vicente",), ("Vicente",)),
+    }
+    assert result_of("parish_alias_resolution", **tables) == bag(
+        *[("s.vicente", 2, 2, "sao vicente"), ("staclara", 2, 1, "santa clara")],
+        *[("sara", 1, 0, None), ("vicente", 1, 0, None)],
+    )
+    assert result_of("alias_recoverable_rows", **tables) == bag(("santa clara", "incidents", 1, 2))
+
+
+def test_only_the_last_attempt_decides_what_is_fetched_again(result_of):
+    replies = [reply("map", "mended", None, 500), reply("map", "mended", {})]
+    replies += [reply("map", "broken", {}), reply("map", "broken", {}, 429)]
+    replies += [reply("map", "silent", None, None), reply("catalog", "trailing", '["A"],"x":1')]
+    columns = "request_key reason attempts last_status"
+    assert result_of("refetch_backlog", columns, api_replies=replies) == bag(
+        ("broken", "http_error", 2, 429),
+        ("silent", "no_reply", 1, None),
+        ("trailing", "bad_json", 1, 200),
+    )
+
+
+def test_the_profile_compares_text_exactly_and_measures_it_in_code_points(result_of):
+    notes = ["é", "e\N{COMBINING ACUTE ACCENT}", "\N{GRINNING FACE}" * 3, "é", None]
+    found = result_of("bronze_column_profile", map_nodes=records("note", *zip(notes)))
+    assert found >= bag(
+        ("map_nodes", "note", 5, 1, 3, 3),
+        ("map_nodes", "osm_id", 5, 0, 5, None),
+        ("map_nodes", "amenity", 5, 5, 0, None),
+        ("incidents", "tipo", 0, 0, 0, None),
+    )
