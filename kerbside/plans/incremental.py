@@ -79,8 +79,7 @@ def merge_incidents(warehouse: Warehouse, load: DataFrame, load_id: str) -> Data
     ``load_id`` that tells a repeat from new rows: a fact row that already names the load is left
     alone. A rebuilt fact names no loads, so merge only what landed after the last rebuild.
     """
-    counts = gold.daily_incidents(silver.incidents(load)).withColumnRenamed("data_ref", DAY)
-    counts = warehouse.stage(FACT, counts.dropna())
+    daily = gold.daily_incidents(silver.incidents(load)).withColumnRenamed("data_ref", DAY)
     schema, layout = StructType.fromDDL(MERGEABLE_FACT), warehouse.layout_of(FACT, F.col(DAY))
 
     loads = F.coalesce(MERGED_LOADS, F.create_map())
@@ -89,17 +88,18 @@ def merge_incidents(warehouse: Warehouse, load: DataFrame, load_id: str) -> Data
     updates[MERGED_LOADS] = F.map_concat(
         loads, F.create_map(F.lit(load_id), "total_queixas_diarias")
     )
-    merged = (
-        warehouse.parts_touched(FACT, schema, counts, layout)
-        .withColumn(PARISH, normalize_text("freguesia"))
-        .join(counts, [DAY, PARISH], "left")
-        .withColumns({n: F.when(is_due, new).otherwise(F.col(n)) for n, new in updates.items()})
-    )
-    warehouse.replace_parts(FACT, merged.select(*FACT_COLUMNS, MERGED_LOADS), layout)
+    with warehouse.staged(daily.dropna()) as counts:
+        merged = (
+            warehouse.parts_touched(FACT, schema, counts, layout)
+            .withColumn(PARISH, normalize_text("freguesia"))
+            .join(counts, [DAY, PARISH], "left")
+            .withColumns({n: F.when(is_due, new).otherwise(F.col(n)) for n, new in updates.items()})
+        )
+        warehouse.replace_parts(FACT, merged.select(*FACT_COLUMNS, MERGED_LOADS), layout)
+        touched = warehouse.parts_touched(FACT, schema, counts, layout)
 
     before = F.col(MERGED_LOADS)[load_id]
-    raised = warehouse.parts_touched(FACT, schema, counts, layout).filter(before.isNotNull())
-    return raised.select(
+    return touched.filter(before.isNotNull()).select(
         DAY, "concelho", "freguesia", before.alias("queixas_before"), *COMPLAINT_MEASURES.values()
     )
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +25,9 @@ from kerbside.storage.scratch import scratch_folder
 # bucket. Readers of a table never see it.
 PART = "stored_part"
 MOST_BUCKETS = 1000
-CHANGES = "changes"
+CHANGES = "_changes"
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -148,31 +152,31 @@ class Warehouse:
         if self.spark.catalog.tableExists(name):
             self.spark.catalog.refreshTable(name)
 
-    def stage(self, name: str, changes: DataFrame) -> DataFrame:
-        """Write out the changes to a table, over the ones before, and return them as stored.
+    @contextmanager
+    def staged(self, changes: DataFrame) -> Iterator[DataFrame]:
+        """The changes as written to a new folder, which lasts as long as the ``with`` block.
 
         They are then computed only once, and Spark knows their true size when it plans a join.
         """
-        folder = files.child(self.root, CHANGES, name)
-        changes.write.mode("overwrite").parquet(folder)
-        return self.spark.read.schema(changes.schema).parquet(folder)
-
-    def merge(
-        self,
-        name: str,
-        changes: DataFrame,
-        layout: Layout,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> DataFrame:
+        folder = files.child(self.root, CHANGES, uuid.uuid4().hex)
+        try:
+            changes.write.parquet(folder)
+            yield self.spark.read.schema(changes.schema).parquet(folder)
+        finally:
+            files.remove(self.spark, folder)
+
+    def merge(self, name: str, changes: DataFrame, layout: Layout, combine: Combine) -> None:
         """Rewrite the partitions that the changes touch as ``combine(stored rows, changes)``.
 
-        That may insert and update rows. The table is created if it is missing. Returns the changes
-        as staged.
+        That may insert and update rows. The table is created if it is missing.
         """
-        changes = self.stage(name, changes)
+        with self.staged(changes) as staged:
+            self.merge_staged(name, staged, layout, combine)
+
+    def merge_staged(self, name: str, changes: DataFrame, layout: Layout, combine: Combine) -> None:
+        """Like :meth:`merge`, for changes that the caller has staged to use them again."""
         stored = self.parts_touched(name, changes.schema, changes, layout)
         self.replace_parts(name, combine(stored, changes), layout)
-        return changes
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """``(table_name, row_count, failure)``. An unreadable table fails alone, with a message."""
@@ -188,7 +192,7 @@ class Warehouse:
         return literal_rows(self.spark, counts, schema)
 
 
-def overwrite_by(keys: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+def overwrite_by(keys: Sequence[str]) -> Combine:
     """For :meth:`Warehouse.merge`: a change takes the place of the stored row with its key."""
     return lambda stored, changes: changes.unionByName(stored.join(changes, list(keys), "anti"))
 

@@ -77,11 +77,12 @@ def start_municipal_view(
     key, view_layout = [MUNICIPALITY, DAY], warehouse.daily(F.col(DAY), MUNICIPALITY)
 
     def store(batch: DataFrame) -> None:
-        changes = warehouse.merge(FEED_TOTALS, batch, by_day, overwrite_by(TOTALS_KEY))
-        totals = warehouse.parts_touched(FEED_TOTALS, changes.schema, changes, by_day)
-        changed = municipal_days(changes, geography).select(key)
-        current = municipal_days(totals, geography).join(changed, key, "semi")
-        warehouse.merge(VIEW, current, view_layout, overwrite_by(key))
+        with warehouse.staged(batch) as changes:
+            warehouse.merge_staged(FEED_TOTALS, changes, by_day, overwrite_by(TOTALS_KEY))
+            totals = warehouse.parts_touched(FEED_TOTALS, changes.schema, changes, by_day)
+            changed = municipal_days(changes, geography).select(key)
+            current = municipal_days(totals, geography).join(changed, key, "semi")
+            warehouse.merge(VIEW, current, view_layout, overwrite_by(key))
 
     totals = feed_totals(silver.incidents(incident_feed), silver.weather(weather_feed))
     return [runner.update(VIEW, totals, store)]

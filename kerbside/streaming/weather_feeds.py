@@ -46,16 +46,14 @@ def start_daily_weather(runner: Runner, feed: DataFrame) -> list[StreamingQuery]
     )
 
     def store(batch: DataFrame) -> None:
-        news = warehouse.merge(READINGS, batch, layout, lambda old, new: old.union(new).distinct())
-        daily = (
-            warehouse.parts_touched(READINGS, news.schema, news, layout)
-            .groupBy(key)
-            .agg(
-                F.count("*").alias("readings"),
-                F.avg("temperatura_c").alias("temp_media"),
-                F.max("temperatura_c").alias("temp_max"),
-                F.sum("chuva_mm").alias("precipitacao_total_mm"),
-            )
+        with warehouse.staged(batch) as news:
+            warehouse.merge_staged(READINGS, news, layout, _add_unseen)
+            touched = warehouse.parts_touched(READINGS, news.schema, news, layout)
+        daily = touched.groupBy(key).agg(
+            F.count("*").alias("readings"),
+            F.avg("temperatura_c").alias("temp_media"),
+            F.max("temperatura_c").alias("temp_max"),
+            F.sum("chuva_mm").alias("precipitacao_total_mm"),
         )
         warehouse.replace_parts(DAILY_WEATHER, daily, layout)
 
@@ -96,3 +94,7 @@ def stream_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all recorded replies, out of order in three loads, and return the newest readings."""
     loads = {"api_replies": Tables(spark, data_dir)["api_replies"].randomSplit([1.0] * 3, seed=0)}
     return backfill(spark, start_weather_feed, loads).read(NEWEST_READINGS, NEWEST_READINGS_SCHEMA)
+
+
+def _add_unseen(stored: DataFrame, news: DataFrame) -> DataFrame:
+    return stored.union(news).distinct()

@@ -103,6 +103,15 @@ def test_a_late_row_writes_its_own_day_once_and_no_other(warehouse):
     assert rows(warehouse.read("days"), "n") == bag((10,), (21,), (30,))
 
 
+def test_staged_changes_do_not_disturb_one_another_or_stay_behind(spark, warehouse):
+    with pytest.raises(OSError), warehouse.staged(spark.range(2)) as earlier:
+        with warehouse.staged(spark.range(5)) as later:
+            assert later.count() == 5
+        assert earlier.count() == 2
+        raise OSError("a failure made up for the test")
+    assert not list(Path(warehouse.root).rglob("*.parquet"))
+
+
 @pytest.mark.parametrize("whole", [False, True])
 def test_a_stop_between_two_renames_is_completed_by_the_next_use(warehouse, monkeypatch, whole):
     def stop_before_moving_in(spark, uri, new_uri, rename=files.rename):

@@ -23,8 +23,8 @@ def complaints(spark, *values: tuple):
 class FailsAfterWriting(Warehouse):
     """Stores a batch and then fails, so that the stream delivers the batch again."""
 
-    def merge(self, *arguments):
-        super().merge(*arguments)
+    def merge_staged(self, *arguments):
+        super().merge_staged(*arguments)
         raise OSError("a failure made up for the test")
 
 
