@@ -6,14 +6,16 @@ conversation whose last hash also occurs before the end of another one is such a
 anti-join drops it. Conversations are never compared with one another, so a first turn that
 millions of them share costs one row.
 
-Turns are handled in parts of ``turns_per_part`` turn numbers, and only totals cross from one part
-to the next. A runaway conversation is thus spread over many tasks and rendered as several rows.
+The sorted turns are cut into even ranges, and only totals cross from one range to the next. A
+runaway conversation is thus spread over many tasks, however its turns are numbered, and is rendered
+as several rows of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from kerbside.llm.corpus import read_table, whole_text
 from kerbside.storage.scratch import write_out
 
 TURNS_PER_PART = 1024
+BYTES_PER_PART = 4 << 20
+TURN = ["conversation", "order"]
+RANGE = ["conversation", "range_no"]
 PART = ["conversation", "part"]
 # The two halves of the 128-bit rolling hash.
 HASH = ["low", "high"]
@@ -58,21 +63,24 @@ def format_chats(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = TURNS_PER_PART,
+    bytes_per_part: int = BYTES_PER_PART,
 ) -> DataFrame:
     """Render the conversations of ``(conv_id, turn, role, text)`` that no other one continues.
 
-    Returns ``(conv_id, part, n_turns, copies, text, loss_spans)``. ``part`` is 0 unless the turn
-    numbers reach ``turns_per_part``; the parts in order make up the conversation. ``loss_spans``
-    are the ``(start, end)`` of the trained role's turns in ``text``, in code points.
+    Returns ``(conv_id, part, n_turns, copies, text, loss_spans)``. A row holds at most
+    ``turns_per_part`` turns, and at most ``bytes_per_part`` before its last turn. A longer
+    conversation goes on in rows with a higher ``part``. ``loss_spans`` are the ``(start, end)`` of
+    the trained role's turns in ``text``, in code points.
 
     Only the order of the turn numbers matters to a comparison. Of equal conversations, the least id
     stays and ``copies`` counts them. Repeated rows count once. A null turn number comes first, and
     tied turns go by role, then by the SHA-256 of their text. A null role is ``unknown``, a null
     text is empty, rows without an id are one conversation, and no rows give no rows.
     """
-    messages = _messages(turns, turns_per_part)
-    outline = write_out(messages.drop("text").distinct())
-    kept = write_out(outline.select(*PART).distinct().join(_maximal(outline), "conversation"))
+    messages = _messages(turns)
+    prefixes = _prefixes(messages, turns_per_part, bytes_per_part)
+    kept = write_out(prefixes.select(*PART).distinct().join(_maximal(prefixes), "conversation"))
+    overflow = write_out(prefixes.filter(F.col("part") > 0).select(*TURN, "part"))
     segment = F.struct(
         "order",
         template.header(F.col("order.role")).alias("header"),
@@ -80,8 +88,9 @@ def format_chats(
     )
     # With the stored key's type, the join needs no cast and so no second shuffle of the texts.
     stored_key = F.col("conversation").cast(kept.schema["conversation"].dataType)
-    messages = messages.withColumn("conversation", stored_key)
-    parts = messages.groupBy(*PART).agg(F.sort_array(F.collect_set(segment)).alias("segments"))
+    placed = messages.join(overflow, TURN, "left").fillna({"part": 0})
+    placed = placed.withColumn("conversation", stored_key)
+    parts = placed.groupBy(*PART).agg(F.sort_array(F.collect_set(segment)).alias("segments"))
     text = F.array_join(F.transform("segments", lambda turn: F.concat(turn.header, turn.body)), "")
     return parts.join(kept, PART).select(
         *["conversation.conv_id", "part", "n_turns", "copies"],
@@ -95,30 +104,42 @@ def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_chats(read_table(spark, data_dir, "conversations"))
 
 
-def _messages(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _messages(turns: DataFrame) -> DataFrame:
     """The id is wrapped in a struct, which joins on equal terms even when the id is null."""
     turn = F.col("turn").cast("bigint")
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
     digest = F.unhex(F.sha2(whole_text(), 256))
     return turns.select(
         F.struct(F.isnull("conv_id").alias("lacks_id"), "conv_id").alias("conversation"),
-        F.floor(F.greatest(turn, F.lit(0)) / turns_per_part).alias("part"),
         F.struct(turn.alias("turn"), role.alias("role"), digest.alias("digest")).alias("order"),
         whole_text().alias("text"),
     )
 
 
-def _maximal(outline: DataFrame) -> DataFrame:
-    """``(conversation, n_turns, copies)`` for the conversations to keep.
+def _prefixes(messages: DataFrame, turns_per_part: int, bytes_per_part: int) -> DataFrame:
+    """Per distinct turn: its ``part``, ``n_turns`` and ``hash`` up to it, and the hash ``before``.
 
-    The hash of a prefix is the XOR of its turns' hashes, each of which includes its position.
+    The hash of a prefix is the XOR of its turns' hashes, each of which includes its position. A
+    short turn counts as its share of a part, so one running size keeps both of a part's bounds.
     """
-    numbered = _running(outline.withColumn("n_turns", F.lit(1)), ["n_turns"], F.sum, F.try_add)
+    length = F.octet_length("text").cast("bigint") + F.octet_length("order.role")
+    size = F.greatest(length, F.lit(ceil(bytes_per_part / turns_per_part))).alias("size")
+    ranges = messages.select(*TURN, size).distinct().repartitionByRange(*TURN)
+    # Range bounds come from a sample, so the ranges are stored before they are read twice.
+    outline = write_out(ranges.withColumn("range_no", F.spark_partition_id()))
+
+    counted = outline.withColumns({"n_turns": F.lit(1), "end": F.col("size")})
+    numbered = _running(counted, ["n_turns", "end"], F.sum, F.try_add)
     own = {half: F.xxhash64(F.lit(half), "n_turns", "order.role", "order.digest") for half in HASH}
     rolled = _running(numbered.withColumns(own), HASH, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
     before = F.struct(*[F.col(half).bitwiseXOR(own[half]).alias(half) for half in HASH])
     hashes = F.struct(*HASH).alias("hash"), before.alias("before")
-    prefixes = write_out(rolled.select("conversation", "n_turns", *hashes))
+    part = F.floor((F.col("end") - F.col("size")) / bytes_per_part).alias("part")
+    return write_out(rolled.select(*TURN, part, "n_turns", *hashes))
+
+
+def _maximal(prefixes: DataFrame) -> DataFrame:
+    """``(conversation, n_turns, copies)`` for the conversations to keep."""
     ends = prefixes.groupBy("conversation").agg(
         F.max_by("hash", "n_turns").alias("hash"), F.max("n_turns").alias("n_turns")
     )
@@ -137,13 +158,13 @@ def _running(
     total: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Replace columns by their running totals over a conversation, computed part by part."""
-    so_far = Window.partitionBy(*PART).orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
-    in_order = Window.partitionBy("conversation").orderBy("part")
+    """Replace columns by their running totals over a conversation, computed range by range."""
+    so_far = Window.partitionBy(*RANGE).orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("conversation").orderBy("range_no")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    totals = turns.groupBy(*PART).agg(*[total(name).alias(name) for name in columns])
+    totals = turns.groupBy(*RANGE).agg(*[total(name).alias(name) for name in columns])
     carried = [F.coalesce(total(name).over(earlier), F.lit(0)).alias(name) for name in columns]
-    joined = turns.join(totals.select(*PART, F.struct(*carried).alias("carried")), PART)
+    joined = turns.join(totals.select(*RANGE, F.struct(*carried).alias("carried")), RANGE)
     running = {name: combine(total(name).over(so_far), F.col("carried")[name]) for name in columns}
     return joined.withColumns(running).drop("carried")
 

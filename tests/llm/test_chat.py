@@ -4,17 +4,26 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 
 from kerbside.llm.chat import ChatTemplate, format_chats, maximal_chats
+from kerbside.session import temporary_settings
 from tests.llm.corpora import frame, write_corpus
 
 PLAIN = ChatTemplate(before_role="", before_text=": ", after_text="\n", markers=())
 
 
+@pytest.fixture
+def many_ranges(spark):
+    """Keeps Spark from merging the ranges of a small table into one."""
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.mark.parametrize("turns_per_part", [2, 1024])
-def test_maximal_conversations_equal_brute_force(spark, turns_per_part):
+def test_maximal_conversations_equal_brute_force(spark, many_ranges, turns_per_part):
     chance = random.Random(0)
     messages = [("user", "a"), ("user", "b"), ("assistant", "a")]
     chats = [tuple(chance.choices(messages, k=chance.randint(1, 6))) for _ in range(400)]
@@ -38,6 +47,20 @@ def test_maximal_conversations_equal_brute_force(spark, turns_per_part):
     assert found == expected
 
 
+def test_a_runaway_conversation_is_cut_by_size_and_not_by_its_numbering(spark, many_ranges):
+    tied = sorted(map(str, range(1000)), key=lambda text: sha256(text.encode()).digest())
+    turns = [(1, None, "user", text) for text in tied] + [(2, 7, "user", t) for t in tied[:900]]
+    turns += [(3, n * 10**12, "user", "sparse") for n in range(-1, 2)]
+    turns += [(4, n, "user", "x" * 5996) for n in range(3)]
+    rendered = format_chats(frame(spark, turns, "conversations"), PLAIN, 100, 10_000)
+    parts = defaultdict(list)
+    for row in rendered.orderBy("part").collect():
+        parts[row.conv_id].append(row.text)
+    turns_in_parts = {n: [text.count("\n") for text in texts] for n, texts in parts.items()}
+    assert turns_in_parts == {1: [100] * 10, 3: [3], 4: [2, 1]}
+    assert "".join(parts[1]) == "".join(f"user: {text}\n" for text in tied)
+
+
 def test_chatml_with_loss_spans_and_odd_turns(spark, tmp_path):
     long = "\N{GRINNING FACE}" * 300_000
     turns = [
