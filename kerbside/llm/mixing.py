@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import document_key, read_table, uniform, whole_row, whole_text
+from kerbside.operators.joins import tiled_join
 from kerbside.operators.ranking import standings
 from kerbside.operators.relational import evaluate_once, join_null_safe, union_all
 from kerbside.storage.scratch import write_out
@@ -100,8 +101,7 @@ def plan_mixture(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("nodes")
     )
     targets = source_targets(sizes, weights, share, most_copies)
-    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rated = join_null_safe(sized, targets, ["source"], "inner").withColumn("rate", rate)
+    rated = write_out(_with_rates(sized, targets))
 
     node = F.pmod(F.xxhash64("key", F.lit(seed)), F.col("nodes")).alias("node")
     fraction = F.col("rate") - F.floor("rate")
@@ -140,6 +140,17 @@ def _with_weights(sizes: DataFrame, weights: DataFrame | Sequence[float]) -> Dat
     return ranked.select(*sizes.columns, cycle[F.col("ahead") % len(weights)].alias("weight"))
 
 
+def _with_rates(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each document with its source's figures, and its expected copies as ``rate``.
+
+    The join salts a large source into slices. Inside a struct, a null source joins like any other.
+    """
+    group = F.struct("source")
+    sides = sized.withColumn("group", group), targets.withColumn("group", group).drop("source")
+    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    return tiled_join(*sides, ["group"]).drop("group").withColumn("rate", rate)
+
+
 def _settle(items: str) -> Column:
     """Pair a node's items one after another: the keys ``raised``, and the item still ``open``."""
     first = F.col(items)[0]

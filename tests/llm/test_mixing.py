@@ -54,9 +54,10 @@ def test_rounding_keeps_each_chance_and_the_total(spark):
     assert [wins[n] / sources for n in range(6)] == pytest.approx(chances, abs=0.03)
 
 
-def test_sources_end_within_half_a_document_of_their_targets(spark, tmp_path):
+@pytest.mark.parametrize("hot, other", [("hot", None), (None, "other")])
+def test_sources_end_within_half_a_document_of_their_targets(spark, tmp_path, hot, other):
     chance = random.Random(0)
-    sources = chance.choices(["hot", "b", "c", "small", None], [60, 15, 15, 1, 9], k=6000)
+    sources = chance.choices([hot, "b", "c", "small", other], [60, 15, 15, 1, 9], k=6000)
     docs = [document(n, chance.randint(1, 60), source) for n, source in enumerate(sources)]
     docs += [(-1, None, None, "b"), (-2, " ", None, "blank"), *[document(None, 20, "c")] * 2]
     found = source_mixture(spark, write_corpus(tmp_path, documents=docs)).collect()
