@@ -29,6 +29,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
 FAN_IN = 64
+MOST_BROADCAST_BYTES = 16 << 20
+BYTES_PER_TARGET = 64
 
 
 def source_targets(
@@ -101,7 +103,8 @@ def plan_mixture(
         F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("nodes")
     )
     targets = source_targets(sizes, weights, share, most_copies)
-    rated = write_out(_with_rates(sized, targets))
+    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rated = _with_targets(sized, targets).withColumn("rate", rate)
 
     node = F.pmod(F.xxhash64("key", F.lit(seed)), F.col("nodes")).alias("node")
     fraction = F.col("rate") - F.floor("rate")
@@ -140,15 +143,18 @@ def _with_weights(sizes: DataFrame, weights: DataFrame | Sequence[float]) -> Dat
     return ranked.select(*sizes.columns, cycle[F.col("ahead") % len(weights)].alias("weight"))
 
 
-def _with_rates(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each document with its source's figures, and its expected copies as ``rate``.
+def _with_targets(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each document with its source's figures, without gathering a source in one task.
 
-    The join salts a large source into slices. Inside a struct, a null source joins like any other.
+    The targets are broadcast if their measured size allows it. Otherwise large sources are salted
+    into slices, and the key is a struct so that a null source joins like any other.
     """
+    row_bytes = F.coalesce(F.octet_length("source"), F.lit(0)) + BYTES_PER_TARGET
+    if (targets.agg(F.sum(row_bytes)).first()[0] or 0) <= MOST_BROADCAST_BYTES:
+        return join_null_safe(sized, F.broadcast(targets), ["source"], "inner")
     group = F.struct("source")
     sides = sized.withColumn("group", group), targets.withColumn("group", group).drop("source")
-    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    return tiled_join(*sides, ["group"]).drop("group").withColumn("rate", rate)
+    return write_out(tiled_join(*sides, ["group"]).drop("group"))
 
 
 def _settle(items: str) -> Column:

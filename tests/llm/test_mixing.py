@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm.mixing import (
+    MOST_BROADCAST_BYTES,
     pivotal_round,
     plan_mixture,
     source_mixture,
@@ -54,8 +55,13 @@ def test_rounding_keeps_each_chance_and_the_total(spark):
     assert [wins[n] / sources for n in range(6)] == pytest.approx(chances, abs=0.03)
 
 
-@pytest.mark.parametrize("hot, other", [("hot", None), (None, "other")])
-def test_sources_end_within_half_a_document_of_their_targets(spark, tmp_path, hot, other):
+@pytest.mark.parametrize(
+    "hot, other, most_bytes", [("hot", None, MOST_BROADCAST_BYTES), (None, "other", 0)]
+)
+def test_sources_end_within_half_a_document_of_their_targets(
+    spark, tmp_path, monkeypatch, hot, other, most_bytes
+):
+    monkeypatch.setattr("kerbside.llm.mixing.MOST_BROADCAST_BYTES", most_bytes)
     chance = random.Random(0)
     sources = chance.choices([hot, "b", "c", "small", other], [60, 15, 15, 1, 9], k=6000)
     docs = [document(n, chance.randint(1, 60), source) for n, source in enumerate(sources)]
