@@ -30,6 +30,7 @@ RANGE = ["conversation", "range_no"]
 PART = ["conversation", "part"]
 # The two halves of the 128-bit rolling hash.
 HASH = ["low", "high"]
+DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -81,18 +82,14 @@ def format_chats(
     prefixes = _prefixes(messages, turns_per_part, bytes_per_part)
     kept = write_out(prefixes.select(*PART).distinct().join(_maximal(prefixes), "conversation"))
     overflow = write_out(prefixes.filter(F.col("part") > 0).select(*TURN, "part"))
-    segment = F.struct(
-        "order",
-        template.header(F.col("order.role")).alias("header"),
-        template.body(F.col("text")).alias("body"),
-    )
     # With the stored key's type, the join needs no cast and so no second shuffle of the texts.
     stored_key = F.col("conversation").cast(kept.schema["conversation"].dataType)
     placed = messages.join(overflow, TURN, "left").fillna({"part": 0})
     placed = placed.withColumn("conversation", stored_key)
-    parts = placed.groupBy(*PART).agg(F.sort_array(F.collect_set(segment)).alias("segments"))
+    parts = placed.groupBy(*PART).agg(F.collect_set("message").alias("messages"))
+    rendered = parts.join(kept, PART).withColumn("segments", _segments("messages", template))
     text = F.array_join(F.transform("segments", lambda turn: F.concat(turn.header, turn.body)), "")
-    return parts.join(kept, PART).select(
+    return rendered.select(
         *["conversation.conv_id", "part", "n_turns", "copies"],
         text.alias("text"),
         _loss_spans("segments", template.trained_role).alias("loss_spans"),
@@ -106,14 +103,18 @@ def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _messages(turns: DataFrame) -> DataFrame:
     """The id is wrapped in a struct, which joins on equal terms even when the id is null."""
-    turn = F.col("turn").cast("bigint")
-    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    digest = F.unhex(F.sha2(whole_text(), 256))
+    turn = F.col("turn").cast("bigint").alias("turn")
+    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role")
     return turns.select(
         F.struct(F.isnull("conv_id").alias("lacks_id"), "conv_id").alias("conversation"),
-        F.struct(turn.alias("turn"), role.alias("role"), digest.alias("digest")).alias("order"),
-        whole_text().alias("text"),
-    )
+        F.struct(turn, role, whole_text().alias("text")).alias("message"),
+    ).withColumn("order", _order(F.col("message")))
+
+
+def _order(message: Column) -> Column:
+    """A turn's sort key and identity. A digest doesn't compress, so it never travels with text."""
+    digest = F.substring(F.unhex(F.sha2(message.text, 256)), 1, DIGEST_BYTES)
+    return F.struct(message.turn.alias("turn"), message.role.alias("role"), digest.alias("digest"))
 
 
 def _prefixes(messages: DataFrame, turns_per_part: int, bytes_per_part: int) -> DataFrame:
@@ -121,8 +122,9 @@ def _prefixes(messages: DataFrame, turns_per_part: int, bytes_per_part: int) ->
 
     The hash of a prefix is the XOR of its turns' hashes, each of which includes its position. A
     short turn counts as its share of a part, so one running size keeps both of a part's bounds.
+    Only turns beyond the first part are looked up again, so only they keep their ``order``.
     """
-    length = F.octet_length("text").cast("bigint") + F.octet_length("order.role")
+    length = F.octet_length("message.text").cast("bigint") + F.octet_length("message.role")
     size = F.greatest(length, F.lit(ceil(bytes_per_part / turns_per_part))).alias("size")
     ranges = messages.select(*TURN, size).distinct().repartitionByRange(*TURN)
     # Range bounds come from a sample, so the ranges are stored before they are read twice.
@@ -134,8 +136,9 @@ def _prefixes(messages: DataFrame, turns_per_part: int, bytes_per_part: int) ->
     rolled = _running(numbered.withColumns(own), HASH, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
     before = F.struct(*[F.col(half).bitwiseXOR(own[half]).alias(half) for half in HASH])
     hashes = F.struct(*HASH).alias("hash"), before.alias("before")
-    part = F.floor((F.col("end") - F.col("size")) / bytes_per_part).alias("part")
-    return write_out(rolled.select(*TURN, part, "n_turns", *hashes))
+    part = F.floor((F.col("end") - F.col("size")) / bytes_per_part)
+    order = F.when(part > 0, F.col("order")).alias("order")
+    return write_out(rolled.select("conversation", order, part.alias("part"), "n_turns", *hashes))
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
@@ -169,6 +172,16 @@ def _running(
     return joined.withColumns(running).drop("carried")
 
 
+def _segments(messages: str, template: ChatTemplate) -> Column:
+    """A part's turns in order, each as ``(order, header, body)``."""
+
+    def segment(message: Column) -> Column:
+        header, body = template.header(message.role), template.body(message.text)
+        return F.struct(_order(message).alias("order"), header.alias("header"), body.alias("body"))
+
+    return F.sort_array(F.transform(messages, segment))
+
+
 def _loss_spans(segments: str, trained_role: str) -> Column:
     def advance(state: Column, segment: Column) -> Column:
         start = state.position + F.length(segment.header)
