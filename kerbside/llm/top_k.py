@@ -9,11 +9,11 @@ networks", 2004).
 2. The cutoff goes to all tasks, which report each partial score of at least 1/m of it. A candidate
    that no task reports cannot reach the cutoff.
 3. Candidates reported by every shard raise the cutoff. The others are dropped if their upper bound
-   misses it, and else their missing partial scores are looked up.
+   misses it, and else are scored exactly in the task that holds their block.
 
 A task works on a tile: one shard of a block of queries and a block of candidates. Its memory is
 bounded by the block size, and no vectors or cutoffs are gathered in one place. Every pair is still
-scored, and one or two in a hundred leave their task, so the cost is queries times candidates.
+scored, so the cost is queries times candidates. Entries travel as one list per query and tile.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kerbside.llm.corpus import read_table
 from kerbside.operators.ranking import top_per_group
-from kerbside.operators.relational import sum_by
 from kerbside.storage.scratch import write_out
 
 SHARDS = 2
@@ -42,8 +41,10 @@ NOMINEES_PER_RESULT = 16
 QUERY_SPACING = 50
 
 PAIR = ["query_id", "vec_id"]
-TILE = ["query_block", "block", "shard"]
-ENTRY = pa.schema(dict.fromkeys([*PAIR, "shard", "score", "threshold"], pa.int64()))
+ORIGIN = {"query_id": pa.int64(), "block": pa.int32(), "shard": pa.int32()}
+ENTRY = ["vec_id", "score", "threshold"]
+ENTRY_LISTS = pa.schema(ORIGIN | dict.fromkeys(ENTRY, pa.list_(pa.int64())))
+EXACT_SCORES = pa.schema(dict.fromkeys([*PAIR, "score"], pa.int64()))
 LARGEST_SCORE = 2**62
 
 
@@ -71,21 +72,20 @@ def top_inner_products(
     candidates = top_per_group(_usable(candidates), ["vector"], ["vec_id"], k + 1, "copy_no")
     grid = _Grid.of(_usable(queries), candidates, shards, rows_per_block)
 
-    local_lists = grid.ask(grid.to_every_block(grid.queries), partial(_best_entries, k))
+    local_lists = _entries(grid.ask(grid.queries, partial(_best_entries, k)))
     nominees = _best(local_lists, NOMINEES_PER_RESULT * k, "shard")
-    leaders = write_out(_best(grid.complete(_gather(nominees)), k))
+    leaders = write_out(_best(grid.resolve(nominees, k), k))
 
     told = grid.queries.join(_cutoffs(leaders), "query_id")
-    reported = _gather(grid.ask(grid.to_every_block(told), partial(_sufficient_entries, shards)))
+    reported = _gather(grid.ask(told, partial(_sufficient_entries, shards)))
 
-    unseen = shards - F.bit_count("seen")
-    exact = reported.filter(unseen == 0).select(*PAIR, "score").union(leaders.drop("rank"))
-    raised = _cutoffs(_best(exact.distinct(), k))
+    unseen = shards - F.col("seen")
+    leaders = write_out(_challenge(leaders, reported.filter(unseen == 0), k))
     upper_bound = F.col("score") + unseen * (F.col("threshold") - 1)
     needed = F.col("cutoff") + (F.col("vec_id") > F.col("cutoff_id")).cast("int")
-    contenders = reported.join(raised, "query_id").filter(upper_bound >= needed)
-    best = _best(grid.complete(write_out(contenders.select(*PAIR, "score", "seen"))), k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    undecided = reported.filter(unseen > 0).join(_cutoffs(leaders), "query_id")
+    resolved = grid.resolve(undecided.filter(upper_bound >= needed), k)
+    return _challenge(leaders, resolved, k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Grid:
-    """The shards of all queries and candidates, and the tiles in which they meet."""
+    """All queries and candidates, and the tiles in which their blocks meet."""
 
     queries: DataFrame
     candidates: DataFrame
@@ -107,41 +107,44 @@ class _Grid:
 
     @classmethod
     def of(cls, queries: DataFrame, candidates: DataFrame, shards: int, block_rows: int) -> _Grid:
-        def sharded(rows: DataFrame) -> tuple[DataFrame, int]:
-            part = F.filter("vector", lambda _, position: position % shards == F.col("shard"))
-            each = rows.withColumn("shard", _each_below(shards))
-            stored = write_out(each.select("vec_id", "shard", part.alias("part")))
-            return stored, max(ceil(stored.count() / shards / block_rows), 1)
-
-        (queries, query_blocks), (candidates, blocks) = sharded(queries), sharded(candidates)
-        queries = queries.withColumnRenamed("vec_id", "query_id")
-        return cls(queries, candidates, shards, query_blocks, blocks)
-
-    def to_every_block(self, requests: DataFrame) -> DataFrame:
-        return requests.withColumn("block", _each_below(self.blocks))
-
-    def ask(self, requests: DataFrame, choose: Callable) -> DataFrame:
-        """The entries that ``choose`` picks from the partial scores in each request's tile."""
+        stored = [write_out(rows.select("vec_id", "vector")) for rows in (queries, candidates)]
+        blocks = [max(ceil(rows.count() / block_rows), 1) for rows in stored]
+        return cls(stored[0].withColumnRenamed("vec_id", "query_id"), stored[1], shards, *blocks)
+
+    def ask(self, queries: DataFrame, choose: Callable) -> DataFrame:
+        """Per query and tile, the entries that ``choose`` picks from the partial scores."""
+        requests = self._sharded(queries).withColumn("block", _each_below(self.blocks))
+        held, work = self._sharded(self.candidates), partial(_score_tile, choose)
+        return self._in_tiles(requests, held, work, ENTRY_LISTS, "shard")
+
+    def resolve(self, pairs: DataFrame, k: int) -> DataFrame:
+        """Score just these pairs exactly, and return each query's k best of each block."""
+        wanted = pairs.groupBy("query_id", "block").agg(F.collect_list("vec_id").alias("wanted"))
+        requests = wanted.join(self.queries, "query_id")
+        return self._in_tiles(requests, self.candidates, partial(_resolve_tile, k), EXACT_SCORES)
+
+    def _sharded(self, rows: DataFrame) -> DataFrame:
+        part = F.filter("vector", lambda _, position: position % self.shards == F.col("shard"))
+        return rows.withColumn("shard", _each_below(self.shards)).withColumn("vector", part)
+
+    def _in_tiles(
+        self, requests: DataFrame, held: DataFrame, work: Callable, schema: pa.Schema, *keys: str
+    ) -> DataFrame:
         requests = requests.withColumn("query_block", _block_of("query_id", self.query_blocks))
-        tiles = self.candidates.withColumn("block", _block_of("vec_id", self.blocks))
-        tiles = tiles.withColumn("query_block", _each_below(self.query_blocks))
+        held = held.withColumn("block", _block_of("vec_id", self.blocks))
+        held = held.withColumn("query_block", _each_below(self.query_blocks))
 
-        def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(_score_tile(asked, held, choose), ENTRY)
+        def answer(asked: pa.Table, block: pa.Table) -> pa.Table:
+            if not asked.num_rows or not block.num_rows:
+                return schema.empty_table()
+            block = block.sort_by("vec_id")
+            ids, candidates = block["vec_id"].to_numpy(), _matrix(block["vector"].combine_chunks())
+            parts = (work(some, ids, candidates) for some in asked.to_batches(QUERIES_AT_ONCE))
+            return pa.Table.from_batches(parts, schema)
 
-        together = requests.groupBy(*TILE).cogroup(tiles.groupBy(*TILE))
-        return together.applyInArrow(answer, from_arrow_schema(ENTRY))
-
-    def complete(self, known: DataFrame) -> DataFrame:
-        """The exact score of each pair, by looking up the shards that it has not been seen in."""
-        lacking = known.withColumn("shard", _each_below(self.shards))
-        lacking = lacking.filter(F.getbit("seen", "shard") == 0)
-        block = _block_of("vec_id", self.blocks).alias("block")
-        by_tile = lacking.groupBy("query_id", "shard", block)
-        wanted = by_tile.agg(F.collect_list("vec_id").alias("wanted"))
-        looked_up = self.ask(wanted.join(self.queries, ["query_id", "shard"]), _wanted_entries)
-        partial_scores = known.select(*PAIR, "score").union(looked_up.select(*PAIR, "score"))
-        return sum_by(partial_scores, PAIR, ["score"])
+        tile = ["query_block", "block", *keys]
+        together = requests.groupBy(*tile).cogroup(held.groupBy(*tile))
+        return together.applyInArrow(answer, from_arrow_schema(schema))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -158,12 +161,20 @@ def _block_of(id_column: str, blocks: int) -> Column:
     return F.pmod(F.xxhash64(id_column), F.lit(blocks)).cast("int")
 
 
-def _gather(entries: DataFrame) -> DataFrame:
-    """Per pair: the sum of its reported partial scores, and a bit for each shard it was seen in."""
+def _entries(lists: DataFrame) -> DataFrame:
+    return lists.select(*ORIGIN, F.inline(F.arrays_zip(*ENTRY)))
+
+
+def _gather(lists: DataFrame) -> DataFrame:
+    """Per pair: the sum of its reported partial scores, and in how many shards it was ``seen``.
+
+    The lists are shuffled before they are unpacked, and the sums then need no shuffle of their own.
+    """
+    entries = _entries(lists.repartition("query_id", "block"))
     return write_out(
-        entries.groupBy(*PAIR).agg(
+        entries.groupBy(*PAIR, "block").agg(
             F.sum("score").alias("score"),
-            F.bit_or(F.expr("shiftleft(1L, int(shard))")).alias("seen"),
+            F.count("*").alias("seen"),
             F.max("threshold").alias("threshold"),
         )
     )
@@ -173,25 +184,30 @@ def _best(scores: DataFrame, k: int, *within: str) -> DataFrame:
     return top_per_group(scores, ["query_id", *within], [F.desc("score"), "vec_id"], k, "rank")
 
 
+def _challenge(leaders: DataFrame, exact: DataFrame, k: int) -> DataFrame:
+    """Each query's k best, among its leaders so far and further exact scores."""
+    return _best(leaders.drop("rank").union(exact.select(*PAIR, "score")).distinct(), k)
+
+
 def _cutoffs(best: DataFrame) -> DataFrame:
     return best.groupBy("query_id").agg(
         F.min("score").alias("cutoff"), F.max_by("vec_id", "rank").alias("cutoff_id")
     )
 
 
-def _score_tile(asked: pa.Table, held: pa.Table, choose: Callable) -> Iterator[pa.RecordBatch]:
-    if not asked.num_rows or not held.num_rows:
-        return
-    held = held.sort_by("vec_id")
-    ids, candidates = held["vec_id"].to_numpy(), _matrix(held["part"].combine_chunks())
-    for requests in asked.to_batches(QUERIES_AT_ONCE):
-        query_ids = requests["query_id"].to_numpy()
-        scores = _inner_products(_matrix(requests["part"]), candidates)
-        scores[query_ids[:, None] == ids] = -LARGEST_SCORE
-        rows, columns, thresholds = choose(requests, ids, scores)
-        shards = requests["shard"].take(rows)
-        values = [query_ids[rows], ids[columns], shards, scores[rows, columns], thresholds]
-        yield pa.record_batch(values, schema=ENTRY).filter(query_ids[rows] != ids[columns])
+def _score_tile(
+    choose: Callable, requests: pa.RecordBatch, ids: np.ndarray, candidates: np.ndarray
+) -> pa.RecordBatch:
+    query_ids = requests["query_id"].to_numpy()
+    scores = _inner_products(_matrix(requests["vector"]), candidates)
+    scores[query_ids[:, None] == ids] = -LARGEST_SCORE
+    rows, columns, thresholds = choose(requests, ids, scores)
+    is_other = query_ids[rows] != ids[columns]
+    starts = np.searchsorted(rows[is_other], np.arange(len(query_ids) + 1))
+    entries = ids[columns], scores[rows, columns], thresholds
+    lists = [pa.ListArray.from_arrays(starts, values[is_other]) for values in entries]
+    origin = [requests[name] for name in ORIGIN]
+    return pa.record_batch([*origin, *lists], schema=ENTRY_LISTS).filter(np.diff(starts) > 0)
 
 
 def _best_entries(k: int, requests: pa.RecordBatch, ids: np.ndarray, scores: np.ndarray) -> tuple:
@@ -214,10 +230,17 @@ def _sufficient_entries(
     return rows, columns, thresholds[rows, columns]
 
 
-def _wanted_entries(requests: pa.RecordBatch, ids: np.ndarray, scores: np.ndarray) -> tuple:
-    """The look-ups of phases 1 and 3."""
-    rows = pc.list_parent_indices(requests["wanted"]).to_numpy()
-    return rows, np.searchsorted(ids, requests["wanted"].flatten()), np.zeros_like(rows)
+def _resolve_tile(
+    k: int, requests: pa.RecordBatch, ids: np.ndarray, candidates: np.ndarray
+) -> pa.RecordBatch:
+    """The look-ups of phases 1 and 3. The sort is stable, so ties go to the smaller id."""
+    query_ids, vectors, found = requests["query_id"].to_numpy(), _matrix(requests["vector"]), []
+    for query_id, vector, listed in zip(query_ids, vectors, requests["wanted"]):
+        wanted = np.unique(listed.values.to_numpy())
+        [scores] = _inner_products(vector[None], candidates[np.searchsorted(ids, wanted)])
+        best = np.argsort(-scores, kind="stable")[:k]
+        found.append([np.full(len(best), query_id), wanted[best], scores[best]])
+    return pa.record_batch([np.concatenate(column) for column in zip(*found)], schema=EXACT_SCORES)
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
