@@ -73,7 +73,8 @@ def read_index(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
         warcs, ["archive", "name"], "left"
     )
     offset, length = (F.col("entry")[name].try_cast("bigint") for name in ("offset", "length"))
-    is_in_reach = (F.col("method") == STORED) & offset.between(0, F.col("size") - length)
+    is_inside = (offset >= 0) & length.between(1, F.col("size") - offset)
+    is_in_reach = (F.col("method") == STORED) & is_inside
     complaint = F.format_string("%s: the index leads to no stored bytes of %s", "archive", "name")
     start = F.when(is_in_reach, F.col("start") + offset).otherwise(F.raise_error(complaint))
     return located.select(

@@ -76,17 +76,18 @@ def member_lines(
 ) -> Iterator[bytes]:
     """The lines of a text member that start from byte ``begin`` of it up to ``end``.
 
-    A deflated or gzipped member has no such positions, so it is read from 0 with no end.
+    A deflated or gzipped member has no such positions, so it is read from 0 with no end. If its
+    compressed data stops short, that raises ``ValueError``.
     """
     position, stop = max(begin - 1, 0), member.start + member.size
     starts = range(member.start + position, stop, CHUNK_BYTES)
     chunks = (file.read_at(min(CHUNK_BYTES, stop - start), start) for start in starts)
     if member.method == DEFLATED:
-        chunks = _inflate(chunks, -zlib.MAX_WBITS)
+        chunks = _inflate(chunks, -zlib.MAX_WBITS, member.name)
     elif member.method != STORED:
         raise ValueError(f"{member.name} has the unknown compression method {member.method}")
     if member.name.endswith(".gz"):
-        chunks = _inflate(chunks, zlib.MAX_WBITS | 16)
+        chunks = _inflate(chunks, zlib.MAX_WBITS | 16, member.name)
     for line in _split_lines(chunks):
         if end is not None and position >= end:
             return
@@ -118,14 +119,20 @@ def _zip64_values(extra: bytes) -> Iterator[int]:
         extra = extra[4 + size :]
 
 
-def _inflate(chunks: Iterator[bytes], window_bits: int) -> Iterator[bytes]:
-    inflater = zlib.decompressobj(window_bits)
+def _inflate(chunks: Iterator[bytes], window_bits: int, name: str) -> Iterator[bytes]:
+    """Consecutive compressed streams, in pieces that stay small however well they compress."""
+    inflater = None
     for chunk in chunks:
         while chunk:
-            yield inflater.decompress(chunk)
-            chunk = inflater.unused_data
+            inflater = inflater or zlib.decompressobj(window_bits)
+            yield inflater.decompress(chunk, CHUNK_BYTES)
+            chunk = inflater.unconsumed_tail
             if inflater.eof:
-                inflater = zlib.decompressobj(window_bits)
+                chunk, inflater = inflater.unused_data, None
+    if inflater:
+        yield inflater.flush()
+        if not inflater.eof:
+            raise ValueError(f"{name} is cut off")
 
 
 def _split_lines(chunks: Iterator[bytes]) -> Iterator[bytes]:

@@ -8,6 +8,7 @@ import io
 import json
 import subprocess
 import sys
+import tracemalloc
 import zipfile
 from collections import Counter
 from pathlib import Path
@@ -85,6 +86,34 @@ def test_each_index_line_belongs_to_one_split(step):
     assert [line for split in splits for line in split] == text.split(b"\n")
 
 
+def lines_of_gzipped(data: bytes) -> Counter:
+    file = pa.BufferReader(zipped({"index.gz": data}, deflated=("index.gz",)))
+    return Counter(member_lines(file, next(members(file)), 0, None))
+
+
+@pytest.mark.parametrize("kept", [1, 10, -1])
+def test_a_cut_off_index_is_refused_even_at_the_end_of_a_line(kept):
+    with pytest.raises(ValueError, match="cut off"):
+        lines_of_gzipped(gzip.compress(b"first\n") + gzip.compress(b"second\n")[:kept])
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 7, 400])
+def test_inflating_loses_nothing_between_chunks(monkeypatch, chunk_bytes):
+    monkeypatch.setattr("kerbside.llm.zip_directory.CHUNK_BYTES", chunk_bytes)
+    blocks = b"one\n" * 100, b"", b"two\n" * 100
+    assert lines_of_gzipped(b"".join(map(gzip.compress, blocks))) == {b"one": 100, b"two": 100}
+
+
+def test_a_highly_compressed_index_is_read_in_little_memory():
+    line = b"x" * 9_999
+    data = gzip.compress((line + b"\n") * 5_000)
+    tracemalloc.start()
+    lines, (_, peak) = lines_of_gzipped(data), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert lines == {line: 5_000}
+    assert peak < 4_000_000
+
+
 def test_payloads_survive_many_packages_and_splits(spark, tmp_path):
     texts = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\n\r\n", prose(0, 300_000)]
     texts += [prose(n, n) for n in range(40)]
@@ -155,3 +184,12 @@ def test_records_out_of_reach_are_an_error(spark, tmp_path, index_name, complain
     (tmp_path / "a.zip").write_bytes(zipped(contents, deflated=("archive/a.warc",)))
     with pytest.raises((ValueError, PySparkException), match=complaint):
         read_index(find_archives(spark, str(tmp_path))).collect()
+
+
+@pytest.mark.parametrize("offset, length", [(0, -1), (-1, 5), (1, 10_000), (0, None)])
+def test_an_index_line_must_lie_within_its_member(spark, tmp_path, offset, length):
+    entry = json.dumps({"filename": "a.warc", "offset": offset, "length": length})
+    contents = {"archive/a.warc": response(b"x"), "indexes/a.cdxj": f"key 0 {entry}".encode()}
+    (tmp_path / "a.wacz").write_bytes(zipped(contents))
+    with pytest.raises(PySparkException, match="no stored bytes"):
+        read_index(find_archives(spark, str(tmp_path))).collect()
