@@ -382,3 +382,14 @@ def test_the_profile_compares_text_exactly_and_measures_it_in_code_points(result
         ("map_nodes", "amenity", 5, 5, 0, None),
         ("incidents", "tipo", 0, 0, 0, None),
     )
+
+
+def test_a_delay_of_exactly_the_limit_is_within_it(result_of):
+    landed = [july(2), july(3), july(8), july(9), july(31), date(2025, 8, 1), july(1), july(1)]
+    complaints = [("2025-07-01T23:59", "lixo", day) for day in landed]
+    complaints += [("30-06-2025", "lixo", july(2))]
+    complaints += [("2025-07-01", None, july(1)), ("2025-02-30", "lixo", july(1))]
+    incidents = records("dt_registo tipo loaded_on", *complaints)
+    assert result_of("complaint_landing_delay", incidents=incidents) == bag(
+        (date(2025, 6, 1), 1, 0.0, 1.0, 1.0, 2), (july(1), 8, 3 / 8, 5 / 8, 7 / 8, 31)
+    )
