@@ -9,6 +9,8 @@ compared one by one only with the targets of cells that hold few. A crowded cell
 bounding box instead: skipped if it is out of reach, taken whole from its summary if it is wholly
 in reach, and otherwise cut into smaller cells that are tested the same way. A dense town centre
 therefore costs a probe the cells along the rim of its circle, not all the points inside.
+
+Probes are never broadcast. Targets and their cells are, but only if a count shows them to be few.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.geo import EARTH_RADIUS_M, cartesian, distance_m, is_usable
 from kerbside.operators.components import connected_components
-from kerbside.operators.joins import lookup_or_none
+from kerbside.operators.joins import join_hint, lookup_or_none
 from kerbside.operators.relational import count_by, spread, sum_by, union_all
 from kerbside.storage.scratch import materialize, write_out
 
@@ -156,35 +158,38 @@ class _Search:
         targets = materialize(_targets_by_cube(spread(targets), self.reach))
         frontier = _probes_by_cube(spread(probes.distinct()), self.reach)
 
+        hint = join_hint(targets.count())
         sizes = count_by(targets, self.cell, "members")
         crowded = lookup_or_none(sizes.filter(F.col("members") > self.capacity))
         found = []
         if crowded is not None:
             found += self._descend(frontier, targets.join(crowded, self.cell, "semi"))
             targets = targets.join(crowded, self.cell, "anti")
-        return union_all([self._compare(frontier, targets), *found]).select(wanted)
+        return union_all([self._compare(frontier, targets.hint(hint)), *found]).select(wanted)
 
     def _descend(self, frontier: DataFrame, targets: DataFrame) -> Iterator[DataFrame]:
         """Sort out cells by their boxes, and cut the undecided ones until they are small."""
         description = [F.count("*").alias("members"), *_box(), *self.summaries]
         is_small = (F.col("members") <= min(self.capacity, SMALL_CELL)) | (_box_width() == 0)
+        # Cells and their parts never outnumber the targets in them.
+        hint = join_hint(targets.count())
         while True:
             cells = materialize(targets.groupBy(self.cell).agg(*description))
-            in_reach = _boxes_in_reach(frontier.join(cells, self.cell), self.reach)
+            in_reach = _boxes_in_reach(frontier.join(cells.hint(hint), self.cell), self.reach)
             whole, undecided = self.triage(in_reach)
             if whole is not None:
                 yield whole
             undecided = undecided.select(*frontier.columns, is_small.alias("is_small"))
             undecided = write_out(spread(undecided))
-            yield self._compare(undecided.filter("is_small"), targets)
+            yield self._compare(undecided.filter("is_small"), targets.hint(hint))
 
             to_cut = undecided.filter(~F.col("is_small")).drop("is_small")
             if to_cut.isEmpty():
                 return
-            boxes = cells.filter(~is_small).select(*self.cell, *BOX)
+            boxes = cells.filter(~is_small).select(*self.cell, *BOX).hint(hint)
             part = _part_of_box().alias("part")
             cut = write_out(targets.join(boxes, self.cell).select(*targets.columns, part))
-            parts = cut.select(*self.cell, "part").distinct()
+            parts = cut.select(*self.cell, "part").distinct().hint(hint)
             frontier, targets = _into_parts(to_cut.join(parts, self.cell)), _into_parts(cut)
 
     def _compare(self, frontier: DataFrame, targets: DataFrame) -> DataFrame:

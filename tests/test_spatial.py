@@ -9,7 +9,9 @@ import pytest
 
 from kerbside.analytics.complaint_places import new_point_siting
 from kerbside.equivalent_sql import equivalent_sql
+from kerbside.operators import joins
 from kerbside.operators.spatial import CELL_CAPACITY, chain_within, nearest_within, totals_within
+from kerbside.storage.scratch import write_out
 from tests.brute_force import groups_of, linked_groups, metres
 from tests.builders import rows
 from tests.comparison import run_sql
@@ -82,6 +84,17 @@ def test_chain_within(spark, capacity):
     assert groups_of(((r.latitude, r.longitude), r.chain) for r in found) == linked_groups(links)
 
 
+@pytest.mark.parametrize("capacity", CAPACITIES)
+def test_many_targets_are_searched_without_a_broadcast(spark, capacity, monkeypatch, capsys):
+    probes, targets = write_out(frame(spark, PROBES)), write_out(frame(spark, TARGETS))
+    expected = rows(nearest_within(probes, targets, RADIUS_M, "n"))
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", 0)
+    found = nearest_within(probes, targets, RADIUS_M, "n", capacity)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows(found) == expected
+
+
 def test_new_points_are_the_greedy_picks(spark, awkward_dir):
     points = run_sql(equivalent_sql("located_points"), awkward_dir).to_pylist()
     official = [(p["lat"], p["lon"]) for p in points if p["origin"] == "council"]
