@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from collections import Counter
 from datetime import date
 from itertools import product
@@ -19,7 +20,7 @@ from kerbside.storage import files
 from kerbside.storage.csv_files import read_csv, write_csv
 from kerbside.storage.scratch import scratch_folder, shared_folder
 from kerbside.storage.warehouse import Layout, overwrite_by
-from tests.builders import bag, rows
+from tests.builders import bag, rows, table
 
 MIXED = schemas.schema(first=schemas.TEXT, number=schemas.REAL, id=schemas.WHOLE, last=schemas.TEXT)
 
@@ -55,6 +56,18 @@ def test_csv_files_have_a_mark_a_header_and_doubled_quotes(spark, tmp_path):
     assert written.read_bytes() == 'a,b\n"say ""é""",007\n'.encode("utf-8-sig")
 
 
+def test_a_landed_table_is_the_same_csv_in_far_fewer_bytes(spark, bronze):
+    # The awkward text is made up for the test.
+    complaint = {"dt_registo": "2025-07-01", "tipo": 'lixo, "é"\nna rua', "subseccao": "007"}
+    incidents = table(spark, "incidents", *[complaint] * 1000).coalesce(1)
+    bronze.land_table("incidents", incidents)
+    [written] = Path(bronze.path("ocorrencias")).glob("part-*")
+    text = gzip.decompress(written.read_bytes())
+    assert text.startswith("dt_registo,".encode("utf-8-sig"))
+    assert written.stat().st_size < len(text) / 10
+    assert rows(bronze["incidents"]) == rows(incidents)
+
+
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "in.csv").write_bytes('n,x,name\r\n1,2.5,"a, b"\r\n'.encode("utf-8-sig"))
     [row] = read_csv(spark, str(tmp_path / "in.csv")).collect()
