@@ -176,3 +176,12 @@ def test_a_later_session_finds_tables_and_name_key(spark, example):
     found = {row[0]: row[1:] for row in rows(summary)}
     assert len(found) == 8
     assert (found[gold.FACT], found[silver.COUNCIL_POINTS]) == ((3 * 1095, 2), (4, 2))
+
+
+def test_the_export_is_sorted_in_bounded_ranges(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(gold, "FACT_ROWS_PER_TASK", 1)
+    fact = spark.createDataFrame(EXAMPLE_FACT[::-1], gold.FACT_SCHEMA)
+    gold.export_parquet(fact, warehouse.path(gold.EXPORT))
+    parts = Path(warehouse.path(gold.EXPORT)).glob("*.parquet")
+    assert [pq.read_metadata(part).num_rows for part in parts] == [1] * 6
+    assert exported(warehouse) == EXAMPLE_FACT
