@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside import cli
 from kerbside.operators.spine import Period
@@ -185,3 +186,13 @@ def test_the_export_is_sorted_in_bounded_ranges(spark, warehouse, monkeypatch):
     parts = Path(warehouse.path(gold.EXPORT)).glob("*.parquet")
     assert [pq.read_metadata(part).num_rows for part in parts] == [1] * 6
     assert exported(warehouse) == EXAMPLE_FACT
+
+
+def test_a_larger_fact_is_made_by_more_tasks(spark, example, monkeypatch):
+    monkeypatch.setattr(gold, "FACT_ROWS_PER_TASK", 3660)
+    parishes = records("codigoine freguesia", *[("01", str(n)) for n in range(120)])
+    tables = {name: example[name] for name in EXAMPLE}
+    tables["parishes"] = table(spark, "parishes", *parishes)
+    fact = gold.landed_daily_analysis(tables, Period(date(2024, 1, 1), date(2025, 1, 1)))
+    shares = [size for _, size in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert (sum(shares), max(shares)) == (120 * 366, 120 * 31)
