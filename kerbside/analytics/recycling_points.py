@@ -30,7 +30,7 @@ def match_to_official(nodes: DataFrame, points: DataFrame) -> DataFrame:
     """Each located community point with the nearest official one within 50 m, if there is one."""
     nodes = located(nodes)
     nearest = nearest_within(nodes, official_places(points), SAME_POINT_M, "objectid")
-    return nodes.join(nearest, list(PLACE), "left").select(
+    return nodes.join(nearest.hint("merge"), list(PLACE), "left").select(
         "osm_id",
         F.col("objectid").alias("id_cml"),
         "distance_m",
@@ -51,7 +51,8 @@ def city_blocks(landed_incidents: DataFrame) -> DataFrame:
 def assign_parishes(nodes: DataFrame, landed_incidents: DataFrame) -> DataFrame:
     """Each community point with the parish of the nearest city block within 1 km, or null."""
     nearest = nearest_within(located(nodes), city_blocks(landed_incidents), SAME_PARISH_M, PARISH)
-    return nodes.join(nearest, list(PLACE), "left").select("osm_id", PARISH, "distance_m")
+    placed = nodes.join(nearest.hint("merge"), list(PLACE), "left")
+    return placed.select("osm_id", PARISH, "distance_m")
 
 
 def material_access(landed: TableSource) -> DataFrame:
@@ -62,9 +63,10 @@ def material_access(landed: TableSource) -> DataFrame:
         lambda: assign_parishes(nodes, landed["incidents"]),
         lambda: match_to_official(nodes, points),
     )
+    # Every side has a row per node, though so narrow a one that Spark would broadcast them all.
     community = (
-        nodes.join(parishes.dropna(subset=PARISH), "osm_id")
-        .join(matches.select("osm_id", "unofficial"), "osm_id")
+        nodes.join(parishes.dropna(subset=PARISH).hint("merge"), "osm_id")
+        .join(matches.select("osm_id", "unofficial").hint("merge"), "osm_id")
         .groupBy(PARISH)
         .agg(
             F.count("*").alias("community_points"),

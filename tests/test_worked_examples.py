@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -393,3 +394,14 @@ def test_a_delay_of_exactly_the_limit_is_within_it(result_of):
     assert result_of("complaint_landing_delay", incidents=incidents) == bag(
         (date(2025, 6, 1), 1, 0.0, 1.0, 1.0, 2), (july(1), 8, 3 / 8, 5 / 8, 7 / 8, 31)
     )
+
+
+def test_material_access_broadcasts_no_table_of_nodes(spark, tmp_path, capsys):
+    nodes = records("lat lon recycling_glass", (38.7, -9.1, "yes"), (39.7, -9.1, "yes"))
+    blocks = records("latitude_subseccao longitude_subseccao freguesia", (38.701, -9.1, "Á"))
+    folder = write_tables(tmp_path, {"map_nodes": nodes, "incidents": blocks})
+    found = all_queries()["material_access_by_parish"](spark, folder)
+    found.explain()
+    broadcast_keys = re.findall(r"BroadcastHashJoin \[(\w+)", capsys.readouterr().out)
+    assert set(broadcast_keys) == {"cell"}
+    assert rows(found) == bag(("a", 0, 1, 1, 1, 0, 0))
