@@ -13,7 +13,7 @@ from kerbside.functions.dates import month_start, to_day
 from kerbside.functions.numbers import ratio
 from kerbside.functions.text import classify
 from kerbside.operators.ranking import number_runs, standings, top_per_group
-from kerbside.operators.relational import count_by, evaluate_once, sum_by
+from kerbside.operators.relational import count_by, evaluate_once, sum_by, tasks_for
 from kerbside.plans import gold, silver
 from kerbside.plans.silver import Silver
 from kerbside.schemas import PARISH
@@ -31,6 +31,8 @@ FEWEST_ACTIVE_DAYS = 14
 FEWEST_EPISODE_DAYS = 3
 LONGEST_STEP_DAYS = 3
 
+COMPLAINTS_PER_TASK = 500_000
+
 
 def monthly_incidents(incidents: DataFrame) -> DataFrame:
     """Complaints, collection requests and pest reports per month and parish key, without nulls."""
@@ -118,11 +120,16 @@ def find_spikes(daily: DataFrame) -> DataFrame:
     )
 
 
-def find_episodes(landed: DataFrame) -> DataFrame:
-    """Runs of days with landed complaints of one type at one city block."""
-    problem = ["subseccao", "tipo"]
+def find_episodes(landed: DataFrame, rows_per_task: int = COMPLAINTS_PER_TASK) -> DataFrame:
+    """Runs of days with landed complaints of one type at one city block.
+
+    Few complaints share block, type and day, so a task that counts them holds nearly all it reads.
+    They are therefore dealt out first, by day too, which spreads a busy block over many tasks.
+    """
+    problem, tasks = ["subseccao", "tipo"], tasks_for(landed, rows_per_task)
     dated = landed.dropna(subset=problem).select(*problem, to_day(F.col("dt_registo")).alias("day"))
-    days = count_by(evaluate_once(dated).dropna(), dated.columns, "complaints")
+    dealt = evaluate_once(dated).dropna().repartition(tasks, *dated.columns)
+    days = count_by(dealt, dated.columns, "complaints").repartition(tasks, *problem)
     runs = number_runs(
         days,
         problem,

@@ -7,8 +7,9 @@ from datetime import date, datetime
 
 import pytest
 
+from kerbside.analytics.complaints import find_episodes
 from kerbside.catalogue import all_queries
-from tests.builders import bag, records, reply, rows, write_tables
+from tests.builders import bag, records, reply, rows, table, write_tables
 
 CENSUS = "geocod ano_referencia dim_3 dim_4 dim_5 valor"
 PLACES = {
@@ -60,6 +61,14 @@ def test_an_episode_survives_a_pause_of_three_days_but_not_four(result_of):
     assert found == bag(("A", "lixo", july(1), july(7), 3, 4))
 
 
+@pytest.mark.parametrize("blocks", [6, 12])
+def test_more_complaints_make_more_episode_tasks_not_larger_ones(spark, blocks):
+    incidents = [row for block in range(blocks) for row in filed(str(block), 1, 4, 4, 7, 11)]
+    found = find_episodes(table(spark, "incidents", *incidents), rows_per_task=5)
+    assert found.rdd.getNumPartitions() == blocks
+    assert rows(found) == bag(*[(str(n), "lixo", july(1), july(7), 3, 4) for n in range(blocks)])
+
+
 def test_a_heat_wave_is_three_days_of_32_degrees(result_of):
     peaks = enumerate([32.0, 35.0, 32.0, 31.9, 33.0, 33.0, None, 33.0], 1)
     hours = [(f"{july(day)}T15:00", "Sul", peak) for day, peak in peaks]
