@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbside.functions.dates import to_local_timestamp
 from kerbside.functions.text import normalize_text
-from kerbside.operators.relational import last_per_key, split_valid
+from kerbside.operators.relational import last_per_key, split_valid, tasks_for, union_all
 from kerbside.plans import gold, silver
 from kerbside.plans.gold import COMPLAINT_MEASURES, FACT, FACT_COLUMNS, FACT_SCHEMA
 from kerbside.plans.silver import Silver
@@ -72,6 +72,22 @@ def upsert_weather(warehouse: Warehouse, load: DataFrame, load_id: str) -> None:
     )
 
 
+def _with_counts(fact: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each fact row with the counts of its day and parish key, or nulls, gathered by day.
+
+    A join would shuffle the fact by day and parish, and writing it would take a second shuffle by
+    day. A window needs only that one. It sorts as the writer does, so a task gets half the rows.
+    """
+    parish_day = Window.partitionBy(DAY, PARISH)
+    return (
+        union_all([fact.withColumn("is_fact", F.lit(True)), counts])
+        .repartition(tasks_for(fact, gold.FACT_ROWS_PER_TASK // 2), DAY)
+        .withColumn(PARISH, F.coalesce(PARISH, normalize_text("freguesia")))
+        .withColumns({name: F.max(name).over(parish_day) for name in COMPLAINT_MEASURES})
+        .filter("is_fact")
+    )
+
+
 def merge_incidents(warehouse: Warehouse, load: DataFrame, load_id: str) -> DataFrame:
     """Add a load of landed complaints to the stored fact, and return the rows that it raised.
 
@@ -89,13 +105,13 @@ def merge_incidents(warehouse: Warehouse, load: DataFrame, load_id: str) -> Data
         loads, F.create_map(F.lit(load_id), "total_queixas_diarias")
     )
     with warehouse.staged(daily.dropna()) as counts:
+        stored = warehouse.parts_touched(FACT, schema, counts, layout)
         merged = (
-            warehouse.parts_touched(FACT, schema, counts, layout)
-            .withColumn(PARISH, normalize_text("freguesia"))
-            .join(counts, [DAY, PARISH], "left")
+            _with_counts(stored, counts)
             .withColumns({n: F.when(is_due, new).otherwise(F.col(n)) for n, new in updates.items()})
+            .select(*FACT_COLUMNS, MERGED_LOADS)
         )
-        warehouse.replace_parts(FACT, merged.select(*FACT_COLUMNS, MERGED_LOADS), layout)
+        warehouse.replace_parts(FACT, merged, layout, gather=False)
         touched = warehouse.parts_touched(FACT, schema, counts, layout)
 
     before = F.col(MERGED_LOADS)[load_id]

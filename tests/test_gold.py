@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +16,7 @@ from kerbside.operators.spine import Period
 from kerbside.plans import gold, incremental, refresh, silver, sql_access
 from kerbside.plans.journal import Journal
 from kerbside.session import temporary_settings
+from kerbside.storage import warehouse as storage
 from kerbside.storage.tables import Tables
 from tests.builders import bag, records, rows, table, write_tables
 
@@ -196,3 +199,22 @@ def test_a_larger_fact_is_made_by_more_tasks(spark, example, monkeypatch):
     fact = gold.landed_daily_analysis(tables, Period(date(2024, 1, 1), date(2025, 1, 1)))
     shares = [size for _, size in fact.groupBy(F.spark_partition_id()).count().collect()]
     assert (sum(shares), max(shares)) == (120 * 366, 120 * 31)
+
+
+def test_storing_and_merging_shuffle_the_fact_once(spark, example, warehouse, monkeypatch):
+    shuffles = []
+
+    def write_parts(fact, *others, write=storage._write_parts, **options):
+        with redirect_stdout(StringIO()) as plan:
+            fact.explain()
+        above_the_days = plan.getvalue().partition("Generate explode")[0]
+        shuffles.append(above_the_days.count("Exchange"))
+        write(fact, *others, **options)
+
+    monkeypatch.setattr(storage, "_write_parts", write_parts)
+    before = {name: example[name] for name in EXAMPLE} | {"incidents": table(spark, "incidents")}
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        gold.store_fact(warehouse, gold.landed_daily_analysis(before, TWO_DAYS), by_day=True)
+        incremental.merge_incidents(warehouse, example["incidents"], "all")
+    assert shuffles == [0, 1]
+    assert rows(warehouse.read(gold.FACT)) == bag(*EXAMPLE_FACT)
