@@ -218,3 +218,15 @@ def test_storing_and_merging_shuffle_the_fact_once(spark, example, warehouse, mo
         incremental.merge_incidents(warehouse, example["incidents"], "all")
     assert shuffles == [0, 1]
     assert rows(warehouse.read(gold.FACT)) == bag(*EXAMPLE_FACT)
+
+
+def test_silver_facts_are_written_by_the_tasks_that_read_them(spark, warehouse):
+    day = F.add_months(F.lit(FRIDAY), (F.col("id") % 50).cast("int")).alias("data_referencia")
+    readings = spark.range(0, 200, 1, 2).select(day, F.spark_partition_id().alias("task"))
+    stored = silver.store_table(warehouse, silver.WEATHER, readings)
+    parts = list(Path(warehouse.path(silver.WEATHER)).glob("*/*.parquet"))
+    assert len(parts) == 2 * 50
+    for part in parts:
+        assert pq.read_table(part)["task"].to_pylist() == [int(part.name.split("-")[1])] * 2
+    assert rows(stored) == rows(readings)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
